@@ -18,11 +18,15 @@ job commit; make each step replayable and run one writer per table.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Concurrent jobs used to empty partitions left without rows.
+EMPTYING_THREADS = 8
+
 # Rows per output file; at the widths of these tables about 128 MB of Parquet.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -99,12 +103,18 @@ def replace_partitions(
         df.select(*partition_cols).distinct(), partition_cols, "left_anti"
     )
     empty = spark.createDataFrame([], df.drop(*partition_cols).schema)
-    for row in emptied.toLocalIterator():
+
+    def clear(row) -> None:
         leaf = "/".join(f"{c}={row[c]}" for c in partition_cols)
         part_path = f"{path.rstrip('/')}/{leaf}"
         if exists(spark, part_path):
             empty.write.mode("overwrite").parquet(part_path)
 
+    # Each emptied partition is one small overwrite job; they are independent,
+    # so run them concurrently.
+    with ThreadPoolExecutor(max_workers=EMPTYING_THREADS) as pool:
+        list(pool.map(clear, emptied.toLocalIterator()))
+
 
 def with_row_count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     """Attach an observation that counts rows as they are written (no extra pass)."""
