@@ -39,6 +39,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a lake table with its declared schema; partition values stay strings."""
     df = spark.read.schema(schema).parquet(path)
