@@ -68,7 +68,8 @@ def cluster(
     """
     staged = lake.read(spark, path, schema).checkpoint()
     n = max(1, math.ceil(_table_bytes(spark, path) / target_bytes))
-    ordered = staged.repartitionByRange(n, *partition_cols, *cluster_by).sortWithinPartitions(
+    marked = lake.mark_empty_partition_values(staged, partition_cols)
+    ordered = marked.repartitionByRange(n, *partition_cols, *cluster_by).sortWithinPartitions(
         *partition_cols, *cluster_by
     )
     ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
@@ -97,7 +98,7 @@ def _write_bronze_small_files(spark: SparkSession, tables_dir: str, files_per_pa
     bronze = read_bronze(spark, tables_dir)
     for i in range(files_per_partition):
         part = bronze.filter(F.abs(F.xxhash64(*BRONZE_COLUMNS)) % files_per_partition == i)
-        part.write.mode("append").partitionBy(*BRONZE_PARTITIONS).parquet(path)
+        lake.append(part, path, BRONZE_PARTITIONS)
     return path, bronze.schema
 
 

@@ -46,10 +46,36 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 
 
+# Spark stores an empty-string partition value as the default (NULL)
+# partition. Writers keep such values in a marker column that is '' only for
+# those rows, and readers restore them.
+def _empty_marker(col: str) -> str:
+    return f"_{col}_if_empty"
+
+
+def mark_empty_partition_values(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    types = dict(df.dtypes)
+    for c in partition_cols:
+        if types.get(c) == "string":
+            df = df.withColumn(_empty_marker(c), F.when(F.col(c) == "", F.lit("")))
+    return df
+
+
 def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a lake table with its declared schema; partition values stay strings."""
-    df = spark.read.schema(schema).parquet(path)
-    return df.select(*[f.name for f in schema.fields])
+    markers = [
+        T.StructField(_empty_marker(f.name), T.StringType())
+        for f in schema.fields
+        if isinstance(f.dataType, T.StringType)
+    ]
+    df = spark.read.schema(T.StructType(schema.fields + markers)).parquet(path)
+    cols = []
+    for f in schema.fields:
+        if isinstance(f.dataType, T.StringType):
+            cols.append(F.coalesce(F.col(f.name), F.col(_empty_marker(f.name))).alias(f.name))
+        else:
+            cols.append(F.col(f.name))
+    return df.select(*cols)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -65,7 +91,7 @@ def _writer(df: DataFrame, partition_cols: list[str], cluster_by: list[str] | No
     # clustering columns puts rows of one device next to each other, so
     # Parquet row-group statistics skip well on device filters.
     if partition_cols:
-        df = df.hint("rebalance", *partition_cols)
+        df = mark_empty_partition_values(df, partition_cols).hint("rebalance", *partition_cols)
     if cluster_by:
         df = df.sortWithinPartitions(*partition_cols, *cluster_by)
     w = df.write.format("parquet")
@@ -109,10 +135,10 @@ def replace_partitions(
     emptied = scope.select(*partition_cols).distinct().join(
         df.select(*partition_cols).distinct(), partition_cols, "left_anti"
     )
-    empty = spark.createDataFrame([], df.drop(*partition_cols).schema)
+    empty = spark.createDataFrame([], mark_empty_partition_values(df, partition_cols).drop(*partition_cols).schema)
 
     def clear(row) -> None:
-        leaf = "/".join(f"{c}={row[c]}" for c in partition_cols)
+        leaf = "/".join(f"{c}={partition_path_value(row[c])}" for c in partition_cols)
         part_path = f"{path.rstrip('/')}/{leaf}"
         if exists(spark, part_path):
             empty.write.mode("overwrite").parquet(part_path)
@@ -123,6 +149,24 @@ def replace_partitions(
         list(pool.map(clear, emptied.toLocalIterator()))
 
 
+DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Characters Spark escapes (as %XX) in partition directory names.
+_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
+
+
+def partition_path_value(value) -> str:
+    """The directory name Spark gives a partition value (NULL and '' use the default)."""
+    if value is None or value == "":
+        return DEFAULT_PARTITION
+    out = []
+    for ch in str(value):
+        if ch in _ESCAPED or ord(ch) < 0x20:
+            out.append(f"%{ord(ch):02X}")
+        else:
+            out.append(ch)
+    return "".join(out)
+
+
 def with_row_count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     """Attach an observation that counts rows as they are written (no extra pass)."""
     obs = Observation(name)
