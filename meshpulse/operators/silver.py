@@ -50,16 +50,16 @@ def latest_delivery(silver: DataFrame) -> DataFrame:
 
     Ties on ingest time are broken by a content hash so the pick is
     deterministic. Rows without an event_id have no key; identical ones are
-    kept once. Spark plans the ``row_number() == 1`` filter as a group limit,
-    which keeps a partial top-1 per key before the shuffle.
+    kept once, by adding the whole row content to the window key for them
+    (exact, no hashing). One scan and one shuffle serve both cases, and Spark
+    plans the ``row_number() == 1`` filter as a group limit that keeps a
+    partial top-1 per key before the shuffle.
     """
-    keyed = silver.filter(F.col("event_id").isNotNull())
-    w = Window.partitionBy(*EVENT_KEY).orderBy(
+    unkeyed_content = F.when(F.col("event_id").isNull(), F.struct(*SILVER_CONTENT_COLUMNS))
+    w = Window.partitionBy(*EVENT_KEY, unkeyed_content).orderBy(
         F.col("_source_ingest_ts").desc(), content_hash().desc()
     )
-    latest = keyed.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-    unkeyed = silver.filter(F.col("event_id").isNull()).dropDuplicates(SILVER_CONTENT_COLUMNS)
-    return latest.unionByName(unkeyed)
+    return silver.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
 def silver_rows(
