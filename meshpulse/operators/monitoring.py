@@ -178,21 +178,23 @@ def late_arrival_report(bronze: DataFrame) -> DataFrame:
 def duplicate_delivery_report(bronze: DataFrame) -> DataFrame:
     """Per stored tenant value: repeated deliveries, split into identical and conflicting.
 
-    Keys are first reduced to one row each (count and number of distinct
-    contents, by a 64-bit content hash), then rolled up per tenant; no key's
-    rows are ever gathered in one place.
+    Keys are first reduced to one row each: the row count and the least and
+    greatest raw row (as a struct). A key conflicts exactly when those two
+    differ; struct comparison treats NULL fields as equal and compares lists
+    element by element. min/max aggregate partially before the shuffle, so no
+    key's rows are ever gathered in one place.
     """
-    content = F.xxhash64(*[F.col(c) for c in RAW_COLUMNS])
+    raw = F.struct(*[F.col(c) for c in RAW_COLUMNS])
     per_key = (
         bronze.filter(F.col("event_id").isNotNull())
         .groupBy("tenant_id", "event_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.count_distinct(content).alias("versions"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min(raw).alias("lo"), F.max(raw).alias("hi"))
     )
     keyed = per_key.groupBy("tenant_id").agg(
         F.count(F.lit(1)).alias("distinct_events"),
         F.sum("n").alias("keyed_rows"),
         F.count_if(F.col("n") >= 2).alias("repeated_events"),
-        F.count_if(F.col("versions") >= 2).alias("conflicting_events"),
+        F.count_if(~F.col("lo").eqNullSafe(F.col("hi"))).alias("conflicting_events"),
     )
     totals = bronze.groupBy("tenant_id").agg(
         F.count(F.lit(1)).alias("rows"),

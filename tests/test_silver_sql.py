@@ -28,6 +28,8 @@ JOBS = {
     "firmware_reboot_counts": reports.firmware_reboot_counts,
     "reboot_storms": reports.reboot_storms,
     "worst_devices": reports.worst_devices,
+    "quarantine_events": reports.quarantine_events,
+    "silver_events": reports.silver_events,
 }
 
 SCALES = ["sf0.001", "sf0.01"]
@@ -38,12 +40,13 @@ def duck_with_silver(tables_dir: str):
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    con.execute(f"CREATE VIEW enriched AS {silver_reference_sql()['enriched']}")
     con.execute(f"CREATE VIEW silver AS {silver_reference_sql()['silver']}")
     return con
 
 
 def test_every_sql_has_a_job():
-    assert set(silver_reference_sql()) - {"silver"} == set(JOBS)
+    assert set(silver_reference_sql()) - {"enriched", "silver"} == set(JOBS)
 
 
 @pytest.mark.parametrize("scale", SCALES)
