@@ -71,43 +71,48 @@ def merge_snapshots(dim: DataFrame, snapshots: DataFrame, order_col: str = "vali
     unless a current version already has its hash. Absent devices and closed
     versions are untouched. With one snapshot per device this is a single
     merge; replaying an applied snapshot changes nothing.
+
+    After the first applied snapshot every current version of a device
+    carries that snapshot's hash, so later snapshots open a version exactly
+    when their hash differs from the previous snapshot's. All of it comes
+    from one window pass over the applied snapshots (at most one row per
+    device and snapshot), without self-joins.
     """
     current = dim.filter(F.col("is_current"))
     newest = current.groupBy(*DEVICE_KEY).agg(F.max("valid_from").alias("_m0"))
-    applied = snapshots.join(newest, DEVICE_KEY, "left").filter(
+    current_hashes = current.select(*DEVICE_KEY, "row_hash").distinct().withColumn("_held", F.lit(True))
+    applied = (
+        snapshots.select(*DIM_COLUMNS, order_col) if order_col not in DIM_COLUMNS else snapshots.select(*DIM_COLUMNS)
+    ).join(newest, DEVICE_KEY, "left").filter(
         F.col("_m0").isNull() | (F.col("valid_from") > F.col("_m0"))
-    )
+    ).join(current_hashes, DEVICE_KEY + ["row_hash"], "left")
+
     seq = Window.partitionBy(*DEVICE_KEY).orderBy(F.col(order_col), F.col("valid_from"))
-    applied = applied.select(
+    whole = Window.partitionBy(*DEVICE_KEY)
+    later = seq.rowsBetween(1, Window.unboundedFollowing)
+    staged = applied.withColumn("_seq", F.row_number().over(seq)).withColumn(
+        "_prev_hash", F.lag("row_hash").over(seq)
+    )
+    staged = staged.withColumn(
+        "_new",
+        F.when(F.col("_seq") == 1, F.col("_held").isNull()).otherwise(F.col("row_hash") != F.col("_prev_hash")),
+    )
+    staged = staged.select(
         *DIM_COLUMNS,
-        F.row_number().over(seq).alias("_seq"),
-        F.lag("row_hash").over(seq).alias("_prev_hash"),
-    )
-    # Does a current version already carry the first applied snapshot's hash?
-    current_hashes = current.select(*DEVICE_KEY, F.col("row_hash").alias("_cur_hash")).distinct()
-    first = applied.filter(F.col("_seq") == 1)
-    first = first.join(
-        current_hashes,
-        (first["tenant_id"] == current_hashes["tenant_id"])
-        & (first["device_id"] == current_hashes["device_id"])
-        & (first["row_hash"] == current_hashes["_cur_hash"]),
-        "left_semi",
-    ).select(*DEVICE_KEY, F.lit(True).alias("_kept"))
-    applied = applied.join(first, DEVICE_KEY, "left")
-    is_new = F.when(F.col("_seq") == 1, F.col("_kept").isNull()).otherwise(
-        F.col("row_hash") != F.col("_prev_hash")
-    )
-    versions = applied.filter(is_new)
-    nxt = Window.partitionBy(*DEVICE_KEY).orderBy(F.col("_seq"))
-    versions = versions.withColumn("valid_to", F.lead("valid_from").over(nxt)).withColumn(
-        "is_current", F.col("valid_to").isNull()
-    )
-    # Per device: the first applied snapshot and the first new version.
-    firsts = applied.filter(F.col("_seq") == 1).select(
-        *DEVICE_KEY, F.col("valid_from").alias("_first_from"), F.col("row_hash").alias("_first_hash")
-    )
-    first_new = versions.groupBy(*DEVICE_KEY).agg(F.min("valid_from").alias("_first_new_from"))
-    changes = firsts.join(first_new, DEVICE_KEY, "left")
+        "_seq",
+        "_new",
+        F.first(F.when(F.col("_new"), F.col("valid_from")), ignorenulls=True).over(later).alias("_next_new_from"),
+        F.max(F.when(F.col("_seq") == 1, F.col("valid_from"))).over(whole).alias("_first_from"),
+        F.max(F.when(F.col("_seq") == 1, F.col("row_hash"))).over(whole).alias("_first_hash"),
+        F.min(F.when(F.col("_new"), F.col("valid_from"))).over(whole).alias("_first_new_from"),
+    )
+    versions = staged.filter(F.col("_new")).select(
+        "device_sk", *DEVICE_KEY, *TRACKED_ATTRIBUTES, "valid_from",
+        F.col("_next_new_from").alias("valid_to"),
+        F.col("_next_new_from").isNull().alias("is_current"),
+        "row_hash",
+    )
+    changes = staged.filter(F.col("_seq") == 1).select(*DEVICE_KEY, "_first_from", "_first_hash", "_first_new_from")
 
     t = dim.join(changes, DEVICE_KEY, "left")
     close_at = F.when(

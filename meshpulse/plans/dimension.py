@@ -33,7 +33,7 @@ def write_dimension(dim: DataFrame, path: str) -> DataFrame:
 def load_dimension(spark: SparkSession, dim_path: str, snapshot: DataFrame) -> DataFrame:
     """Merge a snapshot into the dimension table at ``dim_path``; create it on first load."""
     if lake.exists(spark, dim_path):
-        merged = dimension.merge_snapshot(lake.read(spark, dim_path, DIM_SCHEMA), snapshot)
+        merged = dimension.merge_snapshot(lake.read(spark, dim_path, DIM_SCHEMA), snapshot.checkpoint())
     else:
         merged = snapshot.select(*DIM_COLUMNS)
     return write_dimension(merged, dim_path)
@@ -52,7 +52,8 @@ def device_latest_attrs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scd2_device_dim_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the latest snapshot into the shipped dimension and write the result."""
     session.shared_root(spark)
-    snapshot = dimension.latest_snapshot(silver_from_bronze(spark, tables_dir))
+    # The snapshot is one row per device; materialise it once for the merge.
+    snapshot = dimension.latest_snapshot(silver_from_bronze(spark, tables_dir)).checkpoint()
     merged = dimension.merge_snapshot(_dim(spark, tables_dir), snapshot)
     return write_dimension(merged, f"{session.work_dir(spark, 'dim')}/device_dim")
 
@@ -68,7 +69,8 @@ def daily_snapshots(silver: DataFrame, first: dt.date, last: dt.date) -> DataFra
 def scd2_daily_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Version history from merging each day's snapshot in date order, as one set-based merge."""
     session.shared_root(spark)
-    snaps = daily_snapshots(silver_from_bronze(spark, tables_dir), REPLAY_FIRST_DATE, REPLAY_LAST_DATE)
+    # One row per device and day; materialised once for the merge.
+    snaps = daily_snapshots(silver_from_bronze(spark, tables_dir), REPLAY_FIRST_DATE, REPLAY_LAST_DATE).checkpoint()
     merged = dimension.merge_snapshots(_dim(spark, tables_dir), snaps, order_col="event_date")
     return write_dimension(merged, f"{session.work_dir(spark, 'dim')}/device_dim")
 
