@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -35,6 +36,8 @@ def _norm(v):
         v = v.tolist()
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, int) and not isinstance(v, bool):
