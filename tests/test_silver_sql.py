@@ -32,6 +32,9 @@ JOBS = {
     "silver_events": reports.silver_events,
     "upsert_touched_partitions": silver.upsert_touched_partitions,
     "scd2_device_dim_load": dimension.scd2_device_dim_load,
+    "tenant_sla_report": reports.tenant_sla_report,
+    "throughput_trend": reports.throughput_trend,
+    "backfill_silver_range": silver.backfill_silver_range,
 }
 
 SCALES = ["sf0.001", "sf0.01"]
@@ -89,3 +92,27 @@ def test_network_percentiles_within_rank_bound(spark, scale):
         for p, col in [(0.5, "throughput_down_p50_mbps"), (0.95, "throughput_down_p95_mbps"), (0.99, "throughput_down_p99_mbps")]:
             check(list(rec.v), p, row[col], (rec.tenant_id, rec.event_date))
         check(list(rec.s), 0.05, row["signal_dbm_p05"], (rec.tenant_id, rec.event_date))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_ingest_lag_distribution(spark, scale):
+    tables = data_dir(scale)
+    con = duck_with_silver(tables)
+    lags = con.sql(
+        "SELECT tenant_id, list(lag ORDER BY lag) AS v, avg(lag) AS mean, max(lag) AS mx FROM ("
+        " SELECT tenant_id, (floor(epoch(_ingest_timestamp)) - floor(epoch(event_timestamp)))::BIGINT AS lag"
+        " FROM telemetry_events WHERE _ingest_timestamp >= TIMESTAMPTZ '2026-03-31 00:00:00+00'"
+        " AND event_timestamp IS NOT NULL) GROUP BY tenant_id"
+    ).df()
+    got = {r["tenant_id"]: r for r in reports.ingest_lag_distribution(spark, tables).collect()}
+    assert len(got) == len(lags)
+    for rec in lags.itertuples(index=False):
+        row = got[rec.tenant_id]
+        vals = list(rec.v)
+        assert abs(row["avg_lag_sec"] - rec.mean) <= 1e-9 * max(1.0, abs(rec.mean))
+        assert row["max_lag_sec"] == rec.mx
+        n = len(vals)
+        for p, col in [(0.5, "p50_lag_sec"), (0.95, "p95_lag_sec"), (0.99, "p99_lag_sec")]:
+            exact = max(1, int(np.ceil(p * n)))
+            ranks = [i + 1 for i, x in enumerate(vals) if x == row[col]]
+            assert ranks and min(abs(r - exact) for r in ranks) <= max(1, n / 10_000)
