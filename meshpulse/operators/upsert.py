@@ -37,17 +37,26 @@ def plan_upsert(target: DataFrame, batch: DataFrame) -> dict[str, DataFrame]:
     content of the touched partitions).
     """
     b = batch.withColumn("_h", content_hash())
+    # Matching reads only four narrow columns of the stored table.
     t_keys = target.filter(F.col("event_id").isNotNull()).select(
         *EVENT_KEY,
         F.col("event_date").alias("_old_date"),
         F.col("_source_ingest_ts").alias("_old_ts"),
-        content_hash().alias("_old_h"),
     )
     keyed = b.filter(F.col("event_id").isNotNull()).join(t_keys, EVENT_KEY, "left")
+    # Content hashes of stored rows are needed only to break exact ingest-time
+    # ties (a replayed batch); they are read from the tied rows' partitions only.
+    ties = keyed.filter(F.col("_source_ingest_ts") == F.col("_old_ts")).select(
+        *EVENT_KEY, F.col("_old_date").alias("event_date")
+    ).distinct()
+    old_hashes = target.join(ties, EVENT_KEY + ["event_date"], "left_semi").select(
+        *EVENT_KEY, content_hash().alias("_old_h")
+    )
+    keyed = keyed.join(old_hashes, EVENT_KEY, "left")
     wins = F.col("_old_ts").isNull() | _later(
         F.col("_source_ingest_ts"), F.col("_h"), F.col("_old_ts"), F.col("_old_h")
     )
-    keyed = keyed.filter(wins).withColumn(
+    keyed = keyed.filter(F.coalesce(wins, F.lit(False))).withColumn(
         "_action", F.when(F.col("_old_ts").isNull(), "inserted").otherwise("replacing")
     )
     stored = target.filter(F.col("event_id").isNull()).select(*SILVER_CONTENT_COLUMNS).distinct()
