@@ -178,41 +178,31 @@ def late_arrival_report(bronze: DataFrame) -> DataFrame:
 def duplicate_delivery_report(bronze: DataFrame) -> DataFrame:
     """Per stored tenant value: repeated deliveries, split into identical and conflicting.
 
-    Keys are first reduced to one row each: the row count and the least and
+    One pass: rows are reduced per (tenant_id, event_id), rows without an
+    event_id forming one group per tenant, to a count and the least and
     greatest raw row (as a struct). A key conflicts exactly when those two
     differ; struct comparison treats NULL fields as equal and compares lists
-    element by element. min/max aggregate partially before the shuffle, so no
-    key's rows are ever gathered in one place.
+    element by element. The aggregation is partial before the shuffle, so a
+    hot key is combined map-side and no key's rows are gathered in one place.
     """
-    raw = F.struct(*[F.col(c) for c in RAW_COLUMNS])
-    per_key = (
-        bronze.filter(F.col("event_id").isNotNull())
-        .groupBy("tenant_id", "event_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.min(raw).alias("lo"), F.max(raw).alias("hi"))
+    keyed = F.col("event_id").isNotNull()
+    raw = F.when(keyed, F.struct(*[F.col(c) for c in RAW_COLUMNS]))
+    per_key = bronze.groupBy("tenant_id", "event_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min(raw).alias("lo"), F.max(raw).alias("hi")
     )
-    keyed = per_key.groupBy("tenant_id").agg(
-        F.count(F.lit(1)).alias("distinct_events"),
-        F.sum("n").alias("keyed_rows"),
-        F.count_if(F.col("n") >= 2).alias("repeated_events"),
-        F.count_if(~F.col("lo").eqNullSafe(F.col("hi"))).alias("conflicting_events"),
+    out = per_key.groupBy("tenant_id").agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(~keyed, F.col("n"))), F.lit(0)).cast("bigint").alias("null_event_ids"),
+        F.count_if(keyed).alias("distinct_events"),
+        F.count_if(keyed & (F.col("n") >= 2)).alias("repeated_events"),
+        F.count_if(keyed & ~F.col("lo").eqNullSafe(F.col("hi"))).alias("conflicting_events"),
     )
-    totals = bronze.groupBy("tenant_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("event_id").isNull()).alias("null_event_ids"),
-    )
-    out = totals.join(keyed, totals["tenant_id"].eqNullSafe(keyed["tenant_id"]), "left")
-
-    def z(c: str) -> Column:
-        return F.coalesce(keyed[c], F.lit(0)).cast("bigint")
-
     return out.select(
-        totals["tenant_id"],
-        totals["rows"],
-        totals["null_event_ids"],
-        z("distinct_events").alias("distinct_events"),
-        z("repeated_events").alias("repeated_events"),
-        (totals["rows"] - totals["null_event_ids"] - z("distinct_events")).alias("extra_rows"),
-        z("conflicting_events").alias("conflicting_events"),
+        "tenant_id", "rows", "null_event_ids",
+        F.col("distinct_events").cast("bigint"),
+        F.col("repeated_events").cast("bigint"),
+        (F.col("rows") - F.col("null_event_ids") - F.col("distinct_events")).cast("bigint").alias("extra_rows"),
+        F.col("conflicting_events").cast("bigint"),
     )
 
 

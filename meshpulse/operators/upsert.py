@@ -28,13 +28,11 @@ def _later(a_ts, a_h, b_ts, b_h):
     return (a_ts > b_ts) | ((a_ts == b_ts) & (a_h > b_h))
 
 
-def plan_upsert(target: DataFrame, batch: DataFrame) -> dict[str, DataFrame]:
-    """Work out an upsert without writing.
+def incoming_rows(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """Batch rows to write, with ``_action`` (inserted or replacing) and ``_old_date``.
 
-    Returns ``incoming`` (batch rows to write, with ``_action`` inserted or
-    replacing), ``replaced`` (keys and old partitions of stored rows that are
-    superseded), ``touched`` (partitions to rewrite) and ``rows`` (the new
-    content of the touched partitions).
+    ``_old_date`` is the partition date of the stored row a replacing row
+    supersedes. Materialise the result once when it feeds several steps.
     """
     b = batch.withColumn("_h", content_hash())
     # Matching reads only four narrow columns of the stored table.
@@ -73,20 +71,44 @@ def plan_upsert(target: DataFrame, batch: DataFrame) -> dict[str, DataFrame]:
     incoming = keyed.select(*SILVER_COLUMNS, "_action", "_old_date").unionByName(
         unkeyed.select(*SILVER_COLUMNS, "_action", "_old_date")
     )
-    replaced = incoming.filter(F.col("_action") == "replacing").select(
+    return incoming
+
+
+def replaced_keys(incoming: DataFrame) -> DataFrame:
+    """Keys and old partition dates of stored rows superseded by the batch."""
+    return incoming.filter(F.col("_action") == "replacing").select(
         *EVENT_KEY, F.col("_old_date").alias("event_date")
     )
-    touched = (
+
+
+def touched_partitions(incoming: DataFrame) -> DataFrame:
+    """Partitions receiving batch rows or losing a replaced row."""
+    return (
         incoming.select(*SILVER_PARTITIONS)
-        .unionByName(replaced.select(*SILVER_PARTITIONS))
+        .unionByName(replaced_keys(incoming).select(*SILVER_PARTITIONS))
         .distinct()
     )
+
+
+def rewritten_rows(target: DataFrame, incoming: DataFrame, touched: DataFrame) -> DataFrame:
+    """New content of the touched partitions: kept stored rows plus the batch rows."""
     kept = (
         target.join(touched, SILVER_PARTITIONS, "left_semi")
-        .join(replaced, EVENT_KEY + ["event_date"], "left_anti")
+        .join(replaced_keys(incoming), EVENT_KEY + ["event_date"], "left_anti")
     )
-    rows = kept.select(*SILVER_COLUMNS).unionByName(incoming.select(*SILVER_COLUMNS))
-    return {"incoming": incoming, "replaced": replaced, "touched": touched, "rows": rows}
+    return kept.select(*SILVER_COLUMNS).unionByName(incoming.select(*SILVER_COLUMNS))
+
+
+def plan_upsert(target: DataFrame, batch: DataFrame) -> dict[str, DataFrame]:
+    """Work out an upsert without writing: incoming rows, replaced keys, touched partitions, new rows."""
+    incoming = incoming_rows(target, batch)
+    touched = touched_partitions(incoming)
+    return {
+        "incoming": incoming,
+        "replaced": replaced_keys(incoming),
+        "touched": touched,
+        "rows": rewritten_rows(target, incoming, touched),
+    }
 
 
 def touched_partition_report(target: DataFrame, batch: DataFrame) -> DataFrame:

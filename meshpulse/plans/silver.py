@@ -131,9 +131,9 @@ def upsert_silver(batch: DataFrame, paths: LakePaths) -> None:
     """Rewrite the silver partitions touched by ``batch`` with the upserted rows."""
     spark = batch.sparkSession
     target = read_silver(spark, paths)
-    plan = upsert.plan_upsert(target, batch)
-    touched = plan["touched"].checkpoint()
-    rows = plan["rows"].checkpoint()
+    incoming = upsert.incoming_rows(target, batch).checkpoint()
+    touched = upsert.touched_partitions(incoming).checkpoint()
+    rows = upsert.rewritten_rows(target, incoming, touched).checkpoint()
     lake.replace_partitions(rows, paths.silver, SILVER_PARTITIONS, touched, cluster_by=["device_id", "event_timestamp"])
 
 
@@ -249,8 +249,10 @@ def upsert_touched_partitions(spark: SparkSession, tables_dir: str) -> DataFrame
     """Partitions a late batch's upsert must rewrite, with row movements per partition."""
     session.prepare(spark)
     run_ts = run_time()
+    session.shared_root(spark)
     early, late = _late_batch(spark, tables_dir, LATE_BATCH_CUTOFF)
-    return upsert.touched_partition_report(_silver_of(early, run_ts), _silver_of(late, run_ts))
+    target = _silver_of(early, run_ts).checkpoint()
+    return upsert.touched_partition_report(target, _silver_of(late, run_ts).checkpoint())
 
 
 def refresh_gold_partitions(
@@ -281,7 +283,7 @@ def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = read_silver(spark, paths)
     second_ts = run_time() + dt.timedelta(seconds=1)
     batch = _silver_of(late, second_ts)
-    touched = upsert.plan_upsert(target, batch)["touched"].checkpoint()
+    touched = upsert.touched_partitions(upsert.incoming_rows(target, batch)).checkpoint()
     load_silver(spark, late, paths, run_ts=second_ts)
     refresh_gold_partitions(spark, paths, touched, second_ts)
     health = BATCH_GOLD["device_health_daily"][0]
