@@ -125,14 +125,15 @@ def tenant_freshness_sla(
 ) -> DataFrame:
     """Per tenant with an agreed delay: share of recent events ingested within it.
 
-    Events are counted per tenant before the join, so the join sees one row
-    per tenant on each side.
+    The tenant register is joined without a hint: Spark broadcasts it only
+    when its measured size is under the broadcast threshold, and shuffles
+    otherwise.
     """
     recent = ingest_window(bronze, as_of, hours).filter(F.col("event_timestamp").isNotNull())
     lag_us = F.unix_micros(F.col("_ingest_timestamp")) - F.unix_micros(F.col("event_timestamp"))
     agreed = tenants.filter(F.col("sla_minutes").isNotNull()).select("tenant_id", "sla_minutes")
     per_tenant = (
-        recent.join(F.broadcast(agreed), "tenant_id")
+        recent.join(agreed, "tenant_id")
         .groupBy("tenant_id")
         .agg(
             F.count(F.lit(1)).alias("event_count"),
