@@ -27,13 +27,13 @@ def write_dimension(dim: DataFrame, path: str) -> DataFrame:
     """Replace the dimension table in one write (closes and inserts together)."""
     staged = dim.checkpoint()
     lake.replace_table(staged, path, DIM_PARTITIONS, cluster_by=["device_id", "valid_from"])
-    return lake.read(dim.sparkSession, path, DIM_SCHEMA)
+    return lake.read(dim.sparkSession, path, DIM_SCHEMA, DIM_PARTITIONS)
 
 
 def load_dimension(spark: SparkSession, dim_path: str, snapshot: DataFrame) -> DataFrame:
     """Merge a snapshot into the dimension table at ``dim_path``; create it on first load."""
     if lake.exists(spark, dim_path):
-        merged = dimension.merge_snapshot(lake.read(spark, dim_path, DIM_SCHEMA), snapshot.checkpoint())
+        merged = dimension.merge_snapshot(lake.read(spark, dim_path, DIM_SCHEMA, DIM_PARTITIONS), snapshot.checkpoint())
     else:
         merged = snapshot.select(*DIM_COLUMNS)
     return write_dimension(merged, dim_path)

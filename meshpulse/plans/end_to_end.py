@@ -10,7 +10,7 @@ from meshpulse.plans.bronze import ingest_landing_batch
 from meshpulse.plans.gold import BATCH_GOLD, refresh_gold_tables, run_time
 from meshpulse.plans.settings import AS_OF, FAIL_ON_CRITICAL
 from meshpulse.plans.silver import LakePaths, load_silver, read_silver
-from meshpulse.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
+from meshpulse.schemas import BRONZE_COLUMNS, BRONZE_PARTITIONS, BRONZE_SCHEMA
 from meshpulse.sources import lake, runlog
 from meshpulse.sources.tables import read_table
 
@@ -39,7 +39,7 @@ def run_layers(
         return rows.count()
 
     def silver_layer() -> int:
-        bronze = lake.read_or_empty(spark, bronze_path, BRONZE_SCHEMA).select(*BRONZE_COLUMNS)
+        bronze = lake.read_or_empty(spark, bronze_path, BRONZE_SCHEMA, BRONZE_PARTITIONS).select(*BRONZE_COLUMNS)
         return load_silver(spark, bronze, paths, AS_OF, fail_on_critical, run_ts)
 
     def gold_layer() -> int:

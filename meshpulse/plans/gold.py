@@ -65,7 +65,7 @@ def _build_and_write(spark: SparkSession, tables_dir: str, name: str, builders)
     df = builder(silver, run_ts)
     path = f"{session.work_dir(spark, 'gold')}/{name}"
     write_gold(df, path, cluster_by)
-    return lake.read(spark, path, df.schema)
+    return lake.read(spark, path, df.schema, GOLD_PARTITIONS)
 
 
 def device_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

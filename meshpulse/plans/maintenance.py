@@ -38,7 +38,7 @@ def compact(spark: SparkSession, path: str, partition_cols: list[str], schema, t
     target-sized tasks and merges small ones; each task writes one file per
     partition value.
     """
-    staged = lake.read(spark, path, schema).checkpoint()
+    staged = lake.read(spark, path, schema, partition_cols).checkpoint()
     conf = spark.conf
     old = conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None)
     conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_bytes))
@@ -66,7 +66,7 @@ def cluster(
     clustering columns skip files; partition columns lead the range key, so
     ranges never mix partitions more than at their edges.
     """
-    staged = lake.read(spark, path, schema).checkpoint()
+    staged = lake.read(spark, path, schema, partition_cols).checkpoint()
     n = max(1, math.ceil(_table_bytes(spark, path) / target_bytes))
     marked = lake.mark_empty_partition_values(staged, partition_cols)
     ordered = marked.repartitionByRange(n, *partition_cols, *cluster_by).sortWithinPartitions(
@@ -106,7 +106,7 @@ def compact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact a bronze table written in small appends; returns its rows read back."""
     path, schema = _write_bronze_small_files(spark, tables_dir)
     compact(spark, path, BRONZE_PARTITIONS, schema)
-    return lake.read(spark, path, schema).select(*BRONZE_COLUMNS)
+    return lake.read(spark, path, schema, BRONZE_PARTITIONS).select(*BRONZE_COLUMNS)
 
 
 def cluster_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,14 +121,14 @@ def cluster_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     health_path = f"{root}/gold/device_health_daily"
     lake.replace_table(health, health_path, SILVER_PARTITIONS)
     cluster(spark, health_path, SILVER_PARTITIONS, ["device_id"], health.schema)
-    return lake.read(spark, silver_path, silver.schema)
+    return lake.read(spark, silver_path, silver.schema, SILVER_PARTITIONS)
 
 
 def purge_expired(
     spark: SparkSession, path: str, schema, date_col: str, partition_cols: list[str], days: int, as_of=AS_OF
 ) -> None:
     """Drop the partitions of a table whose partition date is older than ``days``."""
-    table = lake.read(spark, path, schema)
+    table = lake.read(spark, path, schema, partition_cols)
     if date_col in partition_cols:
         scope = maintenance.expired(table.select(*partition_cols).distinct(), F.col(date_col), as_of, days)
         lake.replace_partitions(table.limit(0), path, partition_cols, scope.checkpoint())
@@ -145,12 +145,12 @@ def retention_purge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expire bronze partitions older than 14 days; returns the rows kept."""
     path, schema = _write_bronze_small_files(spark, tables_dir, files_per_partition=1)
     purge_expired(spark, path, schema, "_ingest_date", BRONZE_PARTITIONS, BRONZE_CHECK_DAYS)
-    return lake.read(spark, path, schema).select(*BRONZE_COLUMNS)
+    return lake.read(spark, path, schema, BRONZE_PARTITIONS).select(*BRONZE_COLUMNS)
 
 
 def erase_tenant(spark: SparkSession, path: str, schema, tenant_id: str, partition_cols: list[str]) -> None:
     """Remove every row of one tenant; only its partitions are rewritten when partitioned by tenant."""
-    table = lake.read(spark, path, schema)
+    table = lake.read(spark, path, schema, partition_cols)
     if "tenant_id" in partition_cols:
         scope = table.select(*partition_cols).distinct().filter(F.col("tenant_id") == tenant_id)
         lake.replace_partitions(table.limit(0), path, partition_cols, scope.checkpoint())
@@ -166,6 +166,6 @@ def tenant_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Erase one tenant from a bronze table; returns the remaining rows."""
     path, schema = _write_bronze_small_files(spark, tables_dir, files_per_partition=1)
     erase_tenant(spark, path, schema, ERASED_TENANT, BRONZE_PARTITIONS)
-    return lake.read(spark, path, schema).select(*BRONZE_COLUMNS)
+    return lake.read(spark, path, schema, BRONZE_PARTITIONS).select(*BRONZE_COLUMNS)
 
 

@@ -23,7 +23,7 @@ from meshpulse.operators import quality, upsert
 from meshpulse.operators.silver import enrich_to_silver, latest_delivery
 from meshpulse.plans.gold import BATCH_GOLD, refresh_gold_tables, run_time
 from meshpulse.plans.settings import AS_OF, FAIL_ON_CRITICAL, LATE_BATCH_CUTOFF
-from meshpulse.schemas import BRONZE_COLUMNS, QUARANTINE_COLUMNS, SILVER_PARTITIONS
+from meshpulse.schemas import BRONZE_COLUMNS, GOLD_PARTITIONS, QUARANTINE_COLUMNS, SILVER_PARTITIONS
 from meshpulse.sources import lake, runlog
 from meshpulse.sources.tables import read_bronze
 
@@ -73,18 +73,18 @@ def quarantine_schema() -> T.StructType:
 
 
 def read_silver(spark: SparkSession, paths: LakePaths) -> DataFrame:
-    return lake.read_or_empty(spark, paths.silver, silver_schema(spark))
+    return lake.read_or_empty(spark, paths.silver, silver_schema(spark), SILVER_PARTITIONS)
 
 
 def read_quarantine(spark: SparkSession, paths: LakePaths) -> DataFrame:
-    return lake.read_or_empty(spark, paths.quarantine, quarantine_schema())
+    return lake.read_or_empty(spark, paths.quarantine, quarantine_schema(), [])
 
 
 def current_cursor(spark: SparkSession, paths: LakePaths) -> dt.datetime | None:
     """Greatest recorded ingest-time cursor of silver loads; None before the first load."""
     if not lake.exists(spark, paths.cursors):
         return None
-    row = lake.read(spark, paths.cursors, CURSOR_SCHEMA).filter(F.col("layer") == "silver").agg(
+    row = lake.read(spark, paths.cursors, CURSOR_SCHEMA, []).filter(F.col("layer") == "silver").agg(
         F.max("cursor_ts").alias("c")
     ).first()
     return row["c"] if row else None
@@ -288,7 +288,7 @@ def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     refresh_gold_partitions(spark, paths, touched, second_ts)
     health = BATCH_GOLD["device_health_daily"][0]
     schema = health(read_silver(spark, paths).limit(0), second_ts).schema
-    return lake.read(spark, f"{paths.gold}/device_health_daily", schema)
+    return lake.read(spark, f"{paths.gold}/device_health_daily", schema, GOLD_PARTITIONS)
 
 
 # Backfill ---------------------------------------------------------------------

@@ -47,8 +47,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 # Spark stores an empty-string partition value as the default (NULL)
-# partition. Writers keep such values in a marker column that is '' only for
-# those rows, and readers restore them.
+# partition. For partition columns whose delivered values may be empty
+# (tenant ids as sent), writers keep a marker column that is '' only for such
+# rows, and readers restore the value. Derived columns such as dates are never
+# empty and are left alone, so filters on them still prune partitions.
+EMPTY_MARKED = ("tenant_id",)
+
+
 def _empty_marker(col: str) -> str:
     return f"_{col}_if_empty"
 
@@ -56,31 +61,45 @@ def _empty_marker(col: str) -> str:
 def mark_empty_partition_values(df: DataFrame, partition_cols: list[str]) -> DataFrame:
     types = dict(df.dtypes)
     for c in partition_cols:
-        if types.get(c) == "string":
+        if c in EMPTY_MARKED and types.get(c) == "string":
             df = df.withColumn(_empty_marker(c), F.when(F.col(c) == "", F.lit("")))
     return df
 
 
-def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a lake table with its declared schema; partition values stay strings."""
-    markers = [
-        T.StructField(_empty_marker(f.name), T.StringType())
+def read(
+    spark: SparkSession, path: str, schema: T.StructType, partition_cols: list[str] | None = None
+) -> DataFrame:
+    """Read a lake table with its declared schema; partition values stay strings.
+
+    Rows of a marked partition column are read in two filtered branches, the
+    non-NULL partitions as they are and the default partition with its
+    restored value, so a filter on the column (or on any partition column)
+    is still a partition filter in each branch. ``partition_cols`` limits the
+    restore to the table's partition columns ([] for an unpartitioned table).
+    """
+    names = [f.name for f in schema.fields]
+    marked = [
+        f.name
         for f in schema.fields
-        if isinstance(f.dataType, T.StringType)
+        if f.name in EMPTY_MARKED
+        and isinstance(f.dataType, T.StringType)
+        and (partition_cols is None or f.name in partition_cols)
     ]
+    markers = [T.StructField(_empty_marker(c), T.StringType()) for c in marked]
     df = spark.read.schema(T.StructType(schema.fields + markers)).parquet(path)
-    cols = []
-    for f in schema.fields:
-        if isinstance(f.dataType, T.StringType):
-            cols.append(F.coalesce(F.col(f.name), F.col(_empty_marker(f.name))).alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    return df.select(*cols)
+    out = df
+    for c in marked:
+        as_is = out.filter(F.col(c).isNotNull())
+        restored = out.filter(F.col(c).isNull()).withColumn(c, F.col(_empty_marker(c)))
+        out = as_is.unionByName(restored)
+    return out.select(*names)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_or_empty(
+    spark: SparkSession, path: str, schema: T.StructType, partition_cols: list[str] | None = None
+) -> DataFrame:
     if exists(spark, path):
-        return read(spark, path, schema)
+        return read(spark, path, schema, partition_cols)
     return spark.createDataFrame([], schema)
 
 

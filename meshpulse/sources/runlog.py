@@ -40,7 +40,7 @@ def now() -> dt.datetime:
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
-    return lake.read_or_empty(spark, log_path, LOG_SCHEMA)
+    return lake.read_or_empty(spark, log_path, LOG_SCHEMA, [])
 
 
 def append_records(
