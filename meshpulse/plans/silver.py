@@ -23,7 +23,13 @@ from meshpulse.operators import quality, upsert
 from meshpulse.operators.silver import enrich_to_silver, latest_delivery
 from meshpulse.plans.gold import BATCH_GOLD, refresh_gold_tables, run_time
 from meshpulse.plans.settings import AS_OF, FAIL_ON_CRITICAL, LATE_BATCH_CUTOFF
-from meshpulse.schemas import BRONZE_COLUMNS, GOLD_PARTITIONS, QUARANTINE_COLUMNS, SILVER_PARTITIONS
+from meshpulse.schemas import (
+    BRONZE_COLUMNS,
+    BRONZE_SCHEMA,
+    GOLD_PARTITIONS,
+    QUARANTINE_COLUMNS,
+    SILVER_PARTITIONS,
+)
 from meshpulse.sources import lake, runlog
 from meshpulse.sources.tables import read_bronze
 
@@ -50,19 +56,11 @@ class LakePaths:
 
 
 def silver_schema(spark: SparkSession) -> T.StructType:
-    empty = spark.createDataFrame([], read_bronze_schema())
-    return enrich_to_silver(empty).schema
-
-
-def read_bronze_schema() -> T.StructType:
-    from meshpulse.schemas import BRONZE_SCHEMA
-
-    return BRONZE_SCHEMA
+    """Schema of the silver table, as the enrichment produces it."""
+    return enrich_to_silver(spark.createDataFrame([], BRONZE_SCHEMA)).schema
 
 
 def quarantine_schema() -> T.StructType:
-    from meshpulse.schemas import BRONZE_SCHEMA
-
     return T.StructType(
         BRONZE_SCHEMA.fields
         + [
