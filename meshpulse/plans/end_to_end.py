@@ -35,8 +35,7 @@ def run_layers(
     results: list[tuple] = []
 
     def bronze_layer() -> int:
-        rows = ingest_landing_batch(lines, bronze_path, paths.run_log, prior_log)
-        return rows.count()
+        return ingest_landing_batch(lines, bronze_path, paths.run_log, prior_log)
 
     def silver_layer() -> int:
         bronze = lake.read_or_empty(spark, bronze_path, BRONZE_SCHEMA, BRONZE_PARTITIONS).select(*BRONZE_COLUMNS)

@@ -18,7 +18,7 @@ from meshpulse import session
 from meshpulse.operators import maintenance
 from meshpulse.plans.gold import BATCH_GOLD, run_time, silver_from_bronze
 from meshpulse.plans.settings import AS_OF, TARGET_FILE_BYTES
-from meshpulse.schemas import BRONZE_COLUMNS, BRONZE_PARTITIONS, SILVER_PARTITIONS
+from meshpulse.schemas import BRONZE_COLUMNS, BRONZE_PARTITIONS, BRONZE_SCHEMA, SILVER_PARTITIONS
 from meshpulse.sources import lake
 from meshpulse.sources.tables import read_bronze, read_table
 
@@ -125,15 +125,29 @@ def cluster_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def purge_expired(
-    spark: SparkSession, path: str, schema, date_col: str, partition_cols: list[str], days: int, as_of=AS_OF
+    spark: SparkSession,
+    path: str,
+    schema,
+    date_col: str,
+    partition_cols: list[str],
+    days: int,
+    as_of=AS_OF,
+    date_expr=None,
 ) -> None:
-    """Drop the partitions of a table whose partition date is older than ``days``."""
+    """Expire rows of a table whose date is older than ``days``.
+
+    Where ``date_col`` is a partition column, whole expired partitions are
+    emptied and nothing else is rewritten; otherwise the table is rewritten
+    without the expired rows. ``date_expr`` gives the ``yyyy-MM-dd`` date when
+    it is not a column (e.g. the date of a timestamp).
+    """
     table = lake.read(spark, path, schema, partition_cols)
-    if date_col in partition_cols:
+    if date_col in partition_cols and date_expr is None:
         scope = maintenance.expired(table.select(*partition_cols).distinct(), F.col(date_col), as_of, days)
         lake.replace_partitions(table.limit(0), path, partition_cols, scope.checkpoint())
     else:
-        kept = maintenance.retained(table, F.col(date_col), as_of, days).checkpoint()
+        when = date_expr if date_expr is not None else F.col(date_col)
+        kept = maintenance.retained(table, when, as_of, days).checkpoint()
         lake.replace_table(kept, path, partition_cols)
 
 
@@ -169,3 +183,58 @@ def tenant_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.read(spark, path, schema, BRONZE_PARTITIONS).select(*BRONZE_COLUMNS)
 
 
+
+
+def gold_schema(spark: SparkSession, name: str):
+    """Schema of a gold table, as its builder produces it."""
+    from meshpulse.plans.gold import DECLARATIVE_GOLD
+    from meshpulse.plans.silver import silver_schema
+
+    builder = {**BATCH_GOLD, **DECLARATIVE_GOLD}[name][0]
+    return builder(spark.createDataFrame([], silver_schema(spark))).schema
+
+
+def purge_lake(
+    spark: SparkSession,
+    root: str,
+    bronze_path: str | None = None,
+    days: dict[str, int] | None = None,
+    as_of=AS_OF,
+) -> None:
+    """Apply each layer's retention: bronze by ingest date, quarantine by quarantine date,
+    silver and gold by event date (partition-level where the table is partitioned by it)."""
+    from meshpulse.plans.settings import RETENTION_DAYS
+    from meshpulse.plans.silver import LakePaths, quarantine_schema, silver_schema
+
+    days = {**RETENTION_DAYS, **(days or {})}
+    paths = LakePaths(root)
+    if bronze_path and lake.exists(spark, bronze_path):
+        purge_expired(spark, bronze_path, BRONZE_SCHEMA, "_ingest_date", BRONZE_PARTITIONS, days["bronze"], as_of)
+    if lake.exists(spark, paths.quarantine):
+        purge_expired(spark, paths.quarantine, quarantine_schema(), "_quarantined_at", [], days["quarantine"], as_of,
+                      date_expr=F.date_format(F.col("_quarantined_at"), "yyyy-MM-dd"))
+    if lake.exists(spark, paths.silver):
+        purge_expired(spark, paths.silver, silver_schema(spark), "event_date", SILVER_PARTITIONS, days["silver"], as_of)
+    for name in BATCH_GOLD:
+        gold_path = f"{paths.gold}/{name}"
+        if lake.exists(spark, gold_path):
+            purge_expired(spark, gold_path, gold_schema(spark, name), "event_date", SILVER_PARTITIONS, days["gold"], as_of)
+
+
+def erase_tenant_everywhere(
+    spark: SparkSession, root: str, tenant_id: str, bronze_path: str | None = None, dim_path: str | None = None
+) -> None:
+    """Erase one tenant from bronze, quarantine, silver, the dimension and every gold table."""
+    from meshpulse.plans.silver import LakePaths, quarantine_schema, silver_schema
+    from meshpulse.schemas import DIM_PARTITIONS, DIM_SCHEMA
+
+    paths = LakePaths(root)
+    tables = [
+        (bronze_path, BRONZE_SCHEMA, BRONZE_PARTITIONS),
+        (paths.quarantine, quarantine_schema(), []),
+        (paths.silver, silver_schema(spark), SILVER_PARTITIONS),
+        (dim_path, DIM_SCHEMA, DIM_PARTITIONS),
+    ] + [(f"{paths.gold}/{name}", gold_schema(spark, name), SILVER_PARTITIONS) for name in BATCH_GOLD]
+    for path, schema, parts in tables:
+        if path and lake.exists(spark, path):
+            erase_tenant(spark, path, schema, tenant_id, parts)

@@ -64,9 +64,9 @@ def test_stream_equals_batch_and_restart_adds_only_new_files(spark):
 def test_batch_ingest_rerun_appends_nothing(spark):
     out = scratch()
     lines = read_table(spark, data_dir(SMALL), "landing_lines")
-    first = bronze_jobs.ingest_landing_batch(lines, f"{out}/bronze", f"{out}/log").count()
-    second = bronze_jobs.ingest_landing_batch(lines, f"{out}/bronze", f"{out}/log").count()
-    assert first > 0 and second == 0
+    first = bronze_jobs.ingest_landing_batch(lines, f"{out}/bronze", f"{out}/log")
+    second = bronze_jobs.ingest_landing_batch(lines, f"{out}/bronze", f"{out}/log")
+    assert first == spark.read.parquet(f"{out}/bronze").count() > 0 and second == 0
     log = spark.read.parquet(f"{out}/log")
     assert log.filter("status = 'SUCCESS'").count() == lines.select("file_path").distinct().count()
 
@@ -147,7 +147,12 @@ def test_declarative_silver_stream(spark):
     for e in fail:
         clean = clean.filter(e.passes())
     lake.append(clean, f"{out}/bronze", [])
-    jobs.stream_silver(spark, f"{out}/bronze", f"{out}/silver", f"{out}/ckpt", bronze_expectations(dt.datetime(2026, 4, 1)))
+    metrics = jobs.stream_silver(
+        spark, f"{out}/bronze", f"{out}/silver", f"{out}/ckpt", bronze_expectations(dt.datetime(2026, 4, 1))
+    )
+    assert sum(m["total_records"] for m in metrics) == clean.count()
+    assert sum(m["signal_strength_in_range"] for m in metrics) == clean.filter(
+        ~bronze_expectations(dt.datetime(2026, 4, 1))[5].passes()).count()
     streamed = spark.read.parquet(f"{out}/silver")
     kept = clean
     for e in bronze_expectations(dt.datetime(2026, 4, 1)):
@@ -163,3 +168,32 @@ def test_declarative_silver_stream(spark):
 def test_silver_columns_and_bronze_columns_are_stable(spark):
     assert silver.read_silver(spark, silver.LakePaths(scratch())).columns == SILVER_COLUMNS
     assert read_bronze(spark, data_dir(SMALL)).columns == BRONZE_COLUMNS
+
+
+def test_retention_and_erasure_across_layers(spark):
+    tables = data_dir(SMALL)
+    bronze = read_bronze(spark, tables)
+    root = scratch()
+    paths = silver.LakePaths(root)
+    bronze_path = f"{root}/bronze/raw_telemetry"
+    lake.append(bronze, bronze_path, ["_ingest_date", "tenant_id"])
+    silver.load_silver(spark, bronze, paths, quarantine_stamp="_ingest_timestamp")
+    gold_jobs.refresh_gold_tables(silver.read_silver(spark, paths).checkpoint(), paths.gold)
+    dim_path = f"{root}/device_dim"
+    dim_jobs.write_dimension(read_table(spark, tables, "device_dim").select(*DIM_COLUMNS), dim_path)
+
+    before_silver = silver.read_silver(spark, paths).checkpoint()
+    maintenance.purge_lake(spark, root, bronze_path, days={"bronze": 14, "quarantine": 10, "silver": 20, "gold": 20})
+    after_silver = silver.read_silver(spark, paths)
+    assert same_rows(after_silver, before_silver.filter("event_date >= '2026-03-12'"))
+    q = silver.read_quarantine(spark, paths)
+    assert q.filter("_quarantined_at < timestamp'2026-03-22 00:00:00'").isEmpty() and not q.isEmpty()
+    b = lake.read(spark, bronze_path, bronze.schema, ["_ingest_date", "tenant_id"])
+    assert same_rows(b, bronze.filter("_ingest_date >= '2026-03-18'"), drop=())
+
+    maintenance.erase_tenant_everywhere(spark, root, "tenant_c", bronze_path, dim_path)
+    assert silver.read_silver(spark, paths).filter("tenant_id = 'tenant_c'").isEmpty()
+    assert same_rows(silver.read_silver(spark, paths), after_silver.filter("tenant_id <> 'tenant_c'"))
+    assert lake.read(spark, dim_path, dim_jobs.DIM_SCHEMA, ["tenant_id"]).filter("tenant_id = 'tenant_c'").isEmpty()
+    gold_daily = lake.read(spark, f"{paths.gold}/device_health_daily", maintenance.gold_schema(spark, "device_health_daily"), ["event_date", "tenant_id"])
+    assert gold_daily.filter("tenant_id = 'tenant_c'").isEmpty() and not gold_daily.isEmpty()
