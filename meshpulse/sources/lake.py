@@ -156,16 +156,20 @@ def replace_partitions(
     )
     empty = spark.createDataFrame([], mark_empty_partition_values(df, partition_cols).drop(*partition_cols).schema)
 
-    def clear(row) -> None:
+    def leaf_path(row) -> str:
         leaf = "/".join(f"{c}={partition_path_value(row[c])}" for c in partition_cols)
-        part_path = f"{path.rstrip('/')}/{leaf}"
+        return f"{path.rstrip('/')}/{leaf}"
+
+    def clear(part_path: str) -> None:
         if exists(spark, part_path):
             empty.write.mode("overwrite").parquet(part_path)
 
-    # Each emptied partition is one small overwrite job; they are independent,
-    # so run them concurrently.
+    # NULL and '' share the default partition folder, so folders are
+    # deduplicated first. Each emptied folder is one small overwrite job; they
+    # are independent, so run them concurrently.
+    folders = sorted({leaf_path(row) for row in emptied.toLocalIterator()})
     with ThreadPoolExecutor(max_workers=EMPTYING_THREADS) as pool:
-        list(pool.map(clear, emptied.toLocalIterator()))
+        list(pool.map(clear, folders))
 
 
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
