@@ -139,7 +139,8 @@ def point_in_time_attributes(events: DataFrame, dim: DataFrame) -> DataFrame:
     """Give each event the attributes of the version valid at its time.
 
     The version is resolved once per distinct (tenant, device, time), choosing
-    the greatest ``valid_from`` (ties by greatest ``row_hash``) among versions
+    the greatest ``valid_from`` (ties by greatest ``row_hash``, then
+    ``device_sk``, so the pick is deterministic) among versions
     with ``valid_from <= t < valid_to``; events then pick it up by an equi-join,
     so repeated events need no row identity. Spark picks the join strategy from
     runtime sizes (adaptive execution) and splits skewed devices.
@@ -167,7 +168,7 @@ def point_in_time_attributes(events: DataFrame, dim: DataFrame) -> DataFrame:
     resolved = (
         instants.join(versions, cond, "inner")
         .groupBy(instants["tenant_id"], instants["device_id"], instants["event_timestamp"])
-        .agg(F.max_by("v", F.struct(versions["v_from"], versions["row_hash"])).alias("v"))
+        .agg(F.max_by("v", F.struct(versions["v_from"], versions["row_hash"], F.col("v.device_sk"))).alias("v"))
     )
     out = events.join(resolved, DEVICE_KEY + ["event_timestamp"], "left")
     return out.select(

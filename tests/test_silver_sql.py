@@ -54,9 +54,17 @@ def test_every_sql_has_a_job():
     assert set(silver_reference_sql()) - {"enriched", "silver"} == set(JOBS)
 
 
-@pytest.mark.parametrize("scale", SCALES)
+# The odd tables hold deliveries of one key at the same ingest time with
+# different content; which one silver keeps is open, so whole silver tables
+# are compared on the regular scales only.
+OPEN_TIES_ON_ODD = {"silver_incremental_load", "silver_hourly_catchup"}
+
+
+@pytest.mark.parametrize("scale", SCALES + ["odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_silver_job_matches_sql(spark, name, scale):
+    if scale == "odd" and name in OPEN_TIES_ON_ODD:
+        pytest.skip("tie between same-time deliveries is open")
     tables = data_dir(scale)
     con = duck_with_silver(tables)
     expected = con.sql(silver_reference_sql()[name]).df()
