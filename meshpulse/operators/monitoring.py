@@ -251,9 +251,15 @@ def top_violated_rules(quarantine: DataFrame, as_of: dt.datetime | str, days: in
 
 
 def quarantine_pct_by_tenant(
-    silver: DataFrame, quarantine: DataFrame, as_of: dt.datetime | str, days: int = 7
+    silver: DataFrame, quarantine: DataFrame, as_of: dt.datetime | str, days: int = 7, full: bool = False
 ) -> DataFrame:
-    """Per tenant with recent silver rows: silver and quarantined counts and quarantined share."""
+    """Per tenant: recent silver and quarantined row counts and the quarantined share.
+
+    By default only tenants with silver rows in the window are listed, so a
+    tenant whose rows were all rejected is absent; ``full=True`` lists those
+    tenants too (silver_rows 0, share 100). Both sides are counted per tenant
+    before the join, which sees one row per tenant.
+    """
     start = ts_lit(_since(as_of, dt.timedelta(days=days)))
     s = silver.filter(F.col("_processed_timestamp") >= start).groupBy("tenant_id").agg(
         F.count(F.lit(1)).alias("silver_rows")
@@ -261,13 +267,19 @@ def quarantine_pct_by_tenant(
     q = quarantine.filter(F.col("_quarantined_at") >= start).groupBy("tenant_id").agg(
         F.count(F.lit(1)).alias("quarantined_rows")
     )
-    out = s.join(q, "tenant_id", "left")
+    if full:
+        out = s.join(q, s["tenant_id"].eqNullSafe(q["tenant_id"]), "full").select(
+            F.coalesce(s["tenant_id"], q["tenant_id"]).alias("tenant_id"), "silver_rows", "quarantined_rows"
+        )
+    else:
+        out = s.join(q, "tenant_id", "left")
+    sn = F.coalesce(F.col("silver_rows"), F.lit(0)).cast("bigint")
     qn = F.coalesce(F.col("quarantined_rows"), F.lit(0)).cast("bigint")
     return out.select(
         "tenant_id",
-        "silver_rows",
+        sn.alias("silver_rows"),
         qn.alias("quarantined_rows"),
-        pct(qn, F.col("silver_rows") + qn, 3).alias("quarantine_pct"),
+        pct(qn, sn + qn, 3).alias("quarantine_pct"),
     ).orderBy(F.col("quarantine_pct").desc(), "tenant_id")
 
 
