@@ -232,3 +232,18 @@ def integrity_violations(dim: DataFrame) -> DataFrame:
         | (F.col("overlapping_pairs") > 0)
         | (F.col("bad_hash_rows") > 0)
     )
+
+
+def point_in_time_coverage(events: DataFrame, dim: DataFrame) -> DataFrame:
+    """Per tenant: events, events with no dimension version valid at their time, and that share."""
+    matched = point_in_time_attributes(events, dim)
+    out = matched.groupBy("tenant_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("device_sk").isNull()).alias("unmatched_events"),
+    )
+    return out.select(
+        "tenant_id",
+        "events",
+        "unmatched_events",
+        F.round(F.col("unmatched_events").cast("double") * 100.0 / F.col("events"), 2).alias("unmatched_pct"),
+    )

@@ -80,6 +80,11 @@ def point_in_time_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dimension.point_in_time_attributes(silver_from_bronze(spark, tables_dir), _dim(spark, tables_dir))
 
 
+def point_in_time_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tenant, the share of silver events with no dimension version valid at their time."""
+    return dimension.point_in_time_coverage(silver_from_bronze(spark, tables_dir), _dim(spark, tables_dir))
+
+
 def device_dim_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices whose version history breaks the dimension's rules."""
     session.prepare(spark)

@@ -23,6 +23,7 @@ JOBS = {
     "device_latest_attrs": dimension.device_latest_attrs,
     "device_latest_snapshot": dimension.device_latest_snapshot,
     "point_in_time_join": dimension.point_in_time_join,
+    "point_in_time_coverage": dimension.point_in_time_coverage,
     "device_coverage_daily": reports.device_coverage_daily,
     "signal_quality_distribution": reports.signal_quality_distribution,
     "firmware_reboot_counts": reports.firmware_reboot_counts,
