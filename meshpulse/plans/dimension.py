@@ -50,7 +50,7 @@ def device_latest_attrs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scd2_device_dim_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the latest snapshot into the shipped dimension and write the result."""
+    """Merge the latest snapshot into the stored dimension and write the result."""
     session.shared_root(spark)
     # The snapshot is one row per device; materialise it once for the merge.
     snapshot = dimension.latest_snapshot(silver_from_bronze(spark, tables_dir)).checkpoint()

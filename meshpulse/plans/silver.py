@@ -345,7 +345,7 @@ def backfill_silver(
     return replacement
 
 
-# Dates and tenant of the shipped backfill scenario.
+# Date range rebuilt by the registered backfill job.
 BACKFILL_START = "2026-03-10"
 BACKFILL_END = "2026-03-12"
 
