@@ -151,7 +151,7 @@ def purge_expired(
         lake.replace_table(kept, path, partition_cols)
 
 
-# Retention applied to the shipped bronze table in the retention job.
+# Retention period the registered retention job applies to bronze.
 BRONZE_CHECK_DAYS = 14
 
 

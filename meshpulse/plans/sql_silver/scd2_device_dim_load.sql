@@ -1,4 +1,4 @@
--- The shipped dimension after merging the latest snapshot of each device in silver.
+-- The stored dimension after merging the latest snapshot of each device in silver.
 WITH l AS (
   SELECT tenant_id, device_id,
          arg_max((device_model, firmware_version, geo_region, event_timestamp), (event_timestamp, coalesce(event_id, ''))) AS r
