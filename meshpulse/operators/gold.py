@@ -32,16 +32,21 @@ def exact_sum(col: str) -> Column:
     return F.sum(F.col(col).cast(EXACT))
 
 
+def _quotient(total: Column, n: Column) -> Column:
+    """``total / n`` rounded to double once: the division keeps 24 decimal places."""
+    return (total.cast("decimal(26,12)") / n.cast("decimal(12,0)")).cast("double")
+
+
 def exact_mean(col: str) -> Column:
     """Mean of the non-NULL values from an exact sum; NULL when there are none."""
     n = F.count(F.col(col))
-    return F.when(n > 0, exact_sum(col).cast("double") / n)
+    return F.when(n > 0, _quotient(exact_sum(col), n))
 
 
 def int_mean(col: str) -> Column:
     """Mean of an integer column from an exact 64-bit sum."""
     n = F.count(F.col(col))
-    return F.when(n > 0, F.sum(F.col(col).cast("bigint")).cast("double") / n)
+    return F.when(n > 0, _quotient(F.sum(F.col(col).cast("bigint")), n))
 
 
 def pct(part: Column, whole: Column, digits: int) -> Column:
@@ -168,20 +173,25 @@ def network_performance_daily(
     """Per tenant and day: devices, download percentiles, signal mean and tail, bucket counts.
 
     Percentiles come from mergeable quantile sketches (``percentile_approx``),
-    so a hot tenant-day never has to be sorted in one task.
+    so a hot tenant-day never has to be sorted in one task. Devices are counted
+    apart from them, which keeps one sketch per tenant and day.
     """
+    day = ["tenant_id", "event_date"]
+    devices = silver.select(*day, "device_id").distinct().groupBy(*[F.col(c).alias(f"_{c}") for c in day]).agg(
+        F.count("device_id").alias("active_devices")
+    )
     q = F.percentile_approx(
         "throughput_mbps_down", F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99)), accuracy
     )
     out = silver.groupBy("tenant_id", "event_date").agg(
-        F.count_distinct("device_id").alias("active_devices"),
         q.alias("q"),
         int_mean("signal_strength_dbm").alias("avg_signal_dbm"),
         F.percentile_approx("signal_strength_dbm", 0.05, accuracy).alias("signal_dbm_p05"),
         F.count_if(F.col("signal_quality_bucket") == "EXCELLENT").alias("excellent_signal_events"),
         F.count_if(F.col("signal_quality_bucket") == "POOR").alias("poor_signal_events"),
     )
-    return out.select(
+    same_day = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in day]
+    return out.join(devices, same_day).select(
         "tenant_id", "event_date", "active_devices",
         F.col("q")[0].alias("throughput_down_p50_mbps"),
         F.col("q")[1].alias("throughput_down_p95_mbps"),

@@ -41,7 +41,9 @@ def incoming_rows(target: DataFrame, batch: DataFrame) -> DataFrame:
         F.col("event_date").alias("_old_date"),
         F.col("_source_ingest_ts").alias("_old_ts"),
     )
-    keyed = b.filter(F.col("event_id").isNotNull()).join(t_keys, EVENT_KEY, "left")
+    # First cut the stored keys to those of the batch: a small batch is broadcast there, so stored rows stay in place.
+    matched = t_keys.join(b.select(*EVENT_KEY).distinct(), EVENT_KEY, "left_semi")
+    keyed = b.filter(F.col("event_id").isNotNull()).join(matched, EVENT_KEY, "left")
     # Content hashes of stored rows are needed only to break exact ingest-time
     # ties (a replayed batch); they are read from the tied rows' partitions only.
     ties = keyed.filter(F.col("_source_ingest_ts") == F.col("_old_ts")).select(

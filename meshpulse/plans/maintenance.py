@@ -97,7 +97,7 @@ def _write_bronze_small_files(spark: SparkSession, tables_dir: str, files_per_pa
     path = f"{session.work_dir(spark, 'bronze')}/bronze"
     bronze = read_bronze(spark, tables_dir)
     for i in range(files_per_partition):
-        part = bronze.filter(F.abs(F.xxhash64(*BRONZE_COLUMNS)) % files_per_partition == i)
+        part = bronze.filter(F.pmod(F.xxhash64(*BRONZE_COLUMNS), F.lit(files_per_partition)) == i)
         lake.append(part, path, BRONZE_PARTITIONS)
     return path, bronze.schema
 

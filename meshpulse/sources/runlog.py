@@ -70,7 +70,7 @@ def append_records(
         F.lit(error).cast("string").alias("error_message"),
         ts_lit(logged).alias("logged_at"),
     )
-    lake.append(recs.coalesce(1), log_path, [])
+    lake.append(recs, log_path, [])
 
 
 def log_single(
