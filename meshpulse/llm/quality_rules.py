@@ -151,8 +151,10 @@ def keep_good(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     rows and extra columns do not matter. An empty table stays empty.
     """
     described = add_statistics(boxed(docs), F.col("row.text"))
-    good = quality(described.select(*STATISTICS)) >= threshold
-    return described.where(~base_failed() & good).select("row.*")
+    good = quality(pin(described.select(*STATISTICS))) >= threshold
+    # Testing the row number too keeps the filter above the statistics; pushed below, it would compute them once per mention.
+    numbered = described.withColumn("_row", F.monotonically_increasing_id())
+    return numbered.where((F.col("_row") >= 0) & ~base_failed() & good).select("row.*")
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
