@@ -108,6 +108,15 @@ def default_rules(as_of: dt.datetime | str) -> list[QualityRule]:
     ]
 
 
+def with_signal_range(rules: list[QualityRule], low: int, high: int) -> list[QualityRule]:
+    """``rules`` with another accepted range of signal strength."""
+    wider = QualityRule(
+        "signal_strength_in_range", ERROR, f"signal_strength_dbm within [{low}, {high}]",
+        _in_range("signal_strength_dbm", low, high),
+    )
+    return [wider if rule.name == wider.name else rule for rule in rules]
+
+
 def failed_rules(rules: list[QualityRule], only_blocking: bool = True) -> Column:
     """Array of the names of the rules a row fails, in rule order."""
     chosen = [r for r in rules if r.blocking or not only_blocking]

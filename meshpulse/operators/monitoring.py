@@ -305,3 +305,27 @@ def firmware_reboot_counts(reboots: DataFrame, as_of: dt.datetime | str, days: i
         .agg(F.count(F.lit(1)).alias("reboot_count"))
         .orderBy(F.col("reboot_count").desc(), "tenant_id", "firmware_version")
     )
+
+
+def silver_gaps(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per ingest hour and tenant, expected silver rows that ``stored`` lacks or holds in an older version.
+
+    Rows without an event id have no key; one is missing when no stored row has
+    the same content.
+    """
+    content = [c for c in expected.columns if c != "_processed_timestamp"]
+    key = ["tenant_id", "event_id"]
+    held = stored.filter(F.col("event_id").isNotNull()).select(*key, F.col("_source_ingest_ts").alias("_held_ts"))
+    keyed = expected.filter(F.col("event_id").isNotNull()).join(held, key, "left").select(
+        "tenant_id", "_source_ingest_ts",
+        F.col("_held_ts").isNull().alias("missing"),
+        F.coalesce(F.col("_held_ts") < F.col("_source_ingest_ts"), F.lit(False)).alias("outdated"),
+    )
+    unkeyed = expected.filter(F.col("event_id").isNull()).select(*content).exceptAll(
+        stored.filter(F.col("event_id").isNull()).select(*content)
+    ).select("tenant_id", "_source_ingest_ts", F.lit(True).alias("missing"), F.lit(False).alias("outdated"))
+    return (
+        keyed.unionByName(unkeyed).filter("missing OR outdated")
+        .groupBy(F.date_trunc("hour", "_source_ingest_ts").alias("ingest_hour"), "tenant_id")
+        .agg(F.count_if("missing").alias("missing_events"), F.count_if("outdated").alias("outdated_events"))
+    )

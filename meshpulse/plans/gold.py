@@ -6,11 +6,13 @@ import datetime as dt
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meshpulse import session
+from meshpulse.functions.quality import ts_lit
 from meshpulse.operators import gold
 from meshpulse.operators.silver import silver_rows
-from meshpulse.plans.settings import AS_OF
+from meshpulse.plans.settings import AS_OF, LATE_BATCH_CUTOFF
 from meshpulse.schemas import GOLD_PARTITIONS
 from meshpulse.sources import lake
 from meshpulse.sources.tables import read_bronze
@@ -32,6 +34,8 @@ DECLARATIVE_GOLD: dict[str, tuple[Builder, list[str]]] = {
     "reboot_events": (gold.reboot_events, ["device_id", "event_timestamp"]),
 }
 
+ALL_GOLD = BATCH_GOLD | DECLARATIVE_GOLD
+
 
 def run_time() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
@@ -139,7 +143,25 @@ def gold_batch_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh_gold_tables(silver, session.work_dir(spark, "gold"), BATCH_GOLD, run_ts)
 
 
+# Rows that the partial replacement recomputes: daytime hours since mid March.
+REPLACED_HOURS = "event_date >= '2026-03-15' AND event_hour BETWEEN 8 AND 17"
+
+
+def gold_replace_where(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the hourly table from early bronze, then replace only ``REPLACED_HOURS`` by rows from all of it."""
+    session.prepare(spark)
+    path = f"{session.work_dir(spark, 'gold')}/tenant_sla_hourly"
+    bronze = read_bronze(spark, tables_dir)
+    run_ts = run_time()
+    early = silver_rows(bronze.filter(F.col("_ingest_timestamp") < ts_lit(LATE_BATCH_CUTOFF)), AS_OF, run_ts)
+    write_gold(gold.tenant_sla_hourly(early, run_ts), path, [])
+    new = gold.tenant_sla_hourly(silver_rows(bronze, AS_OF, run_ts), run_ts).filter(REPLACED_HOURS)
+    lake.replace_where(new, path, GOLD_PARTITIONS, REPLACED_HOURS)
+    return lake.read(spark, path, new.schema, GOLD_PARTITIONS)
+
+
 __all__ = [
+    "gold_replace_where",
     "device_health_daily",
     "tenant_sla_hourly",
     "network_performance_daily",

@@ -9,6 +9,7 @@ the table otherwise.
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,17 @@ from pyspark.sql import functions as F
 
 from meshpulse import session
 from meshpulse.operators import maintenance
-from meshpulse.plans.gold import BATCH_GOLD, run_time, silver_from_bronze
+from meshpulse.plans.gold import ALL_GOLD, BATCH_GOLD, run_time, silver_from_bronze
 from meshpulse.plans.settings import AS_OF, TARGET_FILE_BYTES
-from meshpulse.schemas import BRONZE_COLUMNS, BRONZE_PARTITIONS, BRONZE_SCHEMA, SILVER_PARTITIONS
+from meshpulse.schemas import BRONZE_COLUMNS, BRONZE_PARTITIONS, BRONZE_SCHEMA, QUARANTINE_PARTITIONS, SILVER_PARTITIONS
 from meshpulse.sources import lake
 from meshpulse.sources.tables import read_bronze, read_table
 
+FILE_SCHEMA = (
+    "table_name string, partition_date string, tenant_id string, file_path string, size_bytes long, "
+    "modified_at timestamp, record_count long"
+)
+
 
 def _table_bytes(spark: SparkSession, path: str) -> int:
     jvm = spark.sparkContext._jvm
@@ -68,8 +74,8 @@ def cluster(
     """
     staged = lake.read(spark, path, schema, partition_cols).checkpoint()
     n = max(1, math.ceil(_table_bytes(spark, path) / target_bytes))
-    marked = lake.mark_empty_partition_values(staged, partition_cols)
-    ordered = marked.repartitionByRange(n, *partition_cols, *cluster_by).sortWithinPartitions(
+    stored = lake.stored_values(staged, partition_cols)
+    ordered = stored.repartitionByRange(n, *partition_cols, *cluster_by).sortWithinPartitions(
         *partition_cols, *cluster_by
     )
     ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
@@ -85,12 +91,65 @@ def compaction_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per table file count and size, appended to a size history; returns this observation."""
     session.prepare(spark)
-    session.shared_root(spark)
-    report = maintenance.table_file_report(read_table(spark, tables_dir, "file_listing"), AS_OF).checkpoint()
-    lake.append(report, f"{session.work_dir(spark, 'maintenance')}/table_maintenance_metrics", [])
+    return record_sizes(read_table(spark, tables_dir, "file_listing"), size_history_path(spark))
+
+
+def size_history_path(spark: SparkSession) -> str:
+    """Where every run on this cluster appends its table sizes."""
+    return f"{session.shared_root(spark)}/meshpulse/table_maintenance_metrics"
+
+
+def record_sizes(listing: DataFrame, history_path: str) -> DataFrame:
+    """Append each table's totals in a file ``listing`` to the size history; returns them."""
+    report = maintenance.table_file_report(listing, AS_OF).checkpoint()
+    lake.append(report, history_path, [])
     return report
 
 
+def stored_files(spark: SparkSession, tables: dict[str, tuple]) -> DataFrame:
+    """Data files of the lake tables ``name: (path, schema, partition columns)``, date column first.
+
+    Returns ``table_name, partition_date, tenant_id, file_path, size_bytes,
+    modified_at, record_count``. A missing table is logged and left out.
+    """
+    listing = spark.createDataFrame([], FILE_SCHEMA)
+    for name, (path, schema, partition_cols) in tables.items():
+        if not lake.exists(spark, path):
+            logging.getLogger(__name__).warning("table %s does not exist at %s", name, path)
+            continue
+        files = lake.data_files(spark, path, schema, partition_cols)
+        listing = listing.unionByName(
+            files.withColumnRenamed(partition_cols[0], "partition_date").withColumn("table_name", F.lit(name))
+        )
+    return listing
+
+
+def stored_table_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store bronze, silver and two gold tables, then list rows, files and bytes per partition."""
+    root = session.work_dir(spark, "lake")
+    run_ts = run_time()
+    silver = silver_from_bronze(spark, tables_dir, AS_OF, run_ts).checkpoint()
+    contents = {
+        "bronze.raw_telemetry": (read_bronze(spark, tables_dir), BRONZE_PARTITIONS),
+        "silver.device_events": (silver, SILVER_PARTITIONS),
+        "gold.device_health_daily": (BATCH_GOLD["device_health_daily"][0](silver, run_ts), SILVER_PARTITIONS),
+        "gold.tenant_sla_hourly": (BATCH_GOLD["tenant_sla_hourly"][0](silver, run_ts), SILVER_PARTITIONS),
+    }
+    tables = {}
+    for name, (rows, partition_cols) in contents.items():
+        path = f"{root}/{name.replace('.', '/')}"
+        lake.replace_table(rows, path, partition_cols)
+        tables[name] = (path, rows.schema, partition_cols)
+    files = stored_files(spark, tables).checkpoint()
+    record_sizes(files, size_history_path(spark))
+    return files.groupBy("table_name", "partition_date", "tenant_id").agg(
+        F.sum("record_count").alias("record_count"),
+        F.count(F.lit(1)).alias("num_files"),
+        F.sum("size_bytes").alias("size_bytes"),
+        F.max("modified_at").alias("last_modified"),
+    )
+
+
 def _write_bronze_small_files(spark: SparkSession, tables_dir: str, files_per_partition: int = 4) -> tuple[str, object]:
     """The bronze table written as many small files per partition, as hourly appends leave it."""
     session.prepare(spark)
@@ -184,13 +243,11 @@ def tenant_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-
 def gold_schema(spark: SparkSession, name: str):
     """Schema of a gold table, as its builder produces it."""
-    from meshpulse.plans.gold import DECLARATIVE_GOLD
     from meshpulse.plans.silver import silver_schema
 
-    builder = {**BATCH_GOLD, **DECLARATIVE_GOLD}[name][0]
+    builder = ALL_GOLD[name][0]
     return builder(spark.createDataFrame([], silver_schema(spark))).schema
 
 
@@ -211,11 +268,11 @@ def purge_lake(
     if bronze_path and lake.exists(spark, bronze_path):
         purge_expired(spark, bronze_path, BRONZE_SCHEMA, "_ingest_date", BRONZE_PARTITIONS, days["bronze"], as_of)
     if lake.exists(spark, paths.quarantine):
-        purge_expired(spark, paths.quarantine, quarantine_schema(), "_quarantined_at", [], days["quarantine"], as_of,
+        purge_expired(spark, paths.quarantine, quarantine_schema(), "_quarantined_at", QUARANTINE_PARTITIONS, days["quarantine"], as_of,
                       date_expr=F.date_format(F.col("_quarantined_at"), "yyyy-MM-dd"))
     if lake.exists(spark, paths.silver):
         purge_expired(spark, paths.silver, silver_schema(spark), "event_date", SILVER_PARTITIONS, days["silver"], as_of)
-    for name in BATCH_GOLD:
+    for name in ALL_GOLD:
         gold_path = f"{paths.gold}/{name}"
         if lake.exists(spark, gold_path):
             purge_expired(spark, gold_path, gold_schema(spark, name), "event_date", SILVER_PARTITIONS, days["gold"], as_of)
@@ -231,10 +288,10 @@ def erase_tenant_everywhere(
     paths = LakePaths(root)
     tables = [
         (bronze_path, BRONZE_SCHEMA, BRONZE_PARTITIONS),
-        (paths.quarantine, quarantine_schema(), []),
+        (paths.quarantine, quarantine_schema(), QUARANTINE_PARTITIONS),
         (paths.silver, silver_schema(spark), SILVER_PARTITIONS),
         (dim_path, DIM_SCHEMA, DIM_PARTITIONS),
-    ] + [(f"{paths.gold}/{name}", gold_schema(spark, name), SILVER_PARTITIONS) for name in BATCH_GOLD]
+    ] + [(f"{paths.gold}/{name}", gold_schema(spark, name), SILVER_PARTITIONS) for name in ALL_GOLD]
     for path, schema, parts in tables:
         if path and lake.exists(spark, path):
             erase_tenant(spark, path, schema, tenant_id, parts)

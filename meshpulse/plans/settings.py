@@ -17,6 +17,7 @@ INGEST_WINDOW_HOURS = 24
 NOISY_WINDOW_HOURS = 1
 SILVER_WINDOW_DAYS = 7
 GOLD_WINDOW_DAYS = 30
+SILENT_DAYS = 2
 
 # Tenant whose reports are produced by the single-tenant jobs.
 REPORT_TENANT = "tenant_a"

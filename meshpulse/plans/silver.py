@@ -3,7 +3,7 @@
 The lake layout under one root folder::
 
     <root>/silver/device_events          partitioned by event_date, tenant_id
-    <root>/silver/quarantine_device_events
+    <root>/silver/quarantine_device_events  partitioned by ingest date
     <root>/_run_log                       append-only batch records
     <root>/_cursors                       ingest-time cursor per completed load
     <root>/gold/<table>                   partitioned by event_date, tenant_id
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meshpulse import session
-from meshpulse.functions.quality import as_timestamp, default_rules, ts_lit
-from meshpulse.operators import quality, upsert
+from meshpulse.functions.quality import QualityRule, as_timestamp, default_rules, failed_rules, passes_blocking, ts_lit, with_signal_range
+from meshpulse.operators import monitoring, quality, upsert
 from meshpulse.operators.silver import enrich_to_silver, latest_delivery
 from meshpulse.plans.gold import BATCH_GOLD, refresh_gold_tables, run_time
 from meshpulse.plans.settings import AS_OF, FAIL_ON_CRITICAL, LATE_BATCH_CUTOFF
@@ -28,6 +28,7 @@ from meshpulse.schemas import (
     BRONZE_SCHEMA,
     GOLD_PARTITIONS,
     QUARANTINE_COLUMNS,
+    QUARANTINE_PARTITIONS,
     SILVER_PARTITIONS,
 )
 from meshpulse.sources import lake, runlog
@@ -43,6 +44,10 @@ CURSOR_SCHEMA = T.StructType(
 )
 
 
+# Ingest hours that a catch-up takes in one load.
+CATCH_UP_HOURS = 24 * 7
+
+
 class LakePaths:
     """Table locations under one lake root."""
 
@@ -75,7 +80,7 @@ def read_silver(spark: SparkSession, paths: LakePaths) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, paths: LakePaths) -> DataFrame:
-    return lake.read_or_empty(spark, paths.quarantine, quarantine_schema(), [])
+    return lake.read_or_empty(spark, paths.quarantine, quarantine_schema(), QUARANTINE_PARTITIONS)
 
 
 def current_cursor(spark: SparkSession, paths: LakePaths) -> dt.datetime | None:
@@ -96,7 +101,7 @@ def record_cursors(spark: SparkSession, paths: LakePaths, cursors: DataFrame, ru
         F.lit(run_id).alias("run_id"),
         ts_lit(runlog.now()).alias("recorded_at"),
     )
-    lake.append(recs.coalesce(1), paths.cursors, [])
+    lake.append(recs, paths.cursors, [])
 
 
 def new_bronze_rows(bronze: DataFrame, cursor: dt.datetime | None) -> DataFrame:
@@ -113,16 +118,16 @@ def append_quarantine(rejects: DataFrame, paths: LakePaths, low: dt.datetime | N
     """Append rejected rows, skipping rows already quarantined by an earlier try of the batch."""
     spark = rejects.sparkSession
     existing = read_quarantine(spark, paths)
-    window = F.col("_ingest_timestamp") <= ts_lit(high)
+    window = (F.col("_ingest_date") <= f"{as_timestamp(high):%Y-%m-%d}") & (F.col("_ingest_timestamp") <= ts_lit(high))
     if low is not None:
-        window = window & (F.col("_ingest_timestamp") > ts_lit(low))
+        window = window & (F.col("_ingest_date") >= f"{as_timestamp(low):%Y-%m-%d}") & (F.col("_ingest_timestamp") > ts_lit(low))
     prior = existing.filter(window).select(*BRONZE_COLUMNS)
     same = None
     for c in BRONZE_COLUMNS:
         eq = rejects[c].eqNullSafe(prior[c])
         same = eq if same is None else same & eq
     fresh = rejects.join(prior, same, "left_anti")
-    lake.append(fresh.select(*QUARANTINE_COLUMNS), paths.quarantine, [])
+    lake.append(fresh.select(*QUARANTINE_COLUMNS), paths.quarantine, QUARANTINE_PARTITIONS)
 
 
 def upsert_silver(batch: DataFrame, paths: LakePaths) -> None:
@@ -193,23 +198,48 @@ def catch_up_silver(
     paths: LakePaths,
     as_of: dt.datetime = AS_OF,
     run_ts: dt.datetime | None = None,
+    hours_per_load: int = CATCH_UP_HOURS,
 ) -> int:
-    """Catch silver up over every pending ingest hour at once.
+    """Load every pending ingest hour into silver, in ascending order; returns the rows upserted.
 
-    Because an upsert keeps the latest delivery per key whatever the batch
-    boundaries, loading all pending hours as one batch gives the same table as
-    one load per hour. One cursor per completed hour is recorded after the
-    writes, so the hourly chain resumes from the last hour.
+    ``hours_per_load`` hours go through one incremental load, which then leaves
+    one cursor per hour. An upsert keeps the latest delivery per key whatever the
+    batch boundaries, so the result does not depend on that number. After a stop
+    the next run goes on from the last recorded cursor.
     """
-    cursor = current_cursor(spark, paths)
-    pending = new_bronze_rows(bronze, cursor)
-    hours = pending.groupBy(F.date_trunc("hour", F.col("_ingest_timestamp"))).agg(
-        F.max("_ingest_timestamp").alias("cursor_ts")
-    ).select("cursor_ts").checkpoint()
-    n = load_silver(spark, bronze, paths, as_of, run_ts=run_ts)
-    if n or not hours.isEmpty():
-        record_cursors(spark, paths, hours, f"silver-catchup-{(run_ts or run_time()):%Y%m%dT%H%M%S}")
-    return n
+    hours = new_bronze_rows(bronze, current_cursor(spark, paths)).groupBy(
+        F.date_trunc("hour", "_ingest_timestamp").alias("hour")
+    ).agg(F.max("_ingest_timestamp").alias("cursor_ts"))
+    pending = [row["cursor_ts"] for row in hours.orderBy("hour").collect()]
+    upserted = 0
+    for first in range(0, len(pending), hours_per_load):
+        cursors = pending[first : first + hours_per_load]
+        arrived = (F.col("_ingest_date") <= f"{as_timestamp(cursors[-1]):%Y-%m-%d}") & (F.col("_ingest_timestamp") <= ts_lit(cursors[-1]))
+        upserted += load_silver(spark, bronze.filter(arrived), paths, as_of, run_ts=run_ts)
+        if cursors[:-1]:
+            earlier = spark.createDataFrame([(c,) for c in cursors[:-1]], "cursor_ts timestamp")
+            record_cursors(spark, paths, earlier, f"silver-catchup-{cursors[-1]:%Y%m%dT%H%M%S}")
+    return upserted
+
+
+def reprocess_quarantine(
+    spark: SparkSession, paths: LakePaths, rules: list[QualityRule], run_ts: dt.datetime | None = None
+) -> int:
+    """Release quarantined rows that pass ``rules`` into silver; returns how many.
+
+    The others stay, with the rules they fail now. Silver is written first: after
+    a stop in between, the next run releases the same rows again, and the upsert
+    of rows already there changes nothing.
+    """
+    session.prepare(spark)
+    held = read_quarantine(spark, paths).checkpoint()
+    released = quality.clean_rows(held, rules).checkpoint()
+    count = released.count()
+    if count:
+        upsert_silver(latest_delivery(enrich_to_silver(released, run_ts or run_time())).checkpoint(), paths)
+    kept = held.filter(~passes_blocking(rules)).withColumn("_dq_failed_rules", failed_rules(rules))
+    lake.replace_partitions(kept.select(*QUARANTINE_COLUMNS), paths.quarantine, QUARANTINE_PARTITIONS, held)
+    return count
 
 
 def _paths(spark: SparkSession, label: str) -> LakePaths:
@@ -231,6 +261,30 @@ def silver_hourly_catchup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_silver(spark, paths)
 
 
+# Signal range of the corrected rule that quarantined rows are checked against again.
+LOOSER_SIGNAL_RANGE = (-140, 20)
+
+
+def quarantine_reprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load silver, then release quarantined rows under a wider signal range; returns silver."""
+    paths = _paths(spark, "lake")
+    load_silver(spark, read_bronze(spark, tables_dir), paths)
+    reprocess_quarantine(spark, paths, with_signal_range(default_rules(AS_OF), *LOOSER_SIGNAL_RANGE))
+    return read_silver(spark, paths)
+
+
+# Ingest date whose load is skipped in the gap report's stored silver table.
+SKIPPED_INGEST_DATE = "2026-03-18"
+
+
+def silver_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store silver without one ingest day, as a skipped load leaves it, and find the hours to reload."""
+    paths = _paths(spark, "silver")
+    bronze = read_bronze(spark, tables_dir)
+    load_silver(spark, bronze.filter(F.date_format("_ingest_timestamp", "yyyy-MM-dd") != SKIPPED_INGEST_DATE), paths)
+    return monitoring.silver_gaps(_silver_of(bronze, run_time()), read_silver(spark, paths))
+
+
 def _late_batch(spark: SparkSession, tables_dir: str, cutoff: dt.datetime):
     bronze = read_bronze(spark, tables_dir)
     early = bronze.filter(F.col("_ingest_timestamp") < ts_lit(cutoff))
@@ -360,6 +414,6 @@ def backfill_silver_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 __all__ = [
     "LakePaths", "load_silver", "catch_up_silver", "backfill_silver", "refresh_gold_partitions",
-    "silver_incremental_load", "silver_hourly_catchup", "upsert_touched_partitions",
+    "reprocess_quarantine", "quarantine_reprocess", "silver_gap_report", "silver_incremental_load", "silver_hourly_catchup", "upsert_touched_partitions",
     "gold_incremental_refresh", "backfill_silver_range",
 ]

@@ -105,6 +105,7 @@ DIM_SCHEMA = T.StructType(
 
 # Partition layout of each lake table.
 BRONZE_PARTITIONS = ["_ingest_date", "tenant_id"]
+QUARANTINE_PARTITIONS = ["_ingest_date"]
 SILVER_PARTITIONS = ["event_date", "tenant_id"]
 GOLD_PARTITIONS = ["event_date", "tenant_id"]
 DIM_PARTITIONS = ["tenant_id"]

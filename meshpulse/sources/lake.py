@@ -46,57 +46,51 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 
 
-# Spark stores an empty-string partition value as the default (NULL)
-# partition. For partition columns whose delivered values may be empty
-# (tenant ids as sent), writers keep a marker column that is '' only for such
-# rows, and readers restore the value. Derived columns such as dates are never
-# empty and are left alone, so filters on them still prune partitions.
-EMPTY_MARKED = ("tenant_id",)
+# Spark puts rows with an empty-string partition value into the folder of NULL.
+# Partition columns whose delivered values may be empty (tenant ids as sent)
+# are therefore stored with an escape in front of '' and of values that start
+# with it, and restored on reading.
+MAY_BE_EMPTY = ("tenant_id",)
+ESCAPE = "~"
+
+
+def stored_values(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """``df`` with its partition values as the table's folders name them."""
+    for c in set(partition_cols).intersection(MAY_BE_EMPTY):
+        value = F.col(c)
+        escaped = (value == "") | value.startswith(ESCAPE)
+        df = df.withColumn(c, F.when(escaped, F.concat(F.lit(ESCAPE), value)).otherwise(value))
+    return df
 
 
-def _empty_marker(col: str) -> str:
-    return f"_{col}_if_empty"
+def delivered_values(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Undo ``stored_values``. The expression uses the column alone, so filters on it still prune folders."""
+    for c in set(partition_cols).intersection(MAY_BE_EMPTY):
+        df = df.withColumn(c, F.when(F.col(c).startswith(ESCAPE), F.expr(f"substring({c}, 2)")).otherwise(F.col(c)))
+    return df
 
 
-def mark_empty_partition_values(df: DataFrame, partition_cols: list[str]) -> DataFrame:
-    types = dict(df.dtypes)
-    for c in partition_cols:
-        if c in EMPTY_MARKED and types.get(c) == "string":
-            df = df.withColumn(_empty_marker(c), F.when(F.col(c) == "", F.lit("")))
-    return df
+def read(spark: SparkSession, path: str, schema: T.StructType, partition_cols: list[str]) -> DataFrame:
+    """Read a lake table with its declared schema, column order and partition value types."""
+    return delivered_values(spark.read.schema(schema).parquet(path), partition_cols).select(*schema.names)
 
 
-def read(
-    spark: SparkSession, path: str, schema: T.StructType, partition_cols: list[str] | None = None
-) -> DataFrame:
-    """Read a lake table with its declared schema; partition values stay strings.
+def data_files(spark: SparkSession, path: str, schema: T.StructType, partition_cols: list[str]) -> DataFrame:
+    """One row per data file that holds rows: partition values, ``file_path, size_bytes, modified_at, record_count``.
 
-    Rows of a marked partition column are read in two filtered branches, the
-    non-NULL partitions as they are and the default partition with its
-    restored value, so a filter on the column (or on any partition column)
-    is still a partition filter in each branch. ``partition_cols`` limits the
-    restore to the table's partition columns ([] for an unpartitioned table).
+    File facts come with the scan of the partition columns alone, so no data column is read.
     """
-    names = [f.name for f in schema.fields]
-    marked = [
-        f.name
-        for f in schema.fields
-        if f.name in EMPTY_MARKED
-        and isinstance(f.dataType, T.StringType)
-        and (partition_cols is None or f.name in partition_cols)
-    ]
-    markers = [T.StructField(_empty_marker(c), T.StringType()) for c in marked]
-    df = spark.read.schema(T.StructType(schema.fields + markers)).parquet(path)
-    out = df
-    for c in marked:
-        as_is = out.filter(F.col(c).isNotNull())
-        restored = out.filter(F.col(c).isNull()).withColumn(c, F.col(_empty_marker(c)))
-        out = as_is.unionByName(restored)
-    return out.select(*names)
+    files = spark.read.schema(schema).parquet(path).select(
+        *partition_cols,
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+    )
+    return delivered_values(files, partition_cols).groupBy(*files.columns).agg(F.count(F.lit(1)).alias("record_count"))
 
 
 def read_or_empty(
-    spark: SparkSession, path: str, schema: T.StructType, partition_cols: list[str] | None = None
+    spark: SparkSession, path: str, schema: T.StructType, partition_cols: list[str]
 ) -> DataFrame:
     if exists(spark, path):
         return read(spark, path, schema, partition_cols)
@@ -110,7 +104,7 @@ def _writer(df: DataFrame, partition_cols: list[str], cluster_by: list[str] | No
     # clustering columns puts rows of one device next to each other, so
     # Parquet row-group statistics skip well on device filters.
     if partition_cols:
-        df = mark_empty_partition_values(df, partition_cols).hint("rebalance", *partition_cols)
+        df = stored_values(df, partition_cols).hint("rebalance", *partition_cols)
     if cluster_by:
         df = df.sortWithinPartitions(*partition_cols, *cluster_by)
     w = df.write.format("parquet")
@@ -151,38 +145,60 @@ def replace_partitions(
     ).save(path)
     if scope is None:
         return
-    emptied = scope.select(*partition_cols).distinct().join(
-        df.select(*partition_cols).distinct(), partition_cols, "left_anti"
-    )
-    empty = spark.createDataFrame([], mark_empty_partition_values(df, partition_cols).drop(*partition_cols).schema)
+    emptied = _folder_values(scope, partition_cols).join(_folder_values(df, partition_cols), partition_cols, "left_anti")
+    empty = spark.createDataFrame([], df.drop(*partition_cols).schema)
 
-    def leaf_path(row) -> str:
+    def clear(row) -> None:
         leaf = "/".join(f"{c}={partition_path_value(row[c])}" for c in partition_cols)
-        return f"{path.rstrip('/')}/{leaf}"
-
-    def clear(part_path: str) -> None:
-        if exists(spark, part_path):
-            empty.write.mode("overwrite").parquet(part_path)
+        folder = f"{path.rstrip('/')}/{leaf}"
+        if exists(spark, folder):
+            empty.write.mode("overwrite").parquet(folder)
 
-    # NULL and '' share the default partition folder, so folders are
-    # deduplicated first. Each emptied folder is one small overwrite job; they
-    # are independent, so run them concurrently.
-    folders = sorted({leaf_path(row) for row in emptied.toLocalIterator()})
+    # Each emptied folder is one small, independent overwrite job.
     with ThreadPoolExecutor(max_workers=EMPTYING_THREADS) as pool:
-        list(pool.map(clear, folders))
+        list(pool.map(clear, emptied.toLocalIterator()))
+
+
+def replace_where(new_rows: DataFrame, path: str, partition_cols: list[str], condition: str) -> None:
+    """Replace the stored rows that meet ``condition`` by ``new_rows``; all others stay as they are.
+
+    ``condition`` is SQL over the table's columns; NULL counts as not met. A new
+    row that does not meet it raises ``ValueError`` before anything is written.
+    Only partitions with rows that go or come are rewritten.
+    """
+    met = F.coalesce(F.expr(condition), F.lit(False))
+    new_rows = new_rows.checkpoint()
+    if not new_rows.filter(~met).isEmpty():
+        raise ValueError(f"new rows do not all meet the condition: {condition}")
+    stored = read(new_rows.sparkSession, path, new_rows.schema, partition_cols)
+    scope = stored.filter(met).select(*partition_cols).unionByName(new_rows.select(*partition_cols)).distinct().checkpoint()
+    kept = in_partitions(stored, scope, partition_cols).filter(~met)
+    replace_partitions(kept.unionByName(new_rows).checkpoint(), path, partition_cols, scope)
+
+
+def in_partitions(rows: DataFrame, partitions: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """``rows`` of the listed ``partitions``; a NULL partition value matches NULL."""
+    listed = partitions.select(*[F.col(c).alias(f"_{c}") for c in partition_cols])
+    return rows.join(listed, [rows[c].eqNullSafe(listed[f"_{c}"]) for c in partition_cols], "left_semi")
 
 
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _folder_values(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Distinct partition values of ``df`` as folder names, NULL by its default name."""
+    stored = stored_values(df.select(*partition_cols), partition_cols)
+    return stored.select(*[F.coalesce(F.col(c).cast("string"), F.lit(DEFAULT_PARTITION)).alias(c) for c in partition_cols]).distinct()
+
+
 # Characters Spark escapes (as %XX) in partition directory names.
 _ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
 
 
-def partition_path_value(value) -> str:
-    """The directory name Spark gives a partition value (NULL and '' use the default)."""
-    if value is None or value == "":
-        return DEFAULT_PARTITION
+def partition_path_value(value: str) -> str:
+    """The directory name Spark gives a partition value."""
     out = []
-    for ch in str(value):
+    for ch in value:
         if ch in _ESCAPED or ord(ch) < 0x20:
             out.append(f"%{ord(ch):02X}")
         else:

@@ -6,7 +6,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from meshpulse.plans import dimension, gold, reports, silver
+from meshpulse.plans import dimension, experience, gold, reports, silver
 from meshpulse.plans.reference import silver_reference_sql
 from tests.compare import TABLES, assert_same
 from tests.conftest import data_dir
@@ -35,6 +35,12 @@ JOBS = {
     "scd2_device_dim_load": dimension.scd2_device_dim_load,
     "tenant_sla_report": reports.tenant_sla_report,
     "throughput_trend": reports.throughput_trend,
+    "silent_devices": experience.silent_devices,
+    "firmware_health_trend": experience.firmware_health_trend,
+    "throughput_drops": experience.throughput_drops,
+    "degraded_device_episodes": experience.degraded_device_episodes,
+    "tenant_kpis_weekly": experience.tenant_kpis_weekly,
+    "silver_gap_report": silver.silver_gap_report,
     "backfill_silver_range": silver.backfill_silver_range,
 }
 
