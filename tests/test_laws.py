@@ -153,7 +153,9 @@ def test_declarative_silver_stream(spark):
     assert sum(m["total_records"] for m in metrics) == clean.count()
     assert sum(m["signal_strength_in_range"] for m in metrics) == clean.filter(
         ~bronze_expectations(dt.datetime(2026, 4, 1))[5].passes()).count()
-    streamed = spark.read.parquet(f"{out}/silver")
+    schema = jobs.declarative_silver_schema(spark, bronze_expectations(dt.datetime(2026, 4, 1)))
+    streamed = lake.read(spark, f"{out}/silver", schema, ["event_date", "tenant_id"])
+    assert dict(streamed.dtypes)["event_date"] == "string" and same_rows(streamed.select("tenant_id").distinct(), clean.select("tenant_id").distinct())
     kept = clean
     for e in bronze_expectations(dt.datetime(2026, 4, 1)):
         if e.action == "drop":
@@ -178,7 +180,7 @@ def test_retention_and_erasure_across_layers(spark):
     bronze_path = f"{root}/bronze/raw_telemetry"
     lake.append(bronze, bronze_path, ["_ingest_date", "tenant_id"])
     silver.load_silver(spark, bronze, paths, quarantine_stamp="_ingest_timestamp")
-    gold_jobs.refresh_gold_tables(silver.read_silver(spark, paths).checkpoint(), paths.gold)
+    gold_jobs.refresh_gold_tables(silver.read_silver(spark, paths).checkpoint(), paths.gold, gold_jobs.ALL_GOLD)
     dim_path = f"{root}/device_dim"
     dim_jobs.write_dimension(read_table(spark, tables, "device_dim").select(*DIM_COLUMNS), dim_path)
 
@@ -197,3 +199,5 @@ def test_retention_and_erasure_across_layers(spark):
     assert lake.read(spark, dim_path, dim_jobs.DIM_SCHEMA, ["tenant_id"]).filter("tenant_id = 'tenant_c'").isEmpty()
     gold_daily = lake.read(spark, f"{paths.gold}/device_health_daily", maintenance.gold_schema(spark, "device_health_daily"), ["event_date", "tenant_id"])
     assert gold_daily.filter("tenant_id = 'tenant_c'").isEmpty() and not gold_daily.isEmpty()
+    activity = lake.read(spark, f"{paths.gold}/device_activity_daily", maintenance.gold_schema(spark, "device_activity_daily"), ["event_date", "tenant_id"])
+    assert activity.filter("tenant_id = 'tenant_c' OR event_date < '2026-03-12'").isEmpty() and not activity.isEmpty()

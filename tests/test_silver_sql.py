@@ -63,8 +63,8 @@ def test_every_sql_has_a_job():
 
 # The odd tables hold deliveries of one key at the same ingest time with
 # different content; which one silver keeps is open, so whole silver tables
-# are compared on the regular scales only.
-OPEN_TIES_ON_ODD = {"silver_incremental_load", "silver_hourly_catchup"}
+# are compared on the regular scales only. One such pair reports two firmware versions.
+OPEN_TIES_ON_ODD = {"silver_incremental_load", "silver_hourly_catchup", "firmware_health_trend"}
 
 
 @pytest.mark.parametrize("scale", SCALES + ["odd"])
