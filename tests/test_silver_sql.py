@@ -1,6 +1,5 @@
 """Silver-derived jobs against DuckDB reference SQL, on every column SQL can state."""
 
-import os
 
 import duckdb
 import numpy as np
