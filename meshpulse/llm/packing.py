@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,9 @@ PIECES_PER_PARTITION = 20_000
 MERGED = 8
 ROUNDS = 4
 #: Distinct words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
+#: Marks behind a letter or digit are tokens of their own, so a word's ids serve all its marked forms.
+SENTENCE_MARKS = b",.;:!?"
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -47,20 +51,33 @@ class WordIds(dict):
         listed = [(text or "").encode().split() for text in texts]
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        new = list({word for words in listed for word in words if word not in self})
-        for begin in range(0, len(new), 10_000):
-            chunk = new[begin : begin + 10_000]
-            for word, found in zip(chunk, self.tokenizer.encode_batch_fast([w.decode() for w in chunk], add_special_tokens=False)):
-                self[word] = np.asarray(found.ids, "<u4").tobytes()
+        new = {word for words in listed for word in words if word not in self}
+        marked = {word: bare for word in new if (bare := word.rstrip(SENTENCE_MARKS)) != word and bare[-1:].isalnum()}
+        self._add({marked.get(word, word) for word in new} | {word[len(bare) :] for word, bare in marked.items()})
+        for word, bare in marked.items():
+            self[word] = self[bare] + self[word[len(bare) :]]
         return (b"".join(map(self.__getitem__, words)) for words in listed)
 
+    def _add(self, words: set[bytes]) -> None:
+        missing = [word for word in words if word not in self]
+        for begin in range(0, len(missing), 2_000):
+            chunk = missing[begin : begin + 2_000]
+            for word, found in zip(chunk, self.tokenizer.encode_batch_fast([w.decode() for w in chunk], add_special_tokens=False)):
+                self[word] = array("I", found.ids).tobytes()
+
+
+@cache
+def word_ids(tokenizer_file: str) -> WordIds:
+    """One table for all tasks of a Python worker."""
+    return WordIds(tokenizer_file)
+
 
 def cut_documents(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENCE) -> DataFrame:
     """The pieces of every row of ``docs`` (columns ``doc_id, text``): ``PIECE_SCHEMA``, one row per piece."""
     end = np.asarray([END_OF_DOCUMENT], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = WordIds(tokenizer_file)
+        ids = word_ids(tokenizer_file)
         for batch in batches:
             doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             rows = []
