@@ -110,6 +110,7 @@ def device_activity_daily(silver: DataFrame, run_ts: dt.datetime | None = None)
 
 HEALTHY_SCORE = 70
 HEALTHY_SIGNAL_DBM = -65
+WINDOW_SECONDS = 300
 
 
 def tenant_sla_hourly(
@@ -167,6 +168,28 @@ def tenant_signal_sla_hourly(
     )
 
 
+def device_kpis_5min(
+    silver: DataFrame, run_ts: dt.datetime | None = None, healthy_score: int = HEALTHY_SCORE
+) -> DataFrame:
+    """Per device and five minutes: events, mean health, signal and throughput, faults, and whether it was healthy.
+
+    A window without any health score counts as not healthy. The table has no run time, so that a rerun gives equal rows.
+    """
+    seconds = F.unix_seconds("event_timestamp")
+    window_start = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(WINDOW_SECONDS)))
+    scored = F.count("health_score")
+    return silver.groupBy("tenant_id", "device_id", window_start.alias("window_start"), "event_date").agg(
+        F.count(F.lit(1)).alias("event_count"),
+        exact_mean("health_score").alias("avg_health_score"),
+        int_mean("signal_strength_dbm").alias("avg_signal_dbm"),
+        exact_mean("throughput_mbps_down").alias("avg_throughput_down_mbps"),
+        exact_mean("throughput_mbps_up").alias("avg_throughput_up_mbps"),
+        _reboots().alias("reboot_count"),
+        F.coalesce(F.sum(F.col("error_count").cast("bigint")), F.lit(0)).cast("bigint").alias("total_errors"),
+        F.coalesce(exact_sum("health_score") >= F.lit(healthy_score) * scored, F.lit(False)).alias("is_healthy"),
+    )
+
+
 def network_performance_daily(
     silver: DataFrame, run_ts: dt.datetime | None = None, accuracy: int = PERCENTILE_ACCURACY
 ) -> DataFrame:

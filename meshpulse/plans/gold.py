@@ -34,7 +34,12 @@ DECLARATIVE_GOLD: dict[str, tuple[Builder, list[str]]] = {
     "reboot_events": (gold.reboot_events, ["device_id", "event_timestamp"]),
 }
 
-ALL_GOLD = BATCH_GOLD | DECLARATIVE_GOLD
+# Gold tables kept within minutes of the event stream.
+LIVE_GOLD: dict[str, tuple[Builder, list[str]]] = {
+    "device_kpis_5min": (gold.device_kpis_5min, ["device_id", "window_start"]),
+}
+
+ALL_GOLD = BATCH_GOLD | DECLARATIVE_GOLD | LIVE_GOLD
 
 
 def run_time() -> dt.datetime:

@@ -192,6 +192,20 @@ def load_silver(
     return upserted
 
 
+def load_streamed_batch(batch: DataFrame, paths: LakePaths, as_of: dt.datetime = AS_OF, run_ts: dt.datetime | None = None) -> None:
+    """Load one micro-batch of bronze rows into silver and quarantine, in whatever order batches arrive.
+
+    The stream's checkpoint takes the place of the cursor. A repeated batch changes nothing.
+    """
+    rules, run_ts = default_rules(as_of), run_ts or run_time()
+    batch = batch.select(*BRONZE_COLUMNS).checkpoint()
+    rejects = quality.quarantine_rows(batch, rules, run_ts)
+    low, high = rejects.agg(F.min("_ingest_timestamp"), F.max("_ingest_timestamp")).first()
+    if high is not None:
+        append_quarantine(rejects, paths, low - dt.timedelta(microseconds=1), high)
+    upsert_silver(latest_delivery(enrich_to_silver(quality.clean_rows(batch, rules), run_ts)).checkpoint(), paths)
+
+
 def catch_up_silver(
     spark: SparkSession,
     bronze: DataFrame,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meshpulse.functions.quality import default_rules, with_signal_range
 from meshpulse.operators.silver import silver_rows
 from meshpulse.plans import bronze as bronze_jobs
-from meshpulse.plans import gold, maintenance, silver
+from meshpulse.plans import gold, maintenance, silver, streams
 from meshpulse.plans.settings import AS_OF
 from meshpulse.schemas import BRONZE_PARTITIONS, BRONZE_SCHEMA, SILVER_PARTITIONS
 from meshpulse.sources import landing, lake, runlog
@@ -151,3 +151,16 @@ def test_inventory_counts_every_stored_row(spark):
     assert files.filter("num_files < 1 OR size_bytes <= 0 OR record_count < 1").isEmpty()
     missing = {"absent": ("/nowhere/absent", BRONZE_SCHEMA, BRONZE_PARTITIONS)}
     assert maintenance.stored_files(spark, missing).isEmpty()
+
+
+def test_device_kpis_do_not_depend_on_arrivals(spark):
+    root = scratch()
+    bronze, paths = read_bronze(spark, data_dir(SMALL)), silver.LakePaths(f"{root}/lake")
+    late = F.col("_ingest_timestamp") >= "2026-03-16"
+    bronze.filter(late).write.parquet(f"{root}/bronze")
+    streams.keep_device_kpis(spark, f"{root}/bronze", paths)
+    bronze.filter(~late).write.mode("append").parquet(f"{root}/bronze")
+    kpis = streams.keep_device_kpis(spark, f"{root}/bronze", paths).checkpoint()
+    expected = gold.gold.device_kpis_5min(silver_rows(bronze, AS_OF, gold.run_time()))
+    assert same_rows(kpis, expected)
+    assert same_rows(streams.keep_device_kpis(spark, f"{root}/bronze", paths), kpis)

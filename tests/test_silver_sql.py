@@ -5,7 +5,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from meshpulse.plans import dimension, experience, gold, reports, silver
+from meshpulse.plans import dimension, experience, gold, reports, silver, streams
 from meshpulse.plans.reference import silver_reference_sql
 from tests.compare import TABLES, assert_same
 from tests.conftest import data_dir
@@ -41,6 +41,7 @@ JOBS = {
     "tenant_kpis_weekly": experience.tenant_kpis_weekly,
     "silver_gap_report": silver.silver_gap_report,
     "backfill_silver_range": silver.backfill_silver_range,
+    "device_kpis_5min": streams.device_kpis_5min,
 }
 
 SCALES = ["sf0.001", "sf0.01"]
