@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meshpulse.session import shared_root
+from meshpulse.session import shared_root, work_dir
 
 
 def pin(df: DataFrame) -> DataFrame:
@@ -20,6 +20,17 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def keyed(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with a unique number ``key`` for each row, stored once as Parquet in the shared work folder.
+
+    Later reads of some columns leave the others on disk, so wide columns can
+    be joined back by ``key`` when the work on narrow ones is done.
+    """
+    path = work_dir(df.sparkSession, "rows")
+    df.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def boxed(df: DataFrame) -> DataFrame:
     """All columns of ``df`` in one struct ``row``, so that helper columns cannot clash with them."""
     return df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"))

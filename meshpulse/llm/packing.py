@@ -5,7 +5,8 @@ dealt over partitions, and each partition packs its own by best-fit decreasing.
 Dual feasible functions give a lower bound on the sequences a partition needs;
 reaching it certifies the partition. A partition with a gap hands its emptiest
 sequences on (a certified one only the last, emptiest one). Pieces handed on by
-several partitions meet in the next round and are packed again.
+several partitions meet in the next round and are packed again. Only lengths
+are dealt and packed; the token ids join their places at the end.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from meshpulse.llm.frames import documents, pin
+from meshpulse.llm.frames import documents, keyed, pin
 
 SEQUENCE = 4096
 END_OF_DOCUMENT = 1
@@ -35,7 +37,8 @@ REMEMBERED_WORDS = 800_000
 #: Marks behind a letter or digit are tokens of their own, so a word's ids serve all its marked forms.
 SENTENCE_MARKS = b",.;:!?"
 
-PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECE_SCHEMA = "doc_id long, piece int, start long, length long, piece_key long"
+CUT_SCHEMA = "doc_id long, piece int, start long, length long, ids array<int>"
 
 
 class WordIds(dict):
@@ -73,27 +76,26 @@ def word_ids(tokenizer_file: str) -> WordIds:
 
 
 def cut_documents(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENCE) -> DataFrame:
-    """The pieces of every row of ``docs`` (columns ``doc_id, text``): ``PIECE_SCHEMA``, one row per piece."""
+    """The pieces of every row of ``docs`` (columns ``doc_id, text``) with their token ids: ``CUT_SCHEMA``, one row per piece."""
     end = np.asarray([END_OF_DOCUMENT], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = word_ids(tokenizer_file)
         for batch in batches:
-            doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            rows = []
-            for begin in range(0, len(texts), 500):
-                for doc_id, body in zip(doc_ids[begin : begin + 500], ids.encode(texts[begin : begin + 500])):
-                    body += end
-                    for piece, at in enumerate(range(0, len(body), 4 * sequence)):
-                        part = body[at : at + 4 * sequence]
-                        rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-            columns = zip(*rows) if rows else [()] * 5
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(columns, kinds)], names=["doc_id", "piece", "start", "length", "ids_crc32"]
-            )
-
-    return docs.select("doc_id", "text").mapInArrow(cut, PIECE_SCHEMA)
+            for begin in range(0, batch.num_rows, 500):
+                part = batch.slice(begin, 500)
+                bodies = [body + end for body in ids.encode(part.column(1).to_pylist())]
+                rows = [
+                    (doc_id, piece, at, min(sequence, len(body) // 4 - at))
+                    for doc_id, body in zip(part.column(0).to_pylist(), bodies)
+                    for piece, at in enumerate(range(0, len(body) // 4, sequence))
+                ]
+                columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), [pa.int64(), pa.int32(), pa.int64(), pa.int64()])]
+                offsets = np.concatenate([[0], np.cumsum(columns[3].to_numpy())]).astype(np.int32)
+                tokens = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(bodies), "<i4"))
+                yield pa.RecordBatch.from_arrays([*columns, tokens], names=["doc_id", "piece", "start", "length", "ids"])
+
+    return docs.select("doc_id", "text").mapInArrow(cut, CUT_SCHEMA)
 
 
 def lower_bound(lengths: np.ndarray, sequence: int) -> int:
@@ -145,7 +147,7 @@ def _partition_packer(nth: int, last: bool, sequence: int) -> Callable[[tuple, p
     """Packs one partition in round ``nth``; ``done`` is false for what it hands on to the next round."""
 
     def pack_partition(key: tuple, part: pa.Table) -> pa.Table:
-        part = part.drop_columns("part").sort_by([(name, "ascending") for name in ("length", "doc_id", "piece", "ids_crc32")])
+        part = part.drop_columns("part").sort_by([(name, "ascending") for name in ("length", "doc_id", "piece", "piece_key")])
         lengths = part["length"].to_numpy()
         bins, offsets, fill = best_fit(lengths, sequence)
         gap = len(fill) - lower_bound(lengths, sequence)
@@ -167,7 +169,7 @@ def pack(pieces: DataFrame, sequence: int = SEQUENCE, rounds: int = ROUNDS) -> D
     placed = None
     for nth in range(rounds):
         last = nth == rounds - 1 or partitions == 1
-        dealt = waiting.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", F.lit(nth)), F.lit(partitions)))
+        dealt = waiting.withColumn("part", F.pmod(F.xxhash64("piece_key", F.lit(nth)), F.lit(partitions)))
         result = pin(dealt.groupBy("part").applyInArrow(_partition_packer(nth, last, sequence), schema))
         done = result.where("done").drop("done")
         placed = done if placed is None else placed.unionByName(done)
@@ -179,17 +181,28 @@ def pack(pieces: DataFrame, sequence: int = SEQUENCE, rounds: int = ROUNDS) -> D
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENCE) -> DataFrame:
-    """Where each piece of each row of ``docs`` goes: ``PIECE_SCHEMA, sequence_id, offset``.
+    """The token ids of each piece of each row of ``docs``, and where they go: ``CUT_SCHEMA, sequence_id, offset``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A NULL or
     empty text is the end token alone. Repeated rows and NULL ids are packed like
-    any other. ``offset`` runs from 0 without gaps in each sequence. An empty
+    any other. ``offset`` runs from 0 without gaps in each sequence, so the
+    ``ids`` of a ``sequence_id`` in the order of ``offset`` are the sequence. An empty
     table gives an empty result. ``tokenizer_file`` must exist on every worker.
     """
-    return pack(cut_documents(docs, tokenizer_file, sequence), sequence)
+    pieces = keyed(cut_documents(docs, tokenizer_file, sequence), "piece_key")
+    places = pack(pieces.drop("ids"), sequence).select("piece_key", "sequence_id", "offset")
+    return pieces.join(places, "piece_key").drop("piece_key")
+
+
+@F.arrow_udf(LongType())
+def ids_crc32(ids: pa.Array) -> pa.Array:
+    """CRC-32 of token ids as little-endian 32-bit numbers."""
+    data, ends = memoryview(ids.values.to_numpy().astype("<i4", copy=False)).cast("B"), (4 * ids.offsets.to_numpy().astype(np.int64)).tolist()
+    return pa.array([zlib.crc32(data[begin:end]) for begin, end in zip(ends, ends[1:])], pa.int64())
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents packed into sequences of 4096 tokens."""
+    """All documents packed into sequences of 4096 tokens, with a digest of each piece's ids."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(documents(spark, tables_dir, "doc_id", "text"), tokenizer_file)
+    packed = pack_documents(documents(spark, tables_dir, "doc_id", "text"), tokenizer_file)
+    return packed.select("doc_id", "piece", "start", "length", ids_crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

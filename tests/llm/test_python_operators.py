@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -142,6 +143,18 @@ def test_packing_holds_every_token(odd_docs):
     assert check_packing(rows, 512) == packing.lower_bound(sizes, 512)
 
 
+def test_packed_sequences_hold_the_ids_of_each_text(odd_docs):
+    from tokenizers import Tokenizer
+
+    encoder = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    docs = odd_docs.where("doc_id <> 3")
+    found = collections.defaultdict(list)
+    for row in packing.pack_documents(docs, tokenizer("word_bpe_49k.json"), 512).orderBy("doc_id", "piece").collect():
+        assert (len(found[row["doc_id"]]), len(row["ids"])) == (row["start"], row["length"])
+        found[row["doc_id"]] += row["ids"]
+    assert found == {r["doc_id"]: encoder.encode(r["text"] or "", add_special_tokens=False).ids + [packing.END_OF_DOCUMENT] for r in docs.collect()}
+
+
 def test_packing_over_many_partitions_stays_near_the_bound(spark, monkeypatch):
     monkeypatch.setattr(packing, "PIECES_PER_PARTITION", 100)
     chance = random.Random(2)
@@ -237,6 +250,13 @@ def test_empty_tables(spark):
     assert pii.mask_personal_data(docs).count() == 0
 
 
+def test_digests_of_packed_documents(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    packed = packing.pack_documents(spark.read.parquet(f"{tables}/documents.parquet"), tokenizer("word_bpe_49k.json"))
+    expected = sorted((r["doc_id"], r["piece"], zlib.crc32(np.array(r["ids"], "<u4").tobytes())) for r in packed.collect())
+    assert sorted((r["doc_id"], r["piece"], r["ids_crc32"]) for r in packing.packed_documents(spark, tables).collect()) == expected
+
+
 def test_pipeline_runs_end_to_end(spark):
     import corpus_pipeline
 
