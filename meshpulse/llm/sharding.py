@@ -1,21 +1,26 @@
 """Sharding by balanced label propagation: linked documents gather in one shard while shard sizes stay even.
 
-A document's label is its shard. In every round each group of linked documents
-prefers the shard where most of its members are, and members elsewhere move
-there as far as the shard's quota allows. What moves is a block: the linked
-documents with one label, which all see the same neighbours. Unlinked
-documents have no edge to cut; they even out the shards at the end.
+A document's label is its shard. Each group of linked documents prefers the
+shard where most of its members are, and goes there if the shard has room.
+Large groups choose first. Groups that were refused choose again among the
+shards with room, until none is left that fits anywhere. Unlinked documents
+have no edge to cut; they even out the shards at the end.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meshpulse.llm.frames import documents, pin
 
-#: Blocks are admitted to a shard in the order of this many hash bins, so a quota is a bin number.
+#: Groups that choose a shard together are admitted by this many hash bins, dealt anew in each round.
 QUOTA_BINS = 256
+#: So many small groups, at most, are placed one by one.
+PLACED_SINGLY = 100_000
 #: Rows numbered by one task, about.
 ROWS_PER_BIN = 50_000
 
@@ -42,53 +47,59 @@ def _linked_blocks(rows: DataFrame, capacity: int, shards: int) -> DataFrame:
     )
 
 
-def _quotas(flows: list, capacity: int, shards: int) -> list[int]:
-    """The last hash bin that each shard admits: those staying plus those admitted fit its capacity."""
-    staying, coming = [0] * shards, [[0] * QUOTA_BINS for _ in range(shards)]
-    for f in flows:
-        if f["moves"]:
-            coming[f["target"]][f["bin"]] += f["n"]
-        else:
-            staying[f["target"]] += f["n"]
-    limits = []
-    for shard in range(shards):
-        full, last = staying[shard], -1
-        for size in coming[shard]:
-            if full + size > capacity:
-                break
-            full, last = full + size, last + 1
-        limits.append(last)
-    return limits
-
-
-def propagate_labels(blocks: DataFrame, capacity: int, shards: int, rounds: int) -> DataFrame:
-    """Final ``shard`` of each block ``unit, home, n``; stops early when nothing moves."""
-    state = blocks.withColumn("shard", F.col("home"))
-    for _ in range(rounds):
-        votes = state.groupBy("unit", "shard").agg(F.sum("n").alias("n"))
-        tie = F.xxhash64("unit", "shard")
-        wanted = votes.groupBy("unit").agg(F.max_by("shard", F.struct("n", tie)).alias("target"))
-        state = pin(
-            state.join(wanted, "unit")
-            .withColumn("moves", F.col("target") != F.col("shard"))
-            .withColumn("bin", F.pmod(F.xxhash64("unit", F.lit("quota")), F.lit(QUOTA_BINS)).cast("int"))
-        )
-        flows = state.groupBy("target", "moves", "bin").agg(F.sum("n").alias("n")).collect()
-        limits = _quotas(flows, capacity, shards)
-        admitted = F.col("moves") & (F.col("bin") <= _pick(limits, F.col("target")))
-        state = state.select("unit", "home", "n", F.when(admitted, F.col("target")).otherwise(F.col("shard")).alias("shard"))
-        if not any(f["moves"] and f["bin"] <= limits[f["target"]] for f in flows):
+def _place_singly(groups: list, room: list[int]) -> list[tuple[int, int]]:
+    """``unit, shard`` of each group that fits, largest first; takes their rows from ``room``."""
+    placed = []
+    for group in sorted(groups, key=lambda g: (-g["n"], g["unit"])):
+        shard = group["wish"] if room[group["wish"]] >= group["n"] else max(range(len(room)), key=room.__getitem__)
+        if room[shard] >= group["n"]:
+            room[shard] -= group["n"]
+            placed.append((group["unit"], shard))
+    return placed
+
+
+def _admit(flows: list, room: list[int]) -> list[tuple[int, int]]:
+    """The ``target, bin`` pairs that fit; takes their rows from ``room``."""
+    admitted = []
+    for flow in sorted(flows, key=lambda f: (f["target"], f["bin"])):
+        if flow["n"] <= room[flow["target"]]:
+            room[flow["target"]] -= flow["n"]
+            admitted.append((flow["target"], flow["bin"]))
+    return admitted
+
+
+def propagate_labels(blocks: DataFrame, capacity: int, shards: int) -> DataFrame:
+    """``blocks`` (``unit, home, n``) with the ``shard`` of each unit; NULL if no shard has room for it."""
+    spark, room = blocks.sparkSession, [capacity] * shards
+    tie = F.xxhash64("unit", "home")
+    groups = pin(blocks.groupBy("unit").agg(F.max_by("home", F.struct("n", tie)).alias("wish"), F.sum("n").alias("n")))
+    large = F.col("n") > capacity / 64  # fewer than 64 a shard
+    placed = [spark.createDataFrame(_place_singly(groups.where(large).collect(), room), "unit long, shard int")]
+    waiting, nth = groups.where(~large), 0
+    while waiting.count() > PLACED_SINGLY and sum(room):
+        # Refused groups spread over the shards in proportion to their room.
+        point = F.pmod(F.xxhash64("unit", F.lit(nth), F.lit("shard")), F.lit(sum(room)))
+        ends = F.array(*[F.lit(end).cast("long") for end in accumulate(room)])
+        target = F.size(F.filter(ends, lambda end: end <= point)) if nth else F.col("wish")
+        dealt = waiting.withColumns({"target": target, "bin": F.pmod(F.xxhash64("unit", F.lit(nth)), F.lit(QUOTA_BINS)).cast("int")})
+        admitted = _admit(dealt.groupBy("target", "bin").agg(F.sum("n").alias("n")).collect(), room)
+        if not admitted:
             break
-    return state
+        chosen = spark.createDataFrame(admitted, "target int, bin int").withColumn("admitted", F.lit(True))
+        dealt = pin(dealt.join(F.broadcast(chosen), ["target", "bin"], "left"))
+        placed.append(dealt.where("admitted").select("unit", F.col("target").alias("shard")))
+        waiting, nth = dealt.where("admitted IS NULL").select("unit", "wish", "n"), nth + 1
+    placed.append(spark.createDataFrame(_place_singly(waiting.collect(), room), "unit long, shard int"))
+    return blocks.join(reduce(DataFrame.unionByName, placed), "unit", "left")
 
 
 def _number(placed: DataFrame, rows: int, shards: int) -> tuple[DataFrame, list[int]]:
-    """Gapless ``slot`` within each shard, linked documents first, and the shard sizes.
+    """Gapless ``slot`` within each shard, in the order of ``rank``, and the shard sizes.
 
     Rows are numbered within hash bins, whose sizes give every bin its first number.
     """
     bins = 64 + rows // (shards * ROWS_PER_BIN)
-    binned = placed.withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("slot")), F.lit(bins)) + F.when(F.col("linked"), 0).otherwise(bins))
+    binned = placed.withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("slot")), F.lit(bins)) + F.col("rank") * bins)
     sizes = pin(binned.groupBy("shard", "part").agg(F.count(F.lit(1)).alias("n")))
     before = F.sum("n").over(Window.partitionBy("shard").orderBy("part")) - F.col("n")
     order = Window.partitionBy("shard", "part").orderBy("doc_id", "text_crc32", "size")
@@ -118,7 +129,7 @@ def _even_out(numbered: DataFrame, sizes: list[int]) -> DataFrame:
     return numbered.select("doc_id", "size", "text_crc32", shard.cast("int").alias("shard"), slot.alias("slot"))
 
 
-def shard_documents(docs: DataFrame, shards: int = 24, rounds: int = 4) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot`` for every row of ``docs`` (columns ``doc_id, text``).
 
     Documents with equal texts are linked. Shards differ by one row at most;
@@ -132,15 +143,17 @@ def shard_documents(docs: DataFrame, shards: int = 24, rounds: int = 4) -> DataF
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("link")
     )
     total = docs.count()
-    capacity = -(-total // shards)
+    capacity = total // shards
     labelled = pin(_linked_blocks(rows, capacity, shards))
     linked = labelled.where("unit IS NOT NULL")
     blocks = linked.groupBy("unit", "home").agg(F.count(F.lit(1)).alias("n"))
-    final = propagate_labels(blocks, capacity, shards, rounds).select("unit", "home", "shard")
+    final = pin(propagate_labels(blocks, capacity, shards).select("unit", "home", "shard"))
+    # What has to leave a full shard goes from the end: unlinked documents, then groups that fit nowhere.
+    spread = F.col("shard").isNull().cast("int")
     placed = (
-        linked.join(final, ["unit", "home"]).withColumn("linked", F.lit(True))
-        .unionByName(labelled.where("unit IS NULL").withColumns({"shard": F.col("home"), "linked": F.lit(False)}))
-        .select("doc_id", "size", "text_crc32", "shard", "linked")
+        linked.join(final, ["unit", "home"]).withColumns({"rank": spread, "shard": F.coalesce("shard", "home")})
+        .unionByName(labelled.where("unit IS NULL").withColumns({"shard": F.col("home"), "rank": F.lit(2)}))
+        .select("doc_id", "size", "text_crc32", "shard", "rank")
     )
     return _even_out(*_number(placed, total, shards))
 

@@ -68,6 +68,18 @@ def test_copies_share_a_shard_where_they_fit(spark):
     assert len(shards["hot"]) < 10
 
 
+@pytest.mark.parametrize("singly", [0, 100_000])
+def test_every_group_that_fits_is_in_one_shard(spark, monkeypatch, singly):
+    monkeypatch.setattr(sharding, "PLACED_SINGLY", singly, raising=False)
+    texts = ["hot"] * 1600 + [f"copied {i % 900}" for i in range(2700)] + [f"single {i}" for i in range(500)]
+    rows = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 8).collect()
+    shards = collections.defaultdict(set)
+    for row in rows:
+        shards[texts[row["doc_id"]]].add(row["shard"])
+    assert [t for t, s in shards.items() if t.startswith("copied") and len(s) > 1] == []
+    assert len(shards["hot"]) <= 6
+
+
 def test_chat_examples_read_back(spark):
     # Made-up turns; some hold the template's own control strings.
     turns = [
