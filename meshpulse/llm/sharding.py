@@ -4,7 +4,8 @@ A document's label is its shard. Each group of linked documents prefers the
 shard where most of its members are, and goes there if the shard has room.
 Large groups choose first. Groups that were refused choose again among the
 shards with room, until none is left that fits anywhere. Unlinked documents
-have no edge to cut; they even out the shards at the end.
+have no edge to cut; they even out the shards at the end. All this needs only
+ids and hashes; the rows themselves join their places last.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meshpulse.llm.frames import documents, pin
+from meshpulse.llm.frames import boxed, documents, keyed, pin, unboxed
 
 #: Groups that choose a shard together are admitted by this many hash bins, dealt anew in each round.
 QUOTA_BINS = 256
@@ -41,7 +42,7 @@ def _linked_blocks(rows: DataFrame, capacity: int, shards: int) -> DataFrame:
     piece = F.when(F.col("members") > capacity / 2, F.pmod(F.xxhash64("doc_id"), pieces)).otherwise(0)
     linked = rows.join(groups, "link", "left")
     return linked.select(
-        *[c for c in rows.columns if c != "link"],
+        *rows.columns,
         F.when(F.col("members").isNotNull(), F.xxhash64("link", piece)).alias("unit"),
         F.pmod(F.xxhash64("doc_id", F.lit("home")), F.lit(shards)).cast("int").alias("home"),
     )
@@ -102,7 +103,7 @@ def _number(placed: DataFrame, rows: int, shards: int) -> tuple[DataFrame, list[
     binned = placed.withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("slot")), F.lit(bins)) + F.col("rank") * bins)
     sizes = pin(binned.groupBy("shard", "part").agg(F.count(F.lit(1)).alias("n")))
     before = F.sum("n").over(Window.partitionBy("shard").orderBy("part")) - F.col("n")
-    order = Window.partitionBy("shard", "part").orderBy("doc_id", "text_crc32", "size")
+    order = Window.partitionBy("shard", "part").orderBy("doc_id", "link", "row_key")
     numbered = binned.withColumn("nth", F.row_number().over(order)).join(sizes.select("shard", "part", before.alias("before")), ["shard", "part"])
     totals = dict(sizes.groupBy("shard").agg(F.sum("n")).collect())
     return numbered.withColumn("slot", F.col("before") + F.col("nth") - 1), [totals.get(s, 0) for s in range(shards)]
@@ -126,23 +127,20 @@ def _even_out(numbered: DataFrame, sizes: list[int]) -> DataFrame:
             shard = F.when(here, s).otherwise(shard)
             slot = F.when(here, spare - begin + sizes[s]).otherwise(slot)
             begin += free
-    return numbered.select("doc_id", "size", "text_crc32", shard.cast("int").alias("shard"), slot.alias("slot"))
+    return numbered.select("row_key", shard.cast("int").alias("shard"), slot.alias("slot"))
 
 
 def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
-    """``doc_id, size, text_crc32, shard, slot`` for every row of ``docs`` (columns ``doc_id, text``).
+    """Every row of ``docs`` with its ``shard`` and ``slot``; needs the columns ``doc_id, text`` and keeps all.
 
     Documents with equal texts are linked. Shards differ by one row at most;
-    ``slot`` counts from 0 without gaps in each. ``size`` is the text's UTF-8
-    length plus 8. A NULL text counts as empty, so such rows are linked; rows
-    with NULL or repeated ``doc_id`` are placed like any other. An empty table
-    gives an empty result.
+    ``slot`` counts from 0 without gaps in each. A NULL text counts as empty, so
+    such rows are linked; rows with NULL or repeated ``doc_id`` are placed like
+    any other. An empty table gives an empty result.
     """
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("link")
-    )
-    total = docs.count()
+    stored = keyed(boxed(docs), "row_key")
+    rows = stored.select("row_key", F.col("row.doc_id").alias("doc_id"), F.xxhash64(F.coalesce("row.text", F.lit(""))).alias("link"))
+    total = stored.count()
     capacity = total // shards
     labelled = pin(_linked_blocks(rows, capacity, shards))
     linked = labelled.where("unit IS NOT NULL")
@@ -153,13 +151,19 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     placed = (
         linked.join(final, ["unit", "home"]).withColumns({"rank": spread, "shard": F.coalesce("shard", "home")})
         .unionByName(labelled.where("unit IS NULL").withColumns({"shard": F.col("home"), "rank": F.lit(2)}))
-        .select("doc_id", "size", "text_crc32", "shard", "rank")
+        .select("row_key", "doc_id", "link", "shard", "rank")
     )
-    return _even_out(*_number(placed, total, shards))
+    places = _even_out(*_number(placed, total, shards))
+    return unboxed(stored.join(places, "row_key"), docs.columns, {"shard": F.col("shard"), "slot": F.col("slot")})
 
 
 def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents in 24 shards of equal row counts, copies of a text together."""
+    """All documents in 24 shards of equal row counts, copies of a text together.
+
+    ``size`` is the text's UTF-8 length plus 8; ``text_crc32`` is its digest.
+    """
+    text = F.coalesce("text", F.lit(""))
     return shard_documents(documents(spark, tables_dir, "doc_id", "text")).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )

@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import os
 import zlib
 
 import pytest
@@ -57,13 +58,26 @@ def test_shards_are_even_and_numbered(odd_docs, shards):
     assert all(sorted(found) == list(range(len(found))) for found in slots.values())
 
 
+def test_shards_hold_the_whole_rows(odd_docs):
+    sharded = sharding.shard_documents(odd_docs, 5)
+    assert sharded.columns == [*odd_docs.columns, "shard", "slot"]
+    assert collections.Counter(tuple(r)[:-2] for r in sharded.collect()) == collections.Counter(map(tuple, odd_docs.collect()))
+
+
+def test_digests_of_sharded_documents(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    texts = [(r["doc_id"], (r["text"] or "").encode()) for r in spark.read.parquet(f"{tables}/documents.parquet").collect()]
+    found = sharding.balanced_shards(spark, tables).select("doc_id", "size", "text_crc32").collect()
+    assert sorted(map(tuple, found)) == sorted((i, len(text) + 8, zlib.crc32(text)) for i, text in texts)
+
+
 def test_copies_share_a_shard_where_they_fit(spark):
     texts = [f"copied {i % 150}" for i in range(450)] + [f"single {i}" for i in range(550)] + ["hot"] * 500
     rows = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 10).collect()
     shards = collections.defaultdict(set)
     for row in rows:
         shards[texts[row["doc_id"]]].add(row["shard"])
-        assert row["text_crc32"] == zlib.crc32(texts[row["doc_id"]].encode())
+        assert row["text"] == texts[row["doc_id"]]
     assert sum(len(s) > 1 for t, s in shards.items() if t.startswith("copied")) <= 7
     assert len(shards["hot"]) < 10
 
