@@ -3,7 +3,8 @@
 The patterns give the base spans. The random field tags the words of a text
 that hold a digit or an at sign; other words are never part of an identifier,
 so each run of such words is a chain of its own. Chains of equal length are
-decoded together by Viterbi. Its spans are added where no base span is.
+decoded together by Viterbi. Its spans are added where no base span is; one
+that overlaps base spans is kept in the parts between them.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import random
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -185,6 +187,17 @@ class RandomField:
         return np.stack(tags, axis=1)
 
 
+def _between(start: int, end: int, spans: list[tuple[int, int, str, bool]]) -> Iterator[tuple[int, int]]:
+    """The parts of ``start, end`` that no base span covers."""
+    for s, e, _, base in sorted(spans):
+        if base and s < end and start < e:
+            if start < s:
+                yield start, s
+            start = e
+    if start < end:
+        yield start, end
+
+
 def find_spans(texts: list[str | None], model: RandomField) -> list[list[tuple[int, int, str, bool]]]:
     """``start, end, kind, base`` of every span in each text."""
     found = [[(*span, True) for span in base_spans(text or "")] for text in texts]
@@ -200,12 +213,17 @@ def find_spans(texts: list[str | None], model: RandomField) -> list[list[tuple[i
                 first = position
                 while position < len(tags) and tags[position] == tags[first]:
                     position += 1
-                start, end = chain[first][0], chain[position - 1][1]
-                inner = re.search(r"[\w+(](?:.*\w)?", texts[nth][start:end], re.S)
-                if tags[first] and inner:
-                    start, end = start + inner.start(), start + inner.end()
-                    if not any(s < end and start < e for s, e, _, base in found[nth] if base):
-                        found[nth].append((start, end, TAGS[tags[first]], False))
+                if not tags[first]:
+                    continue
+                text, words = texts[nth], chain[first:position]
+                for start, end in list(_between(words[0][0], words[-1][1], found[nth])):
+                    inner = re.search(r"[\w+(](?:.*\w)?", text[start:end], re.S)
+                    if not inner or not re.search("[0-9@]", inner.group()):
+                        continue
+                    # The rest of a word that a base span cuts, such as a port, has to be tagged on its own.
+                    whole = any(start <= s and e <= end for s, e, _ in words)
+                    if whole or model.decode(np.array([[word_features(inner.group()[:200], "")]]))[0, 0]:
+                        found[nth].append((start + inner.start(), start + inner.end(), TAGS[tags[first]], False))
     return [sorted(spans) for spans in found]
 
 

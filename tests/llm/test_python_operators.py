@@ -231,6 +231,16 @@ def test_random_field_on_held_out_texts():
     assert right >= 0.95 * len(held)
 
 
+def test_lists_of_contact_data_are_found_whole():
+    # Made-up contact data.
+    model = pii.RandomField(pii.labelled_examples())
+    texts = ["+1 212 555 0100, (415) 555-0123", "(415) 555-0123, +1 212 555 0100, (646) 555-0147", "at 192.0.2.1:8080"]
+    found = [[(text[s:e], kind) for s, e, kind, _ in spans] for text, spans in zip(texts, pii.find_spans(texts, model))]
+    assert found[0] == [("+1 212 555 0100", "phone"), ("(415) 555-0123", "phone")]
+    assert found[1] == [("(415) 555-0123", "phone"), ("+1 212 555 0100", "phone"), ("(646) 555-0147", "phone")]
+    assert found[2] == [("192.0.2.1", "ip")]
+
+
 def test_masking_keeps_rows_and_other_texts(spark):
     # Made-up contact data.
     rows = [(1, "mail jo@mail.test now", 21, "a"), (2, "nothing here", 5, "b"), (3, None, None, None), (4, "call +1 (212) 555-0100", 22, "masked")]
