@@ -108,8 +108,9 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule] = SITE_RULES, training_url
     share = F.pmod(F.xxhash64("row.url"), F.lit(1 << 20)) < int((1 << 20) * min(1.0, training_urls / labelled))
     sample = pin(described.where(F.col("rule").isNotNull() & share).select("suffix", block.alias("label"), *features))
     prior = counts["block"] / labelled
-    suffixes = pin(sample.groupBy(F.col("suffix").alias("known")).agg(
-        F.log1p(F.count(F.lit(1))).alias("suffix_count"), ((F.sum("label") + prior) / (F.count(F.lit(1)) + 1)).alias("suffix_blocked")))
+    # Over all labelled URLs: a sample lacks rare suffixes.
+    suffixes = pin(described.where("rule IS NOT NULL").groupBy(F.col("suffix").alias("known")).agg(
+        F.log1p(F.count(F.lit(1))).alias("suffix_count"), ((F.sum(block) + prior) / (F.count(F.lit(1)) + 1)).alias("suffix_blocked")))
 
     def assembled(df: DataFrame) -> DataFrame:
         known = df.join(suffixes, df.suffix == F.col("known"), "left").fillna({"suffix_count": 0.0, "suffix_blocked": prior})

@@ -183,6 +183,14 @@ def test_url_trees_find_blocked_kinds(spark):
     assert sum((r["verdict"] == "block") == ("win" in r["url"]) for r in judged) >= 95
 
 
+def test_url_trees_know_suffixes_outside_the_sample(spark):
+    suffixes = {f"{a}{b}": "block" if (i + j) % 2 else "allow" for i, a in enumerate("abcdef") for j, b in enumerate("uvwxyz")}
+    rules = [url_filter.UrlRule(verdict, f"known.{suffix}", "/") for suffix, verdict in suffixes.items()]
+    rows = [(f"http://known.{suffix}/{i}",) for suffix in suffixes for i in range(100, 150)] + [(f"http://other.{suffix}/100",) for suffix in suffixes]
+    judged = url_filter.judge_urls(spark.createDataFrame(rows, "url string"), rules, training_urls=40).where("rule IS NULL").collect()
+    assert {r["host"][-2:]: "block" if r["block_probability"] > 0.5 else "allow" for r in judged} == suffixes
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
