@@ -15,6 +15,13 @@ def _towards_smallest(neighbours: DataFrame, keep: str) -> DataFrame:
     return joined.where(keep).select(F.col("v").alias("a"), F.col("m").alias("b"))
 
 
+def _stars(edges: DataFrame) -> bool:
+    """Whether every node has one link, downwards to a centre, or is a centre: then no step changes anything."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up")).union(edges.select(F.col("b"), F.lit(0)))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("links"), F.min("up").alias("least"))
+    return nodes.where("links > 1 OR links = 1 AND least = 0").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (long columns ``a, b``).
 
@@ -23,16 +30,12 @@ def components(links: DataFrame) -> DataFrame:
     """
     nodes = links.where("a IS NOT NULL AND b IS NOT NULL")
     edges = pin(nodes.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
-    while True:
+    while not _stars(edges):
         both_ways = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).union(edges.select(F.col("b"), F.col("a")))
         large = pin(_towards_smallest(both_ways, "v > u").distinct())
         downwards = large.select(F.col("a").alias("u"), F.col("b").alias("v"))
         small = _towards_smallest(downwards, "v > m").union(downwards.groupBy("u").agg(F.min("v")))
         edges = pin(small.distinct())
-        previous, state = state, edges.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(a, b))")).first()
-        if state == previous:
-            break
     alone = nodes.where("a = b").select(F.col("a").alias("node")).distinct()
     own = edges.select(F.col("b").alias("node")).union(alone).distinct().select("node", F.col("node").alias("component"))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(own).groupBy("node").agg(F.min("component").alias("component"))

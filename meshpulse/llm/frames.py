@@ -26,8 +26,13 @@ def keyed(df: DataFrame, key: str) -> DataFrame:
     Later reads of some columns leave the others on disk, so wide columns can
     be joined back by ``key`` when the work on narrow ones is done.
     """
+    return stored(df.withColumn(key, F.monotonically_increasing_id()))
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored as Parquet in the shared work folder: smaller than ``pin``, read by column."""
     path = work_dir(df.sparkSession, "rows")
-    df.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
