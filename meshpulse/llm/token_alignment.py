@@ -145,7 +145,7 @@ def merge(a_ends: np.ndarray, b_ends: np.ndarray, documents_end: np.ndarray) ->
     at = np.searchsorted(b_ends, a_ends[divided - 1])
     stops = np.union1d(divided[b_ends[at] == a_ends[divided - 1]], documents_end).astype(np.int64)
     a_stop, b_stop = stops, np.searchsorted(b_ends, a_ends[stops - 1]) + 1
-    a, b = np.concatenate([[0], a_stop[:-1]]), np.concatenate([[0], b_stop[:-1]])
+    a, b = (np.concatenate([[0], stop])[: len(stops)] for stop in (a_stop, b_stop))
     place = a + b  # a document has fewer links than tokens, so this leaves room for all of them
     a_links, b_links = np.full(len(a_ends) + len(b_ends), -1, np.int32), np.empty(len(a_ends) + len(b_ends), np.int32)
     a_cuts, b_cuts = np.zeros(len(a_ends), bool), np.zeros(len(b_ends), bool)
