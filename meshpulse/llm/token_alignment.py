@@ -24,13 +24,11 @@ from pyspark.sql import functions as F
 from meshpulse.llm.frames import documents, keyed, pin
 
 #: Text bytes that are aligned together, about, and tokens after which a document may be divided.
-TOGETHER, LANE = 2_000_000, 128
+TOGETHER, LANE = 500_000, 64
 #: Distinct words that a Python worker remembers, and tokens of these, about.
-REMEMBERED_WORDS, REMEMBERED_TOKENS = 1_000_000, 8_000_000
+REMEMBERED_WORDS, REMEMBERED_TOKENS = 100_000, 1_000_000
 #: Counts of id pairs that make up more than one in FREQUENT links are broadcast: fewer than FREQUENT pairs.
 FREQUENT = 1 << 21
-#: Links counted together before their sums leave a worker.
-COUNTED_TOGETHER = 4_000_000
 
 #: A single space between words: neither tokenizer joins what lies on its two sides.
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
@@ -128,12 +126,6 @@ def _gathered(ids: np.ndarray, upto: np.ndarray, words: np.ndarray) -> tuple[np.
     return ids[np.repeat(upto[words] - before[:-1], sizes) + np.arange(before[-1])], before
 
 
-@cache
-def token_pairs(byte_level_file: str, piece_file: str) -> TokenPairs:
-    """One table for all tasks of a Python worker."""
-    return TokenPairs(byte_level_file, piece_file)
-
-
 def merge(a_ends: np.ndarray, b_ends: np.ndarray, documents_end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Links and cuts between two rows of tokens, given the positions where these end.
 
@@ -198,7 +190,7 @@ def align_documents(docs: DataFrame, byte_level_file: str, piece_file: str) -> D
     """
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = token_pairs(byte_level_file, piece_file)
+        words = TokenPairs(byte_level_file, piece_file)  # freed with the task: the worker stays for other stages
         for batch in batches:
             sizes = np.cumsum(np.nan_to_num(pa.compute.binary_length(batch.column(1)).to_numpy(zero_copy_only=False).astype(float)))
             bounds = np.unique(np.concatenate([[0], np.flatnonzero(np.diff(sizes // TOGETHER)) + 1, [batch.num_rows]])).tolist()
@@ -222,65 +214,46 @@ def align_documents(docs: DataFrame, byte_level_file: str, piece_file: str) -> D
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(aligned, ALIGNED)
 
 
-def _codes(a_links: pa.Array, b_links: pa.Array) -> np.ndarray:
-    return a_links.flatten().to_numpy().astype(np.int64) << 32 | b_links.flatten().to_numpy()
+def _links(aligned: DataFrame) -> DataFrame:
+    """``row_key, pair``: one row per link, with both ids in one number."""
+    link = F.shiftleft(F.col("link.b_links").cast("long"), 32).bitwiseOR(F.col("link.a_links").cast("long"))
+    return aligned.select("row_key", F.explode(F.arrays_zip("a_links", "b_links")).alias("link")).select("row_key", link.alias("pair"))
 
 
-def count_pairs(aligned: DataFrame) -> DataFrame:
+def count_pairs(links: DataFrame) -> DataFrame:
     """``pair, n, best``: how many links hold each pair of ids, and whether its ``b`` id has no more frequent one."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [np.empty(0, np.int64)], 0
-
-        def sums() -> pa.RecordBatch:
-            pairs, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n.astype(np.int64))], names=["pair", "n"])
-
-        for batch in batches:
-            for row in range(0, batch.num_rows, 200):
-                part = batch.slice(row, 200)
-                held.append(_codes(part.column(0), part.column(1)))
-                size += len(held[-1])
-                if size >= COUNTED_TOGETHER:
-                    yield sums()
-                    held, size = [np.empty(0, np.int64)], 0
-        yield sums()
-
-    pairs = pin(aligned.select("a_links", "b_links").mapInArrow(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")))
-    b = F.col("pair").bitwiseAND(0xFFFFFFFF)
+    pairs = pin(links.groupBy("pair").agg(F.count(F.lit(1)).alias("n")))
+    b = F.shiftright("pair", 32)
     highest = pairs.groupBy(b.alias("b")).agg(F.max("n").alias("highest"))
     return pairs.join(highest, b == F.col("b")).select("pair", "n", (F.col("n") == F.col("highest")).alias("best"))
 
 
-def link_counts(aligned: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``row_key, n_best, count_sum`` for each row of ``aligned``, from the counts in ``pairs``."""
+def link_counts(links: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``counted, n_best, count_sum`` for each ``row_key`` of ``links``, from the counts in ``pairs``."""
     total = pairs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     frequent = pairs.where(F.col("n") > total / FREQUENT).toArrow().sort_by("pair")
-    known = aligned.sparkSession.sparkContext.broadcast(tuple(frequent[name].to_numpy() for name in ("pair", "n", "best")))
+    known = links.sparkSession.sparkContext.broadcast(tuple(frequent[name].to_numpy() for name in ("pair", "n", "best")))
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, n, best = known.value
         for batch in batches:
-            for begin in range(0, batch.num_rows, 500):
-                part = batch.slice(begin, 500)
-                codes = _codes(part.column(1), part.column(2))
-                ends = np.concatenate([[0], np.cumsum(part.column(1).value_lengths().to_numpy())]).astype(np.int32)
-                distinct, which = np.unique(codes, return_inverse=True)
-                at = np.minimum(np.searchsorted(pair, distinct), max(len(pair) - 1, 0))
-                found = pair[at] == distinct if len(pair) else np.zeros(len(distinct), bool)
-                upto = lambda values: np.diff(np.concatenate([[0], np.cumsum(values[which])])[ends])
-                counts = np.where(found, n[at], 0) if len(pair) else np.zeros(len(distinct), np.int64)
-                tops = (found & best[at]).astype(np.int64) if len(pair) else counts
-                rare = ~found[which]
-                rare_ends = np.concatenate([[0], np.cumsum(rare)])[ends].astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(upto(tops)), pa.array(upto(counts)), pa.ListArray.from_arrays(rare_ends, codes[rare])],
-                    names=["row_key", "n_best", "count_sum", "rare"])
-
-    looked = pin(aligned.select("row_key", "a_links", "b_links").mapInArrow(looked_up, "row_key long, n_best long, count_sum long, rare array<long>"))
-    rare = looked.select("row_key", F.explode("rare").alias("link")).groupBy("row_key", "link").agg(F.count(F.lit(1)).alias("times"))
-    added = rare.join(pairs, F.col("link") == F.col("pair")).select("row_key", F.expr("IF(best, times, 0)").alias("n_best"), F.expr("times * n").alias("count_sum"))
-    return looked.drop("rare").unionByName(added).groupBy("row_key").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
+            if not batch.num_rows:
+                continue
+            rows, codes = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            starts = np.flatnonzero(np.diff(rows, prepend=rows[0] - 1))
+            at = np.minimum(np.searchsorted(pair, codes), max(len(pair) - 1, 0))
+            found = pair[at] == codes if len(pair) else np.zeros(len(codes), bool)
+            counts = np.where(found, n[at], 0) if len(pair) else np.zeros(len(codes), np.int64)
+            tops = (found & best[at]).astype(np.int64) if len(pair) else counts
+            rare_ends = np.append(np.concatenate([[0], np.cumsum(~found)])[starts], np.sum(~found)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(rows[starts]), pa.array(np.add.reduceat(tops, starts)), pa.array(np.add.reduceat(counts, starts)),
+                 pa.ListArray.from_arrays(rare_ends, codes[~found])], names=["counted", "n_best", "count_sum", "rare"])
+
+    looked = pin(links.mapInArrow(looked_up, "counted long, n_best long, count_sum long, rare array<long>"))
+    rare = looked.select("counted", F.explode("rare").alias("link")).groupBy("counted", "link").agg(F.count(F.lit(1)).alias("times"))
+    added = rare.join(pairs, F.col("link") == F.col("pair")).select("counted", F.expr("IF(best, times, 0)").alias("n_best"), F.expr("times * n").alias("count_sum"))
+    return looked.drop("rare").unionByName(added).groupBy("counted").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
 
 
 def alignment_report(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
@@ -298,9 +271,12 @@ def alignment_report(docs: DataFrame, byte_level_file: str, piece_file: str) ->
     table gives an empty result. Both files must exist on every worker.
     """
     aligned = keyed(align_documents(docs, byte_level_file, piece_file), "row_key")
-    counts = link_counts(aligned, pin(count_pairs(aligned)))
-    return aligned.join(counts, "row_key").select(
-        "doc_id", "n_a", "n_b", "n_groups", F.size("a_links").cast("long").alias("n_links"), "n_best", "count_sum", "groups_sha256")
+    links = _links(aligned)
+    counts = link_counts(links, pin(count_pairs(links)))
+    found = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    sizes = aligned.withColumn("n_links", F.size("a_links").cast("long")).drop("a_links", "b_links")
+    return sizes.join(counts, F.col("row_key") == F.col("counted"), "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", found("n_best"), found("count_sum"), "groups_sha256")
 
 
 def aligned_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -140,7 +140,7 @@ def test_alignment_matches_spans(spark, monkeypatch, frequent):
 
     monkeypatch.setattr(token_alignment, "FREQUENT", frequent)
     files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
-    a_tokenizer, b_tokenizer, words = Tokenizer.from_file(files[0]), sentencepiece.SentencePieceProcessor(model_file=files[1]), token_alignment.token_pairs(*files)
+    a_tokenizer, b_tokenizer, words = Tokenizer.from_file(files[0]), sentencepiece.SentencePieceProcessor(model_file=files[1]), token_alignment.TokenPairs(*files)
     a_tokenizer.encode_special_tokens = True
     plain = [plain_alignment(t, a_tokenizer, b_tokenizer, words.a_bytes, words.b_bytes) for t in TEXTS]
     counts = collections.Counter(link for p in plain if p for link in p[3])
