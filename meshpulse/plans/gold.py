@@ -123,16 +123,17 @@ def refresh_gold_tables(
     """Rebuild each gold table from ``silver`` and return (table_name, rows, path).
 
     ``silver`` should be a stored table or a checkpoint: each builder reads it
-    once. Row counts are observed during the writes, not by extra scans.
+    once. Rows are counted from the file footers of what was written.
     """
     spark = silver.sparkSession
     run_ts = run_ts or run_time()
     results = []
     for name, (builder, cluster_by) in builders.items():
-        df, obs = lake.with_row_count(builder(silver, run_ts), name)
-        path = f"{gold_dir}/{name}"
+        df, path = builder(silver, run_ts), f"{gold_dir}/{name}"
         write_gold(df, path, cluster_by, scope)
-        results.append((name, int(obs.get.get("rows", 0)), path))
+        written = lake.read_or_empty(spark, path, df.schema, GOLD_PARTITIONS)
+        written = written if scope is None else lake.in_partitions(written, scope, GOLD_PARTITIONS)
+        results.append((name, written.count(), path))
     return spark.createDataFrame(results, "table_name string, rows bigint, path string")
 
 

@@ -5,7 +5,10 @@ The lake layout under one root folder::
     <root>/silver/device_events          partitioned by event_date, tenant_id
     <root>/silver/quarantine_device_events  partitioned by ingest date
     <root>/_run_log                       append-only batch records
-    <root>/_cursors                       ingest-time cursor per completed load
+    <root>/_cursors                       ingest-time cursor per completed load, and how far gold follows silver
+    <root>/_touched                       silver partitions that each upsert rewrites
+    <root>/_streams                       checkpoints of the streamed layers
+    <root>/bronze/raw_telemetry           partitioned by ingest date, tenant_id
     <root>/gold/<table>                   partitioned by event_date, tenant_id
 """
 
@@ -58,6 +61,9 @@ class LakePaths:
         self.run_log = f"{self.root}/_run_log"
         self.cursors = f"{self.root}/_cursors"
         self.gold = f"{self.root}/gold"
+        self.bronze = f"{self.root}/bronze/raw_telemetry"
+        self.touched = f"{self.root}/_touched"
+        self.streams = f"{self.root}/_streams"
 
 
 def silver_schema(spark: SparkSession) -> T.StructType:
@@ -83,20 +89,23 @@ def read_quarantine(spark: SparkSession, paths: LakePaths) -> DataFrame:
     return lake.read_or_empty(spark, paths.quarantine, quarantine_schema(), QUARANTINE_PARTITIONS)
 
 
-def current_cursor(spark: SparkSession, paths: LakePaths) -> dt.datetime | None:
-    """Greatest recorded ingest-time cursor of silver loads; None before the first load."""
+TOUCHED_SCHEMA = "event_date string, tenant_id string, logged_at timestamp"
+
+
+def current_cursor(spark: SparkSession, paths: LakePaths, layer: str = "silver") -> dt.datetime | None:
+    """Greatest recorded cursor of a layer (ingest time for silver loads); None before the first load."""
     if not lake.exists(spark, paths.cursors):
         return None
-    row = lake.read(spark, paths.cursors, CURSOR_SCHEMA, []).filter(F.col("layer") == "silver").agg(
+    row = lake.read(spark, paths.cursors, CURSOR_SCHEMA, []).filter(F.col("layer") == layer).agg(
         F.max("cursor_ts").alias("c")
     ).first()
     return row["c"] if row else None
 
 
-def record_cursors(spark: SparkSession, paths: LakePaths, cursors: DataFrame, run_id: str) -> None:
+def record_cursors(spark: SparkSession, paths: LakePaths, cursors: DataFrame, run_id: str, layer: str = "silver") -> None:
     """Append cursor records (column ``cursor_ts``) after a load's writes succeeded."""
     recs = cursors.select(
-        F.lit("silver").alias("layer"),
+        F.lit(layer).alias("layer"),
         F.col("cursor_ts"),
         F.lit(run_id).alias("run_id"),
         ts_lit(runlog.now()).alias("recorded_at"),
@@ -131,12 +140,16 @@ def append_quarantine(rejects: DataFrame, paths: LakePaths, low: dt.datetime | N
 
 
 def upsert_silver(batch: DataFrame, paths: LakePaths) -> None:
-    """Rewrite the silver partitions touched by ``batch`` with the upserted rows."""
+    """Rewrite the silver partitions touched by ``batch`` with the upserted rows.
+
+    The partitions are logged first, so that gold follows even if the rewrite stops midway.
+    """
     spark = batch.sparkSession
     target = read_silver(spark, paths)
     incoming = upsert.incoming_rows(target, batch).checkpoint()
     touched = upsert.touched_partitions(incoming).checkpoint()
     rows = upsert.rewritten_rows(target, incoming, touched).checkpoint()
+    lake.append(touched.withColumn("logged_at", ts_lit(runlog.now())), paths.touched, [])
     lake.replace_partitions(rows, paths.silver, SILVER_PARTITIONS, touched, cluster_by=["device_id", "event_timestamp"])
 
 
@@ -179,9 +192,9 @@ def load_silver(
                 rejects = rejects.withColumn("_quarantined_at", F.col(quarantine_stamp))
             append_quarantine(rejects, paths, cursor, summary["high"])
         clean = latest_delivery(enrich_to_silver(quality.clean_rows(batch, rules), run_ts))
-        clean, obs = lake.with_row_count(clean, "upserted")
-        upsert_silver(clean.checkpoint(), paths)
-        upserted = int(obs.get.get("rows", 0))
+        clean = clean.checkpoint()
+        upsert_silver(clean, paths)
+        upserted = clean.count()
     except Exception as exc:
         runlog.log_single(spark, paths.run_log, run_id, "silver", "FAILED", run_ts, error=str(exc)[:4000])
         raise
@@ -335,6 +348,24 @@ def refresh_gold_partitions(
     return refresh_gold_tables(silver, paths.gold, builders, run_ts, scope=touched)
 
 
+def follow_silver(spark: SparkSession, paths: LakePaths, run_ts: dt.datetime | None = None, builders=BATCH_GOLD) -> int:
+    """Bring gold up to date with every upsert since the last call; returns the rows written.
+
+    Only partitions that upserts touched are read and rebuilt. How far gold has
+    come is recorded last, so a failed refresh is repeated by the next call.
+    """
+    logged = spark.read.schema(TOUCHED_SCHEMA).parquet(paths.touched) if lake.exists(spark, paths.touched) else spark.createDataFrame([], TOUCHED_SCHEMA)
+    done = current_cursor(spark, paths, "gold")
+    pending = (logged if done is None else logged.filter(F.col("logged_at") > ts_lit(done))).checkpoint()
+    latest = pending.agg(F.max("logged_at")).first()[0]
+    if latest is None:
+        return 0
+    run_ts = run_ts or run_time()
+    written = refresh_gold_partitions(spark, paths, pending.select(*SILVER_PARTITIONS).distinct(), run_ts, builders)
+    record_cursors(spark, paths, spark.createDataFrame([(latest,)], "cursor_ts timestamp"), f"gold-{run_ts:%Y-%m-%dT%H%M%S}", "gold")
+    return int(written.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0])
+
+
 def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build gold from early silver, upsert a late batch, recompute only touched partitions.
 
