@@ -15,7 +15,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +26,11 @@ from meshpulse.llm.frames import boxed, documents, pin, unboxed
 WORDS, SIMILARITY = 5, 0.8
 MISSED = 1e-9
 BAND_ROWS = 5
-#: Classes that one task compares with each other; larger groups are compared block by block.
-BLOCK = 2_000
+#: Shingles of the sets that one task compares with each other; larger groups are compared block by block.
+BLOCK = 1_000_000
 #: Bits of a set's bitmap, in 64-bit units, and children of a tree node.
 UNITS, FANOUT = 64, 8
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 TO_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -85,7 +84,10 @@ def band_keys(shingles: np.ndarray, bands: int) -> np.ndarray:
 
 
 def sketch(docs: DataFrame, words: int, bands: int) -> DataFrame:
-    """``doc_id, n_shingles, set_id, bands`` for each row of ``docs``; ``set_id`` is a hash of the whole set."""
+    """``doc_id, text_id, n_shingles, set_id, bands`` for each row of ``docs``.
+
+    ``set_id`` is a hash of the whole set. A row is known by its ``doc_id`` and ``text_id``, a hash of the text.
+    """
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingles(words)
@@ -95,12 +97,12 @@ def sketch(docs: DataFrame, words: int, bands: int) -> DataFrame:
             keys = np.concatenate([np.empty(0, np.uint64), *(band_keys(s, bands) for s in sets if len(s))]).view(np.int64)
             ends = np.cumsum([0] + [bands * bool(len(s)) for s in sets]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids), pa.ListArray.from_arrays(ends, keys)],
-                names=["doc_id", "n_shingles", "set_id", "bands"],
+                [batch.column(0), batch.column(2), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids), pa.ListArray.from_arrays(ends, keys)],
+                names=["doc_id", "text_id", "n_shingles", "set_id", "bands"],
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketched, "doc_id long, n_shingles long, set_id long, bands array<long>"
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_id")).mapInArrow(
+        sketched, "doc_id long, text_id long, n_shingles long, set_id long, bands array<long>"
     )
 
 
@@ -189,8 +191,8 @@ def _candidate_groups(classes: DataFrame) -> DataFrame:
 
 def _tasks(members: DataFrame) -> DataFrame:
     """``members`` with the ``task`` that compares them; those of a large group go to one task per pair of blocks."""
-    sizes = pin(members.groupBy(F.col("group").alias("sized")).agg(F.count(F.lit(1)).alias("n")))
-    shared_tasks = members.count() // BLOCK + 1
+    sizes = pin(members.groupBy(F.col("group").alias("sized")).agg(F.sum("n_shingles").alias("n")))
+    shared_tasks = (sizes.agg(F.sum("n")).first()[0] or 0) // BLOCK + 1
     blocks = F.ceil(F.col("n") / F.lit(BLOCK)).cast("int")
     own = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.xxhash64("group", F.least(own, other), F.greatest(own, other)))
@@ -202,56 +204,68 @@ def _tasks(members: DataFrame) -> DataFrame:
 
 def links(docs: DataFrame, classes: DataFrame, words: int, similarity: float) -> DataFrame:
     """Links ``a, b`` between ``set_id``s that connect all similar classes."""
-    members = pin(_candidate_groups(classes).join(classes.select("set_id", "first_id"), "set_id"))
-    texts = docs.select("doc_id", "text").join(_tasks(members), F.col("doc_id").eqNullSafe(F.col("first_id")))
-
-    def compare(part: pd.DataFrame) -> pd.DataFrame:
-        shingles, found = Shingles(words), []
-        for _, group in part.groupby("group", sort=False):
-            sets = {}
-            for set_id, text in zip(group["set_id"], group["text"]):
-                s = shingles.of(text)  # rows that share the class's doc_id may have other texts
-                if len(s) and np.uint64(xxhash.xxh64_intdigest(s.tobytes())).astype(np.int64) == set_id:
-                    sets[set_id] = s
-            ids = np.array(list(sets), np.int64)
-            if len(ids) > 1:
-                first = ids[linked_sets(list(sets.values()), similarity)]
-                found.append(pd.DataFrame({"a": ids, "b": first})[ids != first])
-        return pd.concat(found) if found else pd.DataFrame({"a": [], "b": []}, dtype="int64")
-
-    return texts.select("task", "group", "set_id", "text").groupBy("task").applyInPandas(compare, "a long, b long")
+    members = pin(_candidate_groups(classes).join(classes.select("set_id", "n_shingles", "first"), "set_id"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_id"), "text")
+    texts = rows.join(_tasks(members), F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_id") == F.col("first.text_id")))
+
+    def compare(part: pa.Table) -> pa.Table:
+        shingles, found, begin = Shingles(words), [], 0
+        part = part.sort_by([("group", "ascending"), ("set_id", "ascending")])
+        groups, ids = part["group"].to_numpy(), part["set_id"].to_numpy()
+        for end in [*(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(groups)]:
+            own, at = np.unique(ids[begin:end], return_index=True)  # equal rows come as often as they occur
+            if len(own) > 1:
+                first = own[linked_sets([shingles.of(part["text"][begin + i].as_py()) for i in at.tolist()], similarity)]
+                found.append(np.stack([own, first])[:, own != first])
+            begin = end
+        a, b = np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)
+        return pa.table({"a": a, "b": b})
+
+    return texts.select("task", "group", "set_id", "text").groupBy("task").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: float = SIMILARITY) -> DataFrame:
-    """``doc_id, n_shingles, set_id, component_id`` for each row of ``docs`` (columns ``doc_id, text``).
+    """``doc_id, text_id, n_shingles, set_id, component_id, kept`` for each row of ``docs`` (columns ``doc_id, text``).
 
     Texts are sets of ``words`` lower-cased words in a row (all words, where a
     text has fewer). Rows are linked when their Jaccard similarity, in whole
     percent, is at least ``similarity``. ``component_id`` is the smallest
-    ``doc_id`` that links lead to, the row's own included. A text that is NULL
-    or has no words is linked with nothing. Rows with NULL ids take part. An
-    empty table gives an empty result.
+    ``doc_id`` that links lead to, the row's own included. ``kept`` marks one
+    text of each group, under the smallest ``doc_id``; rows that repeat both are
+    all marked. ``text_id`` is a hash of the text.
+
+    A text that is NULL or has no words is linked with nothing. Rows with NULL
+    ids take part and come last. Repeated ids may have different texts. An empty table
+    gives an empty result.
     """
     sketches = pin(sketch(docs, words, band_count(similarity)))
     filled = sketches.where("n_shingles > 0")
-    classes = pin(filled.groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands")))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")
+    classes = pin(filled.groupBy("set_id").agg(F.min(row).alias("first"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("bands").alias("bands")))
     found = components(links(docs, classes, words, similarity))
-    named = classes.select("set_id", "first_id").join(found, F.col("set_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "set_id"))
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = pin(named.join(smallest, "component").select(F.col("set_id").alias("labelled"), "component_id"))
+    named = classes.select("set_id", "first").join(found, F.col("set_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "set_id"))
+    smallest = named.groupBy("component").agg(F.min("first").alias("smallest"))
+    labels = pin(named.join(smallest, "component").select(F.col("set_id").alias("labelled"), "smallest"))
     joined = filled.join(labels, F.col("set_id") == F.col("labelled"), "left")
-    return joined.select("doc_id", "n_shingles", "set_id", "component_id").unionByName(
-        sketches.where("n_shingles = 0").select("doc_id", "n_shingles", "set_id", F.col("doc_id").alias("component_id"))
+    return joined.select("doc_id", "text_id", "n_shingles", "set_id", F.col("smallest.doc_id").alias("component_id"), (row == F.col("smallest")).alias("kept")).unionByName(
+        sketches.where("n_shingles = 0").select("doc_id", "text_id", "n_shingles", "set_id", F.col("doc_id").alias("component_id"), F.lit(True).alias("kept"))
     )
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with one row for each group of similar texts: the one with the smallest ``doc_id``.
 
-    Rows without words all stay, and so do rows with a NULL ``doc_id``.
+    Rows without words all stay. Rows are told apart by id and text, so another text
+    under a repeated id is not lost; a row with a NULL id stays only if no named one is like it.
     """
-    labels = near_duplicates(docs, words, similarity).where("component_id < doc_id").select(F.col("doc_id").alias("dropped")).distinct()
-    kept = boxed(docs).join(labels, F.col("row.doc_id") == F.col("dropped"), "left_anti")
+    labels = pin(near_duplicates(docs, words, similarity).where("n_shingles > 0").groupBy("doc_id", "text_id").agg(
+        F.bool_or("kept").alias("kept"), F.count(F.lit(1)).alias("rows")).where("NOT kept OR rows > 1"))
+    rows = boxed(docs).withColumns({"doc": F.col("row.doc_id").cast("long"), "text_hash": F.xxhash64("row.text")})
+    same = lambda listed: F.col("doc").eqNullSafe(listed["doc_id"]) & (F.col("text_hash") == listed["text_id"])
+    kept = rows.join(labels, same(labels), "left_anti")
+    repeated = labels.where("kept")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(rows.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc", "text_hash"]))
     return unboxed(kept, docs.columns, {})
 
 

@@ -49,7 +49,7 @@ def near_copies(seed, groups=12, size=6):
     return texts
 
 
-@pytest.mark.parametrize("n, percent, block", [(4, 85, 2000), (5, 80, 2000), (4, 85, 3)])
+@pytest.mark.parametrize("n, percent, block", [(4, 85, 1_000_000), (5, 80, 1_000_000), (4, 85, 300)])
 def test_near_duplicates_match_all_pairs(spark, monkeypatch, n, percent, block):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
     texts = near_copies(n * percent + block) + [None, "", "one two", "One TWO"]
@@ -74,6 +74,19 @@ def test_dropping_near_duplicates_keeps_one_of_each_group(odd_docs):
     assert texts["ONE"] == 0 and texts[None] == texts[""] == texts[" \n"] == 1
 
 
+def test_near_copies_under_repeated_and_missing_ids(spark):
+    a, near_a, b = ("the same words over and over again " * 30 + end for end in ("", "x", "and now " * 40))
+    rows = [(1, a), (5, a), (5, b), (5, b), (7, near_a), (None, near_a), (8, None), (8, None)]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert collections.Counter(map(tuple, kept.collect())) == collections.Counter([(1, a), (5, b), (8, None), (8, None)])
+    # Made-up texts without ids: each is near to one other.
+    texts = [" ".join(f"w{i}x{j}" for j in range(40)) + end for i in range(150) for end in ("", " z")]
+    unnamed = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    assert near_duplicates.near_duplicates(unnamed).count() == 300
+    left = [r["text"].removesuffix(" z") for r in near_duplicates.drop_near_duplicates(unnamed).collect()]
+    assert sorted(left) == sorted(texts[::2])
+
+
 def test_components_match_union(spark):
     chance = random.Random(3)
     links = [(chance.randrange(300), chance.randrange(300)) for _ in range(200)] + [(500, i) for i in range(501, 560)] + [(7, 7), (999, 999)]
