@@ -16,6 +16,7 @@ import zlib
 from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,11 @@ ROUNDS = 4
 #: Distinct words whose ids a Python worker remembers.
 REMEMBERED_WORDS = 800_000
 #: Marks behind a letter or digit are tokens of their own, so a word's ids serve all its marked forms.
-SENTENCE_MARKS = b",.;:!?"
+TRAILING_MARKS = b",.;:!?#$%&*"
+#: Capitals of the first 128 characters; the tokenizer lower-cases all.
+TO_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
+#: Words that are tokenised as one text, and such texts at a time.
+TOGETHER, TEXTS = 500, 20
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, piece_key long"
 CUT_SCHEMA = "doc_id long, piece int, start long, length long, ids array<int>"
@@ -49,13 +54,15 @@ class WordIds(dict):
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        listed = [(text or "").encode().split() for text in texts]
+        listed = [(text or "").encode().translate(TO_LOWER).split() for text in texts]
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        new = {word for words in listed for word in words if word not in self}
-        marked = {word: bare for word in new if (bare := word.rstrip(SENTENCE_MARKS)) != word and bare[-1:].isalnum()}
+        new = set(chain.from_iterable(listed)).difference(self)
+        marked = {word: bare for word in new if (bare := word.rstrip(TRAILING_MARKS)) != word and bare[-1:].isalnum()}
         self._add({marked.get(word, word) for word in new} | {word[len(bare) :] for word, bare in marked.items()})
         for word, bare in marked.items():
             self[word] = self[bare] + self[word[len(bare) :]]
@@ -63,10 +70,25 @@ class WordIds(dict):
 
     def _add(self, words: set[bytes]) -> None:
         missing = [word for word in words if word not in self]
-        for begin in range(0, len(missing), 2_000):
-            chunk = missing[begin : begin + 2_000]
-            for word, found in zip(chunk, self.tokenizer.encode_batch_fast([w.decode() for w in chunk], add_special_tokens=False)):
-                self[word] = array("I", found.ids).tobytes()
+        decoded = [word.decode() for word in missing]
+        letters = [word.isalpha() for word in decoded]
+        self._add_letters([w for w, only in zip(missing, letters) if only], [w for w, only in zip(decoded, letters) if only])
+        others = [w for w, only in zip(decoded, letters) if not only]
+        for begin in range(0, len(others), 2_000):
+            chunk = others[begin : begin + 2_000]
+            for word, found in zip(chunk, self.tokenizer.encode_batch_fast(chunk, add_special_tokens=False)):
+                self[word.encode()] = array("I", found.ids).tobytes()
+
+    def _add_letters(self, words: list[bytes], decoded: list[str]) -> None:
+        """Words of letters alone are tokenised many at a time: each has one token that ends a word, its last."""
+        texts = [" ".join(decoded[i : i + TOGETHER]) for i in range(0, len(decoded), TOGETHER)]
+        for begin in range(0, len(texts), TEXTS):
+            found = self.tokenizer.encode_batch_fast(texts[begin : begin + TEXTS], add_special_tokens=False)
+            ids = np.array([i for one in found for i in one.ids], "<u4")
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            data = ids.tobytes()
+            for word, start, end in zip(words[begin * TOGETHER :], [0, *ends], ends):
+                self[word] = data[start:end]
 
 
 @cache
