@@ -35,6 +35,9 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IDENTIFYING_WORD = re.compile(r"(?<!\S)\S*[0-9@]\S*")
+#: Longer words, such as data without spaces, are tagged in parts between these marks.
+LONG_WORD = 200
+PART = re.compile(r"[^\s\"'`<>(){}\[\],;:=&?/|\\]+")
 
 
 def luhn(digits: str) -> bool:
@@ -56,7 +59,7 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
             done = at
         at = text.find("@", max(at + 1, done))
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in m.group().split(".")):
+        if all(len(part) < 4 and int(part or 0) <= 255 for part in (part.lstrip("0") for part in m.group().split("."))):
             found.append((m.start(), m.end(), "ip"))
     for m in CARD.finditer(text):
         digits = m.group().replace(" ", "").replace("-", "")
@@ -116,10 +119,19 @@ def hash_name(name: str) -> int:
     return value % FEATURES
 
 
+def identifying_words(text: str) -> Iterator[re.Match]:
+    """Words that hold a digit or an at sign; of long ones, the parts that do."""
+    for word in IDENTIFYING_WORD.finditer(text):
+        if word.end() - word.start() <= LONG_WORD:
+            yield word
+        else:
+            yield from (part for part in PART.finditer(text, word.start(), word.end()) if re.search("[0-9@]", part.group()))
+
+
 def chains(text: str) -> list[list[tuple[int, int, str]]]:
     """Runs of neighbouring identifying words: ``start, end, word before`` for each."""
     runs, last = [], -1
-    for m in IDENTIFYING_WORD.finditer(text):
+    for m in identifying_words(text):
         gap = text[max(last, m.start() - 40, 0) : m.start()]
         before = gap.split()
         if last < 0 or before:
@@ -222,9 +234,9 @@ def find_spans(texts: list[str | None], model: RandomField) -> list[list[tuple[i
                         continue
                     # The rest of a word that a base span cuts, such as a port, has to be tagged on its own.
                     whole = any(start <= s and e <= end for s, e, _ in words)
-                    if whole or model.decode(np.array([[word_features(inner.group()[:200], "")]]))[0, 0]:
+                    if whole or model.decode(np.array([[word_features(inner.group(), "")]]))[0, 0]:
                         found[nth].append((start + inner.start(), start + inner.end(), TAGS[tags[first]], False))
-    return [sorted(spans) for spans in found]
+    return [sorted(spans, key=lambda s: (s[0], TAGS.index(s[2]), s[1])) for spans in found]
 
 
 def pii_spans(text: Column, examples: list[tuple[str, str]] | None = None) -> Column:

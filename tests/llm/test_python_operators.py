@@ -285,3 +285,15 @@ def test_pipeline_runs_end_to_end(spark):
 
     packed = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert 0 < packed.select("doc_id").distinct().count() <= 200
+
+
+def test_personal_data_order_zeros_and_long_words(spark):
+    """The addresses, numbers and keys are made up."""
+    hidden = '{"a":1,"mail":"x",' * 30 + '"phone":"(415) 555-0123","token":"0f3a9c77d1e24b5890aa12cd34ef5678"}'
+    texts = ["1.2.3.4@a.com", "1." + "0" * 5_000 + "2.3.4", "+4111111111111111 and", hidden.replace(" ", "")]
+    found = pii.find_spans(texts, pii.RandomField(pii.labelled_examples()))
+    assert [(s[0], s[1], s[2]) for s in found[0] if s[3]] == [(0, 13, "email"), (0, 7, "ip")]
+    assert [s[2] for s in found[1] if s[3]] == ["ip"]
+    for text, spans in zip(texts, found):
+        assert [s[:3] for s in spans if s[3]] == pii.base_spans(text)
+    assert any(kind == "secret" and texts[3][start:end].startswith("0f3a9c77") for start, end, kind, _ in found[3])
