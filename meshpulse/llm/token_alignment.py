@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from meshpulse.llm.frames import documents, keyed, pin
 
 #: Text bytes that are aligned together, about, and tokens after which a document may be divided.
-TOGETHER, LANE = 500_000, 64
+TOGETHER, LANE = 1_000_000, 64
 #: Distinct words that a Python worker remembers, and tokens of these, about.
 REMEMBERED_WORDS, REMEMBERED_TOKENS = 100_000, 1_000_000
 #: Counts of id pairs that make up more than one in FREQUENT links are broadcast: fewer than FREQUENT pairs.
@@ -69,15 +69,18 @@ class TokenPairs:
         self.a_ids = self.b_ids = np.empty(0, np.int32)
         self.a_upto = self.b_upto = np.zeros(1, np.int64)
 
-    def _add(self, words: list[str]) -> None:
-        """Encode new ``words``; ``right`` tells whether both sides give a word back."""
+    def _add(self, words: list[str], apart: bool) -> None:
+        """Encode new ``words``; ``right`` tells whether both sides give a word back.
+
+        Those with white space at an end are encoded ``apart``, others as one text, in which tokens end with the words.
+        """
         whole = [f" {word}".encode() for word in words]
-        a = [self.a.encode_ordinary(f" {word}") for word in words] if any(w[:1].isspace() or w[-1:].isspace() for w in words) else None
-        if a is None:  # all at once; the ends of words are ends of tokens
-            ids = np.array(self.a.encode_ordinary(b"".join(whole).decode()), np.int32)
-            a_upto = np.searchsorted(np.cumsum(self.a_length[ids]), np.cumsum([len(w) for w in whole])) + 1
-        else:
+        if apart:
+            a = [self.a.encode_ordinary(f" {word}") for word in words]
             ids, a_upto = np.fromiter(chain.from_iterable(a), np.int32), np.cumsum([len(x) for x in a])
+        else:
+            ids = np.array(self.a.encode_ordinary(f" {' '.join(words)}"), np.int32)
+            a_upto = np.searchsorted(np.cumsum(self.a_length[ids]), np.cumsum([len(w) for w in whole])) + 1
         b = self.b.encode(words, num_threads=1)
         b_ids = list(chain.from_iterable(b))
         right = np.ones(len(words), bool)
@@ -99,10 +102,10 @@ class TokenPairs:
         listed = [BETWEEN_WORDS.split(text) if text else [] for text in texts]
         flat = list(chain.from_iterable(listed))
         new = [word for word in dict.fromkeys(flat) if word not in self.numbers]
-        spaced = [word for word in new if word[:1].isspace() or word[-1:].isspace()]
-        for words in (spaced, [word for word in new if not (word[:1].isspace() or word[-1:].isspace())]):
+        spaced = {word for word in new if word[:1].isspace() or word[-1:].isspace()}
+        for words, apart in (list(spaced), True), ([word for word in new if word not in spaced], False):
             if words:
-                self._add(words)
+                self._add(words, apart)
         words = np.fromiter(map(self.numbers.__getitem__, flat), np.int64, len(flat))
         upto = np.cumsum([0] + [len(words) for words in listed])
         wrong = np.concatenate([[0], np.cumsum(~self.right[words])])[upto]
@@ -178,14 +181,14 @@ def write_groups(a_ids: np.ndarray, b_ids: np.ndarray, a_cuts: np.ndarray, b_cut
     return written
 
 
-ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, a_links array<int>, b_links array<int>"
+ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<long>"
 
 
 def align_documents(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
     """Each row of ``docs`` (``doc_id, text``) with its aligned tokens: ``ALIGNED``.
 
-    ``a_links`` and ``b_links`` hold the ids of each pair of tokens that share
-    bytes, in order. A text that is NULL or empty, or that either vocabulary
+    ``links`` holds the ids of each pair of tokens that share bytes, in order, as
+    one number: the ``b`` id times ``2**32`` plus the ``a`` id. A text that is NULL or empty, or that either vocabulary
     doesn't give back exactly, has no tokens. Other columns are ignored.
     """
 
@@ -208,18 +211,12 @@ def align_documents(docs: DataFrame, byte_level_file: str, piece_file: str) -> D
                 ]
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), *[pa.array(np.diff(x).astype(np.int64)) for x in (a_upto, b_upto, groups)], pa.array(digests, pa.string()),
-                    pa.ListArray.from_arrays(links, a[a_links]), pa.ListArray.from_arrays(links, b[b_links]),
-                ], names=["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "a_links", "b_links"])
+                    pa.ListArray.from_arrays(links, b[b_links].astype(np.int64) << 32 | a[a_links]),
+                ], names=["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(aligned, ALIGNED)
 
 
-def _links(aligned: DataFrame) -> DataFrame:
-    """``row_key, pair``: one row per link, with both ids in one number."""
-    link = F.shiftleft(F.col("link.b_links").cast("long"), 32).bitwiseOR(F.col("link.a_links").cast("long"))
-    return aligned.select("row_key", F.explode(F.arrays_zip("a_links", "b_links")).alias("link")).select("row_key", link.alias("pair"))
-
-
 def count_pairs(links: DataFrame) -> DataFrame:
     """``pair, n, best``: how many links hold each pair of ids, and whether its ``b`` id has no more frequent one."""
     pairs = pin(links.groupBy("pair").agg(F.count(F.lit(1)).alias("n")))
@@ -271,10 +268,10 @@ def alignment_report(docs: DataFrame, byte_level_file: str, piece_file: str) ->
     table gives an empty result. Both files must exist on every worker.
     """
     aligned = keyed(align_documents(docs, byte_level_file, piece_file), "row_key")
-    links = _links(aligned)
+    links = aligned.select("row_key", F.explode("links").alias("pair"))
     counts = link_counts(links, pin(count_pairs(links)))
     found = lambda name: F.coalesce(name, F.lit(0)).alias(name)
-    sizes = aligned.withColumn("n_links", F.size("a_links").cast("long")).drop("a_links", "b_links")
+    sizes = aligned.withColumn("n_links", F.size("links").cast("long")).drop("links")
     return sizes.join(counts, F.col("row_key") == F.col("counted"), "left").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", found("n_best"), found("count_sum"), "groups_sha256")
 
