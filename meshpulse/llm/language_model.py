@@ -1,9 +1,11 @@
 """Language-model scores from a log-frequency Bloom filter.
 
-The filter holds words and word pairs with their counts rounded to powers of
-two: an n-gram of level ``l`` (count from ``2**(l-1)`` up) is stored once per
-level up to ``l``. A scorer probes level after level until one is missing and so
-reads the count back. Workers get the filter by broadcast; its size is fixed.
+The filter holds words and word pairs with their counts rounded down to a scale
+of steps (1, 2, 3, 4, 6, 8, 12, ...): an n-gram is stored once per step up to its
+count. A scorer probes step after step until one is missing and so reads the
+count back. The filter grows with the n-grams of the corpus. Workers get it by
+broadcast in parts of bounded size: each part is one pass over the texts, which
+notes what it holds of their n-grams, and the last pass adds up the scores.
 """
 
 from __future__ import annotations
@@ -18,18 +20,27 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meshpulse.llm.frames import documents, pin
-
-#: Bits of the filter (32 MB). Each n-gram keeps to one block of 2**15 bits.
-FILTER_BITS, BLOCK_BITS = 28, 15
-PROBES = 4
+from meshpulse.llm.frames import documents, pin, stored
+
+#: Bits of the filter for each stored step of an n-gram, and how many of them are set, all in one 64-bit cell.
+BITS_PER_STEP, PROBES = 16, 5
+#: Memory for the part of the filter that a worker holds at a time.
+PART_BYTES = 128 << 20
+#: N-grams are dealt by the first bits of their hash to slices; a part holds whole slices.
+SLICE_BITS = 12
+#: Cells of a slice at least, so that a few frequent n-grams do not fill it.
+LEAST_CELLS = 64
+#: Memory of the slices that one task fills and sends to the driver.
+FILLED_BYTES = 4 << 20
+#: Counts that the filter can tell apart.
+STEPS = np.array(sorted({1, *(2**k for k in range(1, 62)), *(3 * 2**k for k in range(61))}), np.int64)
 #: The weight of the single-word estimate, in observations, against the counts of word pairs.
 SMOOTHING = 200.0
 #: Exact counts of words that make up more than one in FREQUENT tokens are broadcast: fewer than FREQUENT words.
 FREQUENT = 1 << 22
 REMEMBERED_WORDS = 400_000
 #: Tokens counted together before their sums leave a worker.
-COUNTED_TOGETHER = 2_000_000
+COUNTED_TOGETHER = 1_000_000
 TO_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -63,127 +74,203 @@ def pairs(tokens: np.ndarray) -> np.ndarray:
     return _mixed(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
 
 
-def count_grams(docs: DataFrame, order: int) -> DataFrame:
-    """``gram, n``: how often each word (``order`` 1) or word pair (2) occurs in ``docs``."""
+def count_grams(docs: DataFrame) -> DataFrame:
+    """``pair, gram, n``: how often each word (``pair`` false) and word pair (true) occurs in ``docs``."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, held, size = TokenHashes(), [], 0
 
-        def sums() -> pa.RecordBatch:
-            grams, n = np.unique(np.concatenate([*held, np.empty(0, np.uint64)]), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n.astype(np.int64))], names=["gram", "n"])
+        def sums() -> Iterator[pa.RecordBatch]:
+            for pair in (False, True):
+                grams, n = np.unique(np.concatenate([both[pair] for both in held]), return_counts=True)
+                flags = pa.array(np.full(len(grams), pair))
+                yield pa.RecordBatch.from_arrays([flags, pa.array(grams.view(np.int64)), pa.array(n.astype(np.int64))], names=["pair", "gram", "n"])
 
         for batch in batches:
             for begin in range(0, batch.num_rows, 1000):
                 tokens, _ = hashes.of(batch.column(0).slice(begin, 1000).to_pylist())
-                held.append(tokens if order == 1 else pairs(tokens))
+                held.append((tokens, pairs(tokens)))
                 size += len(tokens)
                 if size >= COUNTED_TOGETHER:
-                    yield sums()
+                    yield from sums()
                     held, size = [], 0
-        yield sums()
+        if held:
+            yield from sums()
+
+    partial = docs.select("text").mapInArrow(counted, "pair boolean, gram long, n long")
+    return partial.groupBy("pair", "gram").agg(F.sum("n").alias("n"))
+
+
+@dataclass
+class Layout:
+    """Where an n-gram's steps are kept: the cell in its slice, and the slices that make up a part."""
 
-    partial = docs.select("text").mapInArrow(counted, "gram long, n long")
-    return partial.groupBy("gram").agg(F.sum("n").alias("n"))
+    slice_cells: int
+    part_slices: int
 
+    @classmethod
+    def of(cls, steps: int, part_bytes: int) -> Layout:
+        """Room for ``steps`` stored steps in parts of ``part_bytes`` or, if that is more, of one slice."""
+        cells = max(LEAST_CELLS, math.ceil(steps * BITS_PER_STEP / 64 / (1 << SLICE_BITS)))
+        return cls(cells, min(1 << SLICE_BITS, max(1, part_bytes // (8 * cells))))
 
-def _places(grams: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The block of each n-gram, and its PROBES bits there at the given level."""
-    spread = _mixed(grams + levels.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
-    shifts = np.arange(PROBES, dtype=np.uint64) * np.uint64(BLOCK_BITS)
-    return grams >> np.uint64(64 - FILTER_BITS + BLOCK_BITS), (spread[:, None] >> shifts) & np.uint64((1 << BLOCK_BITS) - 1)
+    @property
+    def parts(self) -> int:
+        return math.ceil((1 << SLICE_BITS) / self.part_slices)
+
+    def held(self, grams: np.ndarray, part: int) -> np.ndarray:
+        """Whether each n-gram belongs to the part."""
+        return (grams >> np.uint64(64 - SLICE_BITS)).astype(np.int64) // self.part_slices == part
+
+    def places(self, grams: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+        """The cell that keeps the given step of each n-gram, counted from the beginning of its part, and its bits there.
+
+        Each step has a cell of its own, so that a frequent n-gram does not fill one up.
+        """
+        spread = _mixed(grams ^ (np.uint64(0xD6E8FEB86659FD93) * np.array([step + 1], np.uint64)))
+        nth = (grams >> np.uint64(64 - SLICE_BITS)) % np.uint64(self.part_slices)
+        marks = np.zeros(len(grams), np.uint64)
+        for probe in range(PROBES):
+            marks |= np.uint64(1) << ((spread >> np.uint64(6 * probe)) & np.uint64(63))
+        return nth * np.uint64(self.slice_cells) + (spread >> np.uint64(6 * PROBES)) % np.uint64(self.slice_cells), marks
 
 
 @dataclass
 class CountFilter:
-    """Counts of n-grams to the nearest power of two; those under ``lowest`` level read as unseen."""
+    """One part of the filter."""
+
+    layout: Layout
+    part: int
+    cells: np.ndarray
+
+    def steps(self, grams: np.ndarray) -> np.ndarray:
+        """How many steps are stored of each n-gram: 0 if it is unseen or belongs to another part."""
+        found = np.zeros(len(grams), np.uint8)
+        asked = np.arange(len(grams)) if self.layout.parts == 1 else np.flatnonzero(self.layout.held(grams, self.part))
+        for step in range(len(STEPS)):
+            if not len(asked):
+                break
+            cells, marks = self.layout.places(grams[asked], step)
+            asked = asked[(self.cells[cells] & marks) == marks]
+            found[asked] = step + 1
+        return found
 
-    bits: np.ndarray
-    lowest: int
 
-    def _stored(self, grams: np.ndarray, level: int) -> np.ndarray:
-        block, bit = _places(grams, np.full(len(grams), level))
-        place = (block[:, None] << np.uint64(BLOCK_BITS)) | bit
-        return ((self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1).all(axis=1)
+def counts_of(steps: np.ndarray) -> np.ndarray:
+    """The least count that has so many steps."""
+    return np.where(steps > 0, STEPS[np.maximum(steps, 1).astype(np.int64) - 1], 0).astype(np.float64)
 
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        """The middle of the range of counts that each n-gram's level stands for."""
-        levels, asked, level = np.zeros(len(grams)), np.arange(len(grams)), self.lowest
-        while len(asked):
-            asked = asked[self._stored(grams[asked], level)]
-            levels[asked] = level
-            level += 1
-        return np.where(levels > 0, (3 * 2.0 ** (levels - 1) - 1) / 2, 0.0)
 
+def plan_filter(grams: DataFrame, part_bytes: int = PART_BYTES) -> Layout:
+    """The layout of a filter that holds every n-gram of ``grams`` (``gram, n``) with all its steps."""
+    octave = F.floor(F.log2("n"))
+    steps = 2 * octave + (F.col("n") >= 1.5 * F.pow(F.lit(2.0), octave)).cast("int") + (F.col("n") == 1).cast("int")
+    return Layout.of(grams.agg(F.coalesce(F.sum(steps), F.lit(0))).first()[0], part_bytes)
 
-def build_filter(words: DataFrame, word_pairs: DataFrame) -> CountFilter:
-    """A filter over two tables ``gram, n``.
 
-    If all levels would fill more than half of the bits, the lowest levels of
-    all n-grams are left out; rarer n-grams then count as unseen.
-    """
-    level = (F.floor(F.log2("n") + 1e-9) + 1).cast("int").alias("level")
-    grams = words.select("gram", level).unionByName(word_pairs.select("gram", level))
-    sizes = dict(grams.groupBy("level").count().collect())
-    stored = lambda lowest: sum(n * (top - lowest + 1) for top, n in sizes.items() if top >= lowest)
-    lowest = next(low for low in range(1, 66) if stored(low) * PROBES * math.log2(math.e) <= 1 << FILTER_BITS)
-
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, np.ndarray] = {}
+def fill_filter(grams: DataFrame, layout: Layout, part: int) -> CountFilter:
+    """The given part of the filter over ``grams``."""
+    size = layout.slice_cells * layout.part_slices
+
+    def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells, touched = np.zeros(size, np.uint64), np.zeros(layout.part_slices, bool)  # pages that stay empty take no memory
+        for batch in batches:
+            grams, n = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
+            steps = np.searchsorted(STEPS, n, side="right")
+            for step in range(int(steps.max(initial=0))):
+                places, marks = layout.places(grams[steps > step], step)
+                np.bitwise_or.at(cells, places, marks)
+                touched[(places // np.uint64(layout.slice_cells)).astype(np.int64)] = True
+        for nth in np.flatnonzero(touched).tolist():
+            held = cells[nth * layout.slice_cells : (nth + 1) * layout.slice_cells]
+            yield pa.RecordBatch.from_arrays([pa.array([nth]), pa.array([held.tobytes()], pa.binary())], names=["nth", "cells"])
+
+    slice_of = F.shiftrightunsigned("gram", 64 - SLICE_BITS)
+    begin = part * layout.part_slices
+    own = grams.select("gram", "n").where((slice_of >= begin) & (slice_of < begin + layout.part_slices))
+    dealt = own.repartition(math.ceil(8 * size / FILLED_BYTES), slice_of)
+    cells = np.zeros((layout.part_slices, layout.slice_cells), np.uint64)
+    for row in dealt.mapInArrow(filled, "nth long, cells binary").toLocalIterator():
+        cells[row["nth"]] = np.frombuffer(row["cells"], np.uint64)
+    return CountFilter(layout, part, cells.ravel())
+
+
+def _bytes_by_text(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """One binary value for each text from the bytes of all its tokens."""
+    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(values)]).cast(pa.binary())
+
+
+def _steps_read(hashes: TokenHashes, part: pa.RecordBatch, counts: CountFilter) -> tuple[np.ndarray, ...]:
+    """Tokens and sizes of the texts, and the steps of each word and pair found in this part of the filter or before."""
+    tokens, sizes = hashes.of(part.column("text").to_pylist())
+    distinct, which = np.unique(tokens, return_inverse=True)
+    word_steps, pair_steps = counts.steps(distinct)[which], counts.steps(pairs(tokens))
+    if "word_steps" in part.schema.names:
+        word_steps = word_steps | np.frombuffer(b"".join(part.column("word_steps").to_pylist()), np.uint8)
+        pair_steps = pair_steps | np.frombuffer(b"".join(part.column("pair_steps").to_pylist()), np.uint8)
+    return tokens, sizes, word_steps, pair_steps
+
+
+def _note_steps(docs: DataFrame, model: CountFilter) -> DataFrame:
+    """``docs`` with ``word_steps`` and ``pair_steps``: one byte for each token, found in the parts of the filter so far."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def noted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = TokenHashes()
         for batch in batches:
-            grams, top = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
-            for level in range(lowest, int(top.max(initial=0)) + 1):
-                block, bit = _places(grams[top >= level], np.full(int((top >= level).sum()), level))
-                order = np.argsort(block, kind="stable")
-                names, starts = np.unique(block[order], return_index=True)
-                for name, places in zip(names.tolist(), np.split(bit[order], starts[1:])):
-                    found.setdefault(name, np.zeros(1 << BLOCK_BITS, bool))[places.ravel()] = True
-        packed = [np.packbits(bits, bitorder="little").tobytes() for bits in found.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(packed, pa.binary())], names=["block", "bits"])
-
-    dealt = grams.where(F.col("level") >= lowest).repartition(F.shiftrightunsigned("gram", 64 - FILTER_BITS + BLOCK_BITS))
-    bits = np.zeros((1 << FILTER_BITS - BLOCK_BITS, 1 << BLOCK_BITS - 3), np.uint8)
-    for row in dealt.mapInArrow(blocks, "block long, bits binary").toLocalIterator():
-        bits[row["block"]] |= np.frombuffer(row["bits"], np.uint8)
-    return CountFilter(bits.ravel(), lowest)
+            for begin in range(0, batch.num_rows, 500):
+                part = batch.slice(begin, 500)
+                _, sizes, word_steps, pair_steps = _steps_read(hashes, part, shared.value)
+                kept = [part.column(name) for name in ("doc_id", "text", "held_out")]
+                yield pa.RecordBatch.from_arrays(
+                    [*kept, _bytes_by_text(word_steps, sizes), _bytes_by_text(pair_steps, sizes)],
+                    names=["doc_id", "text", "held_out", "word_steps", "pair_steps"])
+
+    return docs.mapInArrow(noted, "doc_id long, text string, held_out boolean, word_steps binary, pair_steps binary")
 
 
 def _score_texts(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], model: CountFilter, tokens_seen: int, vocabulary: int) -> DataFrame:
-    """Each row with its ``score``, the part of the base score from frequent words, and the hashes of its other words."""
+    """Each row with its ``score``, the part of the base score from frequent words, and the hashes of its other words.
+
+    A word's probability after another is ``(pairs + SMOOTHING * single) / (before + SMOOTHING)``.
+    Counts above the line are rounded down and those below it up, so no probability exceeds 1.
+    """
     shared = docs.sparkSession.sparkContext.broadcast((*frequent, model))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, logs, counts = shared.value
+        known, exact_counts, counts = shared.value
         hashes = TokenHashes()
         for batch in batches:
             for begin in range(0, batch.num_rows, 500):
                 part = batch.slice(begin, 500)
-                tokens, sizes = hashes.of(part.column("text").to_pylist())
+                tokens, sizes, word_steps, pair_steps = _steps_read(hashes, part, counts)
                 starts = np.cumsum(sizes) - sizes
-                distinct, which = np.unique(tokens, return_inverse=True)
-                at = np.minimum(np.searchsorted(known, distinct), max(len(known) - 1, 0))
-                found = (known[at] == distinct if len(known) else np.zeros(len(distinct), bool))
-                exact = np.where(found, logs[at] if len(known) else 0.0, 0.0)[which]
-
-                seen = counts.counts(distinct)
-                single = (seen + 1) / (tokens_seen + vocabulary + 1)
-                before = np.concatenate([[END], tokens[:-1]])
-                context = seen[np.minimum(np.searchsorted(distinct, before), len(distinct) - 1)]
-                together = np.minimum(counts.counts(pairs(tokens)), context)
-                log_p = np.log10((together + SMOOTHING * single[which]) / (context + SMOOTHING))
-
-                rare = ~found[which]
+                at = np.minimum(np.searchsorted(known, tokens), max(len(known) - 1, 0))
+                found = known[at] == tokens if len(known) else np.zeros(len(tokens), bool)
+                exact = exact_counts[at] if len(known) else np.zeros(len(tokens))
+
+                least = np.where(found, exact, counts_of(word_steps))
+                most = np.where(found, exact, np.where(word_steps > 0, STEPS[word_steps.astype(np.int64)] - 1, 0))
+                # A text begins after an end, which closes the text before it and is as frequent as any other end.
+                before = np.concatenate([most[-1:], most[:-1]])
+                together = np.minimum(np.minimum(counts_of(pair_steps), before), most)
+                single = (least + 1) / (tokens_seen + vocabulary + 1)
+                log_p = np.log10((together + SMOOTHING * single) / (before + SMOOTHING))
+
+                rare = ~found
                 ends = np.concatenate([[0], np.cumsum(np.add.reduceat(rare.astype(np.int64), starts))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), part.column("held_out"), pa.array(sizes),
-                    pa.array(np.add.reduceat(found[which].astype(np.int64), starts)), pa.array(np.add.reduceat(exact, starts)),
+                    pa.array(np.add.reduceat(found.astype(np.int64), starts)),
+                    pa.array(np.add.reduceat(np.where(found, np.log10(exact + 1), 0.0), starts)),
                     pa.array(np.add.reduceat(log_p, starts)), pa.ListArray.from_arrays(ends, tokens[rare].view(np.int64)),
                 ], names=["doc_id", "held_out", "n_tokens", "n_frequent", "log_frequent", "score", "rare"])
 
     return docs.mapInArrow(scored, "doc_id long, held_out boolean, n_tokens long, n_frequent long, log_frequent double, score double, rare array<long>")
 
 
-def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, part_bytes: int = PART_BYTES) -> DataFrame:
     """Log10 probabilities of the texts in ``docs`` (columns ``doc_id, text``), learnt from rows that are not ``held_out``.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
@@ -191,19 +278,23 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     training texts, the size of those, the exact add-one probability of the words
     taken singly, and the probability under the word-pair model. A NULL text is
     empty: its end token alone. Rows with NULL or repeated ids are scored like
-    any other. Without training rows every word is unseen.
+    any other; other columns are left out. Without training rows every word is
+    unseen. ``part_bytes`` is the memory a worker gives to the filter; a smaller
+    one takes more passes over the texts and gives the same scores.
     """
     marked = docs.select(F.col("doc_id").cast("long"), "text", held_out.alias("held_out"))
-    training = marked.where("NOT held_out")
-    words = pin(count_grams(training, 1))
+    grams = stored(count_grams(marked.where("NOT held_out")), "pair")
+    words = grams.where("NOT pair").select("gram", "n")
     total, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    repeated_pairs = pin(count_grams(training, 2).where("n > 1"))
-    model = build_filter(words, repeated_pairs)
-    frequent = words.where(F.col("n") > total / FREQUENT).toArrow().sort_by("gram")
-    grams = frequent["gram"].to_numpy().view(np.uint64)
-    order = np.argsort(grams)
-    known = grams[order], np.log10(frequent["n"].to_numpy() + 1.0)[order]
-
+    frequent = words.where(F.col("n") > total / FREQUENT).toArrow()
+    hashed = frequent["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(hashed)
+    known = hashed[order], frequent["n"].to_numpy().astype(np.float64)[order]
+
+    layout = plan_filter(grams, part_bytes)
+    for part in range(layout.parts - 1):
+        marked = stored(_note_steps(marked, fill_filter(grams, layout, part)))
+    model = fill_filter(grams, layout, layout.parts - 1)
     texts = pin(_score_texts(marked, known, model, total, vocabulary).withColumn("row", F.monotonically_increasing_id()))
     rare = texts.select("row", F.explode("rare").alias("word"))
     sums = rare.join(words, F.col("word") == F.col("gram")).groupBy(F.col("row").alias("summed")).agg(

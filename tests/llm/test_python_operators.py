@@ -99,22 +99,38 @@ def test_components_match_union(spark):
     assert {r["node"]: r["component"] for r in components(df).collect()} == label
 
 
-def test_language_model_counts_and_scores(spark):
+def rounded(n):
+    """The largest number up to ``n`` in 1, 2, 3, 4, 6, 8, 12, ..."""
+    steps = [0, 1] + sorted([2**k for k in range(1, 30)] + [3 * 2**k for k in range(30)])
+    return max(step for step in steps if step <= n)
+
+
+@pytest.mark.parametrize("part_bytes", [language_model.PART_BYTES, 700_000])
+def test_language_model_counts_and_scores(spark, part_bytes):
     words = [f"w{int(random.Random(i).paretovariate(1))}" for i in range(6000)]
     texts = [" ".join(words[i : i + 30]) + (" The end" if i % 60 else "") for i in range(0, 6000, 30)] + ODD_TEXTS
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    rows = language_model.score_documents(df, df["doc_id"] % 5 == 1).collect()
+    rows = language_model.score_documents(df, df["doc_id"] % 5 == 1, part_bytes).collect()
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     tokens = [re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(lower)) + [""] for t in texts]
     counts = collections.Counter(w for i, listed in enumerate(tokens) if i % 5 != 1 for w in listed)
+    together = collections.Counter(p for i, listed in enumerate(tokens) if i % 5 != 1 for p in zip(["", *listed], listed))
     total = sum(counts.values())
     assert len(rows) == len(texts)
+    misread = 0
     for row in rows:
         listed = tokens[row["doc_id"]]
         base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in listed)
         assert math.isclose(row["base_score"], base, rel_tol=1e-9)
         assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(listed), sum(w in counts for w in listed), total)
-        assert row["score"] < 0
+        score = sum(
+            math.log10((rounded(together[a, w]) + 200 * (counts[w] + 1) / (total + len(counts) + 1)) / (counts[a] + 200))
+            for a, w in zip(["", *listed], listed)
+        )
+        # A filter may take an unseen pair for a seen one, which can only raise the score.
+        assert score - 1e-6 <= row["score"] < 0
+        misread += row["score"] > score + 1e-6
+    assert misread < len(rows) / 4
 
 
 def test_word_pairs_help_on_held_out_texts(spark):
@@ -126,12 +142,18 @@ def test_word_pairs_help_on_held_out_texts(spark):
     assert held["sum(score)"] > 0.7 * held["sum(base_score)"]
 
 
-def test_filter_returns_the_level_of_each_count(spark):
-    grams = [(int(g), 1 + int(g) % 100) for g in np.random.default_rng(0).integers(-(1 << 62), 1 << 62, 3000)]
-    model = language_model.build_filter(spark.createDataFrame(grams, "gram long, n long"), spark.createDataFrame([], "gram long, n long"))
-    read = model.counts(np.array([g for g, _ in grams], np.int64).view(np.uint64))
-    assert all(n / 2 < found < 2 * n for found, (_, n) in zip(read, grams))
-    assert model.counts(np.arange(1000, dtype=np.uint64) << np.uint64(40)).sum() < 10
+@pytest.mark.parametrize("part_bytes", [language_model.PART_BYTES, 700_000])
+def test_filter_returns_the_rounded_count(spark, part_bytes):
+    grams = [(int(g), 1 + int(g) % 100) for g in np.random.default_rng(0).integers(-(1 << 63), (1 << 63) - 1, 3000)]
+    df = spark.createDataFrame(grams, "gram long, n long")
+    layout = language_model.plan_filter(df, part_bytes)
+    assert layout.parts == (1 if part_bytes == language_model.PART_BYTES else 3)
+    parts = [language_model.fill_filter(df, layout, part) for part in range(layout.parts)]
+    read = lambda hashes: language_model.counts_of(sum(part.steps(hashes) for part in parts))
+    found = read(np.array([g for g, _ in grams], np.int64).view(np.uint64))
+    assert all(count >= rounded(n) for count, (_, n) in zip(found, grams))
+    assert sum(count == rounded(n) for count, (_, n) in zip(found, grams)) > 2900
+    assert (read(np.random.default_rng(1).integers(0, 1 << 63, 3000).astype(np.uint64)) > 0).mean() < 0.03
 
 
 def check_packing(rows, sequence):
