@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 
 from meshpulse import session
 from meshpulse.operators import maintenance
+from meshpulse.operators.clustering import with_curve_position
 from meshpulse.plans.gold import ALL_GOLD, BATCH_GOLD, run_time, silver_from_bronze
 from meshpulse.plans.settings import AS_OF, TARGET_FILE_BYTES
 from meshpulse.schemas import BRONZE_COLUMNS, BRONZE_PARTITIONS, BRONZE_SCHEMA, QUARANTINE_PARTITIONS, SILVER_PARTITIONS
 from meshpulse.sources import lake
 from meshpulse.sources.tables import read_bronze, read_table
 
+#: Helper column while a table is clustered.
+CURVE = "_curve_position"
 FILE_SCHEMA = (
     "table_name string, partition_date string, tenant_id string, file_path string, size_bytes long, "
     "modified_at timestamp, record_count long"
@@ -65,19 +68,18 @@ def cluster(
     schema,
     target_bytes: int = TARGET_FILE_BYTES,
 ) -> None:
-    """Rewrite a table so rows close in ``cluster_by`` share files within each partition.
+    """Rewrite a table so rows close in every column of ``cluster_by`` share files within each partition.
 
-    Range partitioning on (partition columns, clustering columns) gives each
-    output file a disjoint key range, so Parquet min/max statistics on the
-    clustering columns skip files; partition columns lead the range key, so
-    ranges never mix partitions more than at their edges.
+    Rows follow a Z-order curve through the clustering columns. Each file holds
+    one stretch of it, so Parquet min/max statistics skip files for a filter on
+    any of the columns, not just the first. Partition columns lead the range
+    key, so ranges mix partitions at their edges only.
     """
     staged = lake.read(spark, path, schema, partition_cols).checkpoint()
     n = max(1, math.ceil(_table_bytes(spark, path) / target_bytes))
-    stored = lake.stored_values(staged, partition_cols)
-    ordered = stored.repartitionByRange(n, *partition_cols, *cluster_by).sortWithinPartitions(
-        *partition_cols, *cluster_by
-    )
+    placed = with_curve_position(lake.stored_values(staged, partition_cols), partition_cols, cluster_by, CURVE)
+    order = [*partition_cols, CURVE, *cluster_by]
+    ordered = placed.repartitionByRange(n, *order).sortWithinPartitions(*order).drop(CURVE)
     ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         *partition_cols
     ).parquet(path)
