@@ -1,11 +1,11 @@
 """Sharding by balanced label propagation: linked documents gather in one shard while shard sizes stay even.
 
-A document's label is its shard. Each group of linked documents prefers the
-shard where most of its members are, and goes there if the shard has room.
-Large groups choose first. Groups that were refused choose again among the
-shards with room, until none is left that fits anywhere. Unlinked documents
-have no edge to cut; they even out the shards at the end. All this needs only
-ids and hashes; the rows themselves join their places last.
+A document's label is its shard. Each group of linked documents counts its
+members' labels and moves to the most frequent one whose shard has room for it.
+Large groups move first. Groups that were refused count again among the shards
+that still have room, until no group moves. Unlinked documents have no edge to
+cut; they even out the shards at the end. All this needs only ids and hashes;
+the rows themselves join their places last.
 """
 
 from __future__ import annotations
@@ -18,10 +18,8 @@ from pyspark.sql import functions as F
 
 from meshpulse.llm.frames import boxed, documents, keyed, pin, unboxed
 
-#: Groups that choose a shard together are admitted by this many hash bins, dealt anew in each round.
-QUOTA_BINS = 256
-#: So many small groups, at most, are placed one by one.
-PLACED_SINGLY = 100_000
+#: Groups of one size class that choose a shard together are admitted by this many hash bins, dealt anew in each round.
+QUOTA_BINS = 64
 #: Rows numbered by one task, about.
 ROWS_PER_BIN = 50_000
 
@@ -34,12 +32,12 @@ def _pick(values: list[int], index: Column) -> Column:
 def _linked_blocks(rows: DataFrame, capacity: int, shards: int) -> DataFrame:
     """``rows`` with their first label ``home`` and the ``unit`` they want to stay with (NULL: unlinked).
 
-    A group of more than half a shard cannot stay together; it is dealt into
-    units of at most about that size. Fewer than ``2 * shards`` groups are that large.
+    A group larger than a shard cannot stay together; it is dealt into units of
+    about half a shard.
     """
     groups = pin(rows.groupBy("link").agg(F.count(F.lit(1)).alias("members")).where("members > 1"))
     pieces = F.ceil(F.col("members") / F.lit(max(1.0, capacity / 2)))
-    piece = F.when(F.col("members") > capacity / 2, F.pmod(F.xxhash64("doc_id"), pieces)).otherwise(0)
+    piece = F.when(F.col("members") > capacity, F.pmod(F.xxhash64("doc_id"), pieces)).otherwise(0)
     linked = rows.join(groups, "link", "left")
     return linked.select(
         *rows.columns,
@@ -48,49 +46,59 @@ def _linked_blocks(rows: DataFrame, capacity: int, shards: int) -> DataFrame:
     )
 
 
-def _place_singly(groups: list, room: list[int]) -> list[tuple[int, int]]:
-    """``unit, shard`` of each group that fits, largest first; takes their rows from ``room``."""
-    placed = []
-    for group in sorted(groups, key=lambda g: (-g["n"], g["unit"])):
-        shard = group["wish"] if room[group["wish"]] >= group["n"] else max(range(len(room)), key=room.__getitem__)
-        if room[shard] >= group["n"]:
-            room[shard] -= group["n"]
-            placed.append((group["unit"], shard))
-    return placed
+def _admit(flows: list, room: list[int]) -> list[tuple[int, int, int]]:
+    """The ``target, size_class, bin`` flows that fit, large classes first; takes their rows from ``room``.
 
-
-def _admit(flows: list, room: list[int]) -> list[tuple[int, int]]:
-    """The ``target, bin`` pairs that fit; takes their rows from ``room``."""
-    admitted = []
-    for flow in sorted(flows, key=lambda f: (f["target"], f["bin"])):
+    Smaller classes wait for the next round while refused larger groups still look for a shard.
+    """
+    admitted, refused = [], None
+    for flow in sorted(flows, key=lambda f: (-f["size_class"], f["target"], f["bin"])):
+        if refused is not None and flow["size_class"] < refused and admitted:
+            break
         if flow["n"] <= room[flow["target"]]:
             room[flow["target"]] -= flow["n"]
-            admitted.append((flow["target"], flow["bin"]))
+            admitted.append((flow["target"], flow["size_class"], flow["bin"]))
+        else:
+            refused = flow["size_class"]
     return admitted
 
 
+def _choice(room: list[int], nth: int) -> Column:
+    """The shard that a group (``unit, n, votes``) wants in round ``nth``; NULL if none has room for it.
+
+    Without members in a shard with room, it takes one of those at random, roomy ones more often.
+    """
+    fitting = F.filter("votes", lambda vote: _pick(room, vote["home"]) >= F.col("n"))
+    by_room = sorted(range(len(room)), key=lambda s: -room[s])
+    ends = [0, *accumulate(room[s] for s in by_room)]
+    roomy = F.size(F.filter(F.array(*[F.lit(r).cast("long") for r in room]), lambda r: r >= F.col("n")))
+    point = F.pmod(F.xxhash64("unit", F.lit(nth), F.lit("shard")), F.nullif(_pick(ends, roomy), F.lit(0)))
+    passed = F.size(F.filter(F.array(*[F.lit(end).cast("long") for end in ends[1:]]), lambda end: end <= point))
+    return F.coalesce(F.array_max(fitting)["home"], F.when(roomy > 0, _pick(by_room, passed))).cast("int")
+
+
 def propagate_labels(blocks: DataFrame, capacity: int, shards: int) -> DataFrame:
-    """``blocks`` (``unit, home, n``) with the ``shard`` of each unit; NULL if no shard has room for it."""
+    """``blocks`` (``unit, home, n``) with the ``shard`` of each unit; NULL if no shard has room for it.
+
+    The driver sees only the sums of groups by shard, size class and bin.
+    """
     spark, room = blocks.sparkSession, [capacity] * shards
-    tie = F.xxhash64("unit", "home")
-    groups = pin(blocks.groupBy("unit").agg(F.max_by("home", F.struct("n", tie)).alias("wish"), F.sum("n").alias("n")))
-    large = F.col("n") > capacity / 64  # fewer than 64 a shard
-    placed = [spark.createDataFrame(_place_singly(groups.where(large).collect(), room), "unit long, shard int")]
-    waiting, nth = groups.where(~large), 0
-    while waiting.count() > PLACED_SINGLY and sum(room):
-        # Refused groups spread over the shards in proportion to their room.
-        point = F.pmod(F.xxhash64("unit", F.lit(nth), F.lit("shard")), F.lit(sum(room)))
-        ends = F.array(*[F.lit(end).cast("long") for end in accumulate(room)])
-        target = F.size(F.filter(ends, lambda end: end <= point)) if nth else F.col("wish")
-        dealt = waiting.withColumns({"target": target, "bin": F.pmod(F.xxhash64("unit", F.lit(nth)), F.lit(QUOTA_BINS)).cast("int")})
-        admitted = _admit(dealt.groupBy("target", "bin").agg(F.sum("n").alias("n")).collect(), room)
+    vote = F.struct("n", F.xxhash64("unit", "home").alias("tie"), "home")
+    waiting = pin(blocks.groupBy("unit").agg(F.sum("n").alias("n"), F.collect_list(vote).alias("votes")))  # one vote a shard at most
+    placed, nth = [spark.createDataFrame([], "unit long, shard int")], 0
+    while True:
+        dealt = waiting.withColumns({
+            "target": _choice(room, nth), "size_class": F.floor(F.log2("n")).cast("int"),
+            "bin": F.pmod(F.xxhash64("unit", F.lit(nth)), F.lit(QUOTA_BINS)).cast("int"),
+        }).where("target IS NOT NULL")
+        flow = ["target", "size_class", "bin"]
+        admitted = _admit(dealt.groupBy(*flow).agg(F.sum("n").alias("n")).collect(), room)
         if not admitted:
             break
-        chosen = spark.createDataFrame(admitted, "target int, bin int").withColumn("admitted", F.lit(True))
-        dealt = pin(dealt.join(F.broadcast(chosen), ["target", "bin"], "left"))
+        chosen = spark.createDataFrame(admitted, "target int, size_class int, bin int").withColumn("admitted", F.lit(True))
+        dealt = pin(dealt.join(F.broadcast(chosen), flow, "left"))
         placed.append(dealt.where("admitted").select("unit", F.col("target").alias("shard")))
-        waiting, nth = dealt.where("admitted IS NULL").select("unit", "wish", "n"), nth + 1
-    placed.append(spark.createDataFrame(_place_singly(waiting.collect(), room), "unit long, shard int"))
+        waiting, nth = dealt.where("admitted IS NULL").select("unit", "n", "votes"), nth + 1
     return blocks.join(reduce(DataFrame.unionByName, placed), "unit", "left")
 
 

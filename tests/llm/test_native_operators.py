@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import itertools
 import os
 import zlib
 
@@ -82,9 +83,33 @@ def test_copies_share_a_shard_where_they_fit(spark):
     assert len(shards["hot"]) < 10
 
 
-@pytest.mark.parametrize("singly", [0, 100_000])
-def test_every_group_that_fits_is_in_one_shard(spark, monkeypatch, singly):
-    monkeypatch.setattr(sharding, "PLACED_SINGLY", singly, raising=False)
+def least_cut(groups, shards, capacity):
+    """The fewest pairs of copies that any even sharding separates, by trying every split of every group."""
+    best = {(0,) * shards: 0}
+    for size in groups:
+        splits = [s for s in itertools.product(range(size + 1), repeat=shards) if sum(s) == size]
+        found = {}
+        for used, cut in best.items():
+            for split in splits:
+                total = tuple(map(sum, zip(used, split)))
+                if max(total) <= capacity:
+                    pairs = cut + (size**2 - sum(part**2 for part in split)) // 2
+                    found[total] = min(pairs, found.get(total, pairs))
+        best = found
+    return min(best.values())
+
+
+@pytest.mark.parametrize("groups", [(7, 6, 5, 2, 2), (4, 4, 4, 3, 3, 2), (13, 3, 3), (5, 5, 5, 5)])
+def test_few_links_are_cut(spark, groups):
+    texts = [f"group {g}" for g, size in enumerate(groups) for _ in range(size)]
+    texts += [f"single {i}" for i in range(30 - len(texts))]
+    rows = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3).collect()
+    together = collections.Counter((r["text"], r["shard"]) for r in rows)
+    cut = sum(size**2 - sum(together[f"group {g}", s] ** 2 for s in range(3)) for g, size in enumerate(groups)) // 2
+    assert cut <= 1.5 * least_cut(groups, 3, 10)
+
+
+def test_every_group_that_fits_is_in_one_shard(spark):
     texts = ["hot"] * 1600 + [f"copied {i % 900}" for i in range(2700)] + [f"single {i}" for i in range(500)]
     rows = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 8).collect()
     shards = collections.defaultdict(set)
