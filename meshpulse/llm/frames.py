@@ -29,13 +29,13 @@ def keyed(df: DataFrame, key: str) -> DataFrame:
     return stored(df.withColumn(key, F.monotonically_increasing_id()))
 
 
-def stored(df: DataFrame, *folders: str) -> DataFrame:
+def stored(df: DataFrame, *folders: str, compression: str = "snappy") -> DataFrame:
     """``df`` computed once and stored as Parquet in the shared work folder: smaller than ``pin``, read by column.
 
     Filters on the columns ``folders`` read only the folders with those values.
     """
     path = work_dir(df.sparkSession, "rows")
-    df.write.partitionBy(*folders).parquet(path)
+    df.write.partitionBy(*folders).parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -34,6 +34,8 @@ LEAST_CELLS = 64
 FILLED_BYTES = 4 << 20
 #: Counts that the filter can tell apart.
 STEPS = np.array(sorted({1, *(2**k for k in range(1, 62)), *(3 * 2**k for k in range(61))}), np.int64)
+#: The bits that an n-gram's step may set in its cell: one of these patterns.
+MARKS = np.bitwise_or.reduce(np.uint64(1) << np.random.default_rng(0).integers(0, 64, (1 << 16, PROBES), np.uint64), axis=1)
 #: The weight of the single-word estimate, in observations, against the counts of word pairs.
 SMOOTHING = 200.0
 #: Exact counts of words that make up more than one in FREQUENT tokens are broadcast: fewer than FREQUENT words.
@@ -122,17 +124,17 @@ class Layout:
         """Whether each n-gram belongs to the part."""
         return (grams >> np.uint64(64 - SLICE_BITS)).astype(np.int64) // self.part_slices == part
 
-    def places(self, grams: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
-        """The cell that keeps the given step of each n-gram, counted from the beginning of its part, and its bits there.
+    def begins(self, grams: np.ndarray) -> np.ndarray:
+        """The first cell of each n-gram's slice, counted from the beginning of its part."""
+        return (grams >> np.uint64(64 - SLICE_BITS)) % np.uint64(self.part_slices) * np.uint64(self.slice_cells)
+
+    def places(self, grams: np.ndarray, begins: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+        """The cell that keeps the given step of each n-gram, and its bits there.
 
         Each step has a cell of its own, so that a frequent n-gram does not fill one up.
         """
         spread = _mixed(grams ^ (np.uint64(0xD6E8FEB86659FD93) * np.array([step + 1], np.uint64)))
-        nth = (grams >> np.uint64(64 - SLICE_BITS)) % np.uint64(self.part_slices)
-        marks = np.zeros(len(grams), np.uint64)
-        for probe in range(PROBES):
-            marks |= np.uint64(1) << ((spread >> np.uint64(6 * probe)) & np.uint64(63))
-        return nth * np.uint64(self.slice_cells) + (spread >> np.uint64(6 * PROBES)) % np.uint64(self.slice_cells), marks
+        return begins + ((spread >> np.uint64(32)) * np.uint64(self.slice_cells) >> np.uint64(32)), MARKS[spread & np.uint64(len(MARKS) - 1)]
 
 
 @dataclass
@@ -147,11 +149,14 @@ class CountFilter:
         """How many steps are stored of each n-gram: 0 if it is unseen or belongs to another part."""
         found = np.zeros(len(grams), np.uint8)
         asked = np.arange(len(grams)) if self.layout.parts == 1 else np.flatnonzero(self.layout.held(grams, self.part))
+        grams = grams[asked]
+        begins = self.layout.begins(grams)
         for step in range(len(STEPS)):
             if not len(asked):
                 break
-            cells, marks = self.layout.places(grams[asked], step)
-            asked = asked[(self.cells[cells] & marks) == marks]
+            cells, marks = self.layout.places(grams, begins, step)
+            more = np.flatnonzero((self.cells[cells] & marks) == marks)
+            asked, grams, begins = asked[more], grams[more], begins[more]
             found[asked] = step + 1
         return found
 
@@ -176,9 +181,10 @@ def fill_filter(grams: DataFrame, layout: Layout, part: int) -> CountFilter:
         cells, touched = np.zeros(size, np.uint64), np.zeros(layout.part_slices, bool)  # pages that stay empty take no memory
         for batch in batches:
             grams, n = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
-            steps = np.searchsorted(STEPS, n, side="right")
+            begins, steps = layout.begins(grams), np.searchsorted(STEPS, n, side="right")
             for step in range(int(steps.max(initial=0))):
-                places, marks = layout.places(grams[steps > step], step)
+                more = steps > step
+                places, marks = layout.places(grams[more], begins[more], step)
                 np.bitwise_or.at(cells, places, marks)
                 touched[(places // np.uint64(layout.slice_cells)).astype(np.int64)] = True
         for nth in np.flatnonzero(touched).tolist():
@@ -205,7 +211,8 @@ def _steps_read(hashes: TokenHashes, part: pa.RecordBatch, counts: CountFilter)
     """Tokens and sizes of the texts, and the steps of each word and pair found in this part of the filter or before."""
     tokens, sizes = hashes.of(part.column("text").to_pylist())
     distinct, which = np.unique(tokens, return_inverse=True)
-    word_steps, pair_steps = counts.steps(distinct)[which], counts.steps(pairs(tokens))
+    distinct_pairs, which_pair = np.unique(pairs(tokens), return_inverse=True)
+    word_steps, pair_steps = counts.steps(distinct)[which], counts.steps(distinct_pairs)[which_pair]
     if "word_steps" in part.schema.names:
         word_steps = word_steps | np.frombuffer(b"".join(part.column("word_steps").to_pylist()), np.uint8)
         pair_steps = pair_steps | np.frombuffer(b"".join(part.column("pair_steps").to_pylist()), np.uint8)
@@ -293,7 +300,7 @@ def score_documents(docs: DataFrame, held_out: Column, part_bytes: int = PART_BY
 
     layout = plan_filter(grams, part_bytes)
     for part in range(layout.parts - 1):
-        marked = stored(_note_steps(marked, fill_filter(grams, layout, part)))
+        marked = stored(_note_steps(marked, fill_filter(grams, layout, part)), compression="zstd")
     model = fill_filter(grams, layout, layout.parts - 1)
     texts = pin(_score_texts(marked, known, model, total, vocabulary).withColumn("row", F.monotonically_increasing_id()))
     rare = texts.select("row", F.explode("rare").alias("word"))
