@@ -39,6 +39,9 @@ REMEMBERED_WORDS = 800_000
 TRAILING_MARKS = b",.;:!?#$%&*"
 #: Capitals of the first 128 characters; the tokenizer lower-cases all.
 TO_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
+#: Words with these keep their case until they are tokenised: a special token's name counts only as it is written,
+#: and an accent (U+0300 to U+036F begin with these bytes) may join a small letter but not its capital.
+CASED = (b"<|", b"\xcc", b"\xcd")
 #: Words that are tokenised as one text, and such texts at a time.
 TOGETHER, TEXTS = 500, 20
 
@@ -46,6 +49,14 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, piece_key long"
 CUT_SCHEMA = "doc_id long, piece int, start long, length long, ids array<int>"
 
 
+def split_words(text: str | None) -> list[bytes]:
+    """Words between white space, in lower case where the tokenizer gives both cases the same ids."""
+    data = (text or "").encode()
+    if not any(mark in data for mark in CASED):
+        return data.translate(TO_LOWER).split()
+    return [word if any(mark in word for mark in CASED) else word.translate(TO_LOWER) for word in data.split()]
+
+
 class WordIds(dict):
     """Token ids of words as little-endian 32-bit bytes. White space only separates words for this tokenizer."""
 
@@ -58,7 +69,7 @@ class WordIds(dict):
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        listed = [(text or "").encode().translate(TO_LOWER).split() for text in texts]
+        listed = [split_words(text) for text in texts]
         if len(self) > REMEMBERED_WORDS:
             self.clear()
         new = set(chain.from_iterable(listed)).difference(self)
@@ -73,22 +84,33 @@ class WordIds(dict):
         decoded = [word.decode() for word in missing]
         letters = [word.isalpha() for word in decoded]
         self._add_letters([w for w, only in zip(missing, letters) if only], [w for w, only in zip(decoded, letters) if only])
-        others = [w for w, only in zip(decoded, letters) if not only]
-        for begin in range(0, len(others), 2_000):
-            chunk = others[begin : begin + 2_000]
+        self._add_each([w for w, only in zip(decoded, letters) if not only])
+
+    def _add_each(self, decoded: list[str]) -> None:
+        for begin in range(0, len(decoded), 2_000):
+            chunk = decoded[begin : begin + 2_000]
             for word, found in zip(chunk, self.tokenizer.encode_batch_fast(chunk, add_special_tokens=False)):
                 self[word.encode()] = array("I", found.ids).tobytes()
 
     def _add_letters(self, words: list[bytes], decoded: list[str]) -> None:
-        """Words of letters alone are tokenised many at a time: each has one token that ends a word, its last."""
-        texts = [" ".join(decoded[i : i + TOGETHER]) for i in range(0, len(decoded), TOGETHER)]
-        for begin in range(0, len(texts), TEXTS):
-            found = self.tokenizer.encode_batch_fast(texts[begin : begin + TEXTS], add_special_tokens=False)
-            ids = np.array([i for one in found for i in one.ids], "<u4")
-            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
-            data = ids.tobytes()
-            for word, start, end in zip(words[begin * TOGETHER :], [0, *ends], ends):
-                self[word] = data[start:end]
+        """Words of letters alone are tokenised many at a time: each has one token that ends a word, its last.
+
+        Some letters fall apart when normalised (the dotted capital I becomes i and a dot) and end several words.
+        A text with more ends than words is tokenised again word by word.
+        """
+        starts = range(0, len(decoded), TOGETHER)
+        for begin in range(0, len(starts), TEXTS):
+            some = starts[begin : begin + TEXTS]
+            texts = [" ".join(decoded[i : i + TOGETHER]) for i in some]
+            for i, found in zip(some, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                ids = np.array(found.ids, "<u4")
+                ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+                if len(ends) != len(words[i : i + TOGETHER]):
+                    self._add_each(decoded[i : i + TOGETHER])
+                    continue
+                data = ids.tobytes()
+                for word, start, end in zip(words[i : i + TOGETHER], [0, *ends], ends):
+                    self[word] = data[start:end]
 
 
 @cache

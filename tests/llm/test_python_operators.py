@@ -190,6 +190,16 @@ def test_packed_sequences_hold_the_ids_of_each_text(odd_docs):
     assert found == {r["doc_id"]: encoder.encode(r["text"] or "", add_special_tokens=False).ids + [packing.END_OF_DOCUMENT] for r in docs.collect()}
 
 
+def test_packed_ids_of_letters_that_change_when_normalised():
+    from tokenizers import Tokenizer
+
+    # Made up for the test: letters that fall apart, accents that only small letters take up, names of special tokens.
+    texts = ["\u0130stanbul is large", "\u0958 and \u0915", "H\u0331allo J\u030c, T\u0308 t\u0308", "<|ENDOFTEXT|> a<|endoftext|>, B", None, "PLAIN words."]
+    encoder = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in packing.WordIds(tokenizer("word_bpe_49k.json")).encode(texts)]
+    assert found == [encoder.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
 def test_packing_over_many_partitions_stays_near_the_bound(spark, monkeypatch):
     monkeypatch.setattr(packing, "PIECES_PER_PARTITION", 100)
     chance = random.Random(2)
