@@ -6,11 +6,12 @@ changes nothing, and the result does not depend on how bronze was split into
 batches. Rows without an event_id never match; they are inserted unless an
 identical row is already stored.
 
-Only partitions touched by the batch are rewritten: those receiving batch
-rows and those losing a replaced row (a correction can move an event to
-another date). The stored table is read twice, as keys to find matches and as
-the rows of the touched partitions; both reads carry the partition columns in
-their join keys, so Spark can prune partitions dynamically.
+The batch touches the partitions receiving batch rows and those losing a
+replaced row (a correction can move an event to another date). Only the latter
+need their stored rows written again; the others just gain files. The stored
+table is read twice, as keys to find matches and as the rows of the partitions
+to rewrite. Lists of partitions are broadcast, so stored rows stay in place and
+Spark can prune partitions dynamically.
 """
 
 from __future__ import annotations
@@ -23,36 +24,68 @@ from meshpulse.schemas import SILVER_COLUMNS, SILVER_PARTITIONS
 
 ORDER = ["_source_ingest_ts", "_h"]
 
+# Keys that a join may broadcast; about 100 MB in memory.
+FEW_KEYS = 500_000
+
 
 def _later(a_ts, a_h, b_ts, b_h):
     return (a_ts > b_ts) | ((a_ts == b_ts) & (a_h > b_h))
 
 
-def incoming_rows(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Batch rows to write, with ``_action`` (inserted or replacing) and ``_old_date``.
+def few(keys: DataFrame) -> DataFrame:
+    """``keys``, a checkpoint, marked for broadcast unless there are many, so that the other side of a join stays in place."""
+    return F.broadcast(keys) if keys.limit(FEW_KEYS + 1).count() <= FEW_KEYS else keys
 
-    ``_old_date`` is the partition date of the stored row a replacing row
-    supersedes. Materialise the result once when it feeds several steps.
+
+def stored_keys_in(t_keys: DataFrame, b_keys: DataFrame) -> DataFrame:
+    """Rows of ``t_keys`` whose event key is in ``b_keys``.
+
+    A load usually brings few events again. So for many keys, only their 64-bit
+    hashes are shuffled at first, and just keys with a hash on both sides are compared.
     """
-    b = batch.withColumn("_h", content_hash())
+    if b_keys.limit(FEW_KEYS + 1).count() <= FEW_KEYS:
+        return t_keys.join(F.broadcast(b_keys), EVENT_KEY, "left_semi")
+    t_keys, b_keys = (keys.withColumn("_k", F.xxhash64(*EVENT_KEY)) for keys in (t_keys, b_keys))
+    shared = few(t_keys.select("_k").join(b_keys.select("_k"), "_k", "left_semi").distinct().checkpoint())
+    again = b_keys.join(shared, "_k", "left_semi").select(*EVENT_KEY)
+    return t_keys.join(shared, "_k", "left_semi").drop("_k").join(again, EVENT_KEY, "left_semi")
+
+
+def matched_rows(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored rows with a key of the batch: ``_old_date, _old_ts`` and, where needed to break a tie, ``_old_h``."""
     # Matching reads only four narrow columns of the stored table.
     t_keys = target.filter(F.col("event_id").isNotNull()).select(
         *EVENT_KEY,
         F.col("event_date").alias("_old_date"),
         F.col("_source_ingest_ts").alias("_old_ts"),
     )
-    # First cut the stored keys to those of the batch: a small batch is broadcast there, so stored rows stay in place.
-    matched = t_keys.join(b.select(*EVENT_KEY).distinct(), EVENT_KEY, "left_semi")
-    keyed = b.filter(F.col("event_id").isNotNull()).join(matched, EVENT_KEY, "left")
+    matched = stored_keys_in(t_keys, batch.select(*EVENT_KEY)).checkpoint()
     # Content hashes of stored rows are needed only to break exact ingest-time
     # ties (a replayed batch); they are read from the tied rows' partitions only.
-    ties = keyed.filter(F.col("_source_ingest_ts") == F.col("_old_ts")).select(
-        *EVENT_KEY, F.col("_old_date").alias("event_date")
-    ).distinct()
-    old_hashes = target.join(ties, EVENT_KEY + ["event_date"], "left_semi").select(
-        *EVENT_KEY, content_hash().alias("_old_h")
+    ties = (
+        batch.select(*EVENT_KEY, "_source_ingest_ts").join(few(matched), EVENT_KEY)
+        .filter(F.col("_source_ingest_ts") == F.col("_old_ts"))
+        .select(*EVENT_KEY, F.col("_old_date").alias("event_date")).distinct().checkpoint()
+    )
+    if ties.isEmpty():
+        return matched.withColumn("_old_h", F.lit(None).cast("bigint"))
+    old_hashes = (
+        target.join(F.broadcast(ties.select(*SILVER_PARTITIONS).distinct()), SILVER_PARTITIONS, "left_semi")
+        .select(*EVENT_KEY, "event_date", content_hash().alias("_old_h"))
+        .join(few(ties), EVENT_KEY + ["event_date"], "left_semi").drop("event_date")
     )
-    keyed = keyed.join(old_hashes, EVENT_KEY, "left")
+    return matched.join(old_hashes, EVENT_KEY, "left").checkpoint()
+
+
+def incoming_rows(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """Batch rows to write, with ``_action`` (inserted or replacing) and ``_old_date``.
+
+    ``_old_date`` is the partition date of the stored row a replacing row
+    supersedes. Materialise the result once when it feeds several steps.
+    """
+    b = batch.withColumn("_h", content_hash())
+    matched = matched_rows(target, batch)
+    keyed = b.filter(F.col("event_id").isNotNull()).join(few(matched), EVENT_KEY, "left")
     wins = F.col("_old_ts").isNull() | _later(
         F.col("_source_ingest_ts"), F.col("_h"), F.col("_old_ts"), F.col("_old_h")
     )
@@ -92,13 +125,18 @@ def touched_partitions(incoming: DataFrame) -> DataFrame:
     )
 
 
-def rewritten_rows(target: DataFrame, incoming: DataFrame, touched: DataFrame) -> DataFrame:
-    """New content of the touched partitions: kept stored rows plus the batch rows."""
+def losing_partitions(incoming: DataFrame) -> DataFrame:
+    """Partitions that lose a stored row to the batch."""
+    return replaced_keys(incoming).select(*SILVER_PARTITIONS).distinct()
+
+
+def rewritten_rows(target: DataFrame, received: DataFrame, replaced: DataFrame, touched: DataFrame) -> DataFrame:
+    """New content of the touched partitions: stored rows not ``replaced`` plus the ``received`` batch rows."""
     kept = (
-        target.join(touched, SILVER_PARTITIONS, "left_semi")
-        .join(replaced_keys(incoming), EVENT_KEY + ["event_date"], "left_anti")
+        target.join(F.broadcast(touched), SILVER_PARTITIONS, "left_semi")
+        .join(replaced, EVENT_KEY + ["event_date"], "left_anti")
     )
-    return kept.select(*SILVER_COLUMNS).unionByName(incoming.select(*SILVER_COLUMNS))
+    return kept.select(*SILVER_COLUMNS).unionByName(received.select(*SILVER_COLUMNS))
 
 
 def plan_upsert(target: DataFrame, batch: DataFrame) -> dict[str, DataFrame]:
@@ -109,7 +147,7 @@ def plan_upsert(target: DataFrame, batch: DataFrame) -> dict[str, DataFrame]:
         "incoming": incoming,
         "replaced": replaced_keys(incoming),
         "touched": touched,
-        "rows": rewritten_rows(target, incoming, touched),
+        "rows": rewritten_rows(target, incoming, replaced_keys(incoming), touched),
     }
 
 

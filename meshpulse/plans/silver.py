@@ -32,6 +32,7 @@ from meshpulse.schemas import (
     GOLD_PARTITIONS,
     QUARANTINE_COLUMNS,
     QUARANTINE_PARTITIONS,
+    SILVER_COLUMNS,
     SILVER_PARTITIONS,
 )
 from meshpulse.sources import lake, runlog
@@ -140,17 +141,33 @@ def append_quarantine(rejects: DataFrame, paths: LakePaths, low: dt.datetime | N
 
 
 def upsert_silver(batch: DataFrame, paths: LakePaths) -> None:
-    """Rewrite the silver partitions touched by ``batch`` with the upserted rows.
+    """Upsert ``batch``, which holds one row per event, into the silver table.
 
-    The partitions are logged first, so that gold follows even if the rewrite stops midway.
+    Partitions that lose a stored row are rewritten, the others gain files. The
+    touched partitions are logged first, so that gold follows even if a write
+    stops midway. Rows are taken out before the rest is added, so the same batch
+    can be upserted again after a stop.
     """
-    spark = batch.sparkSession
+    spark, clusters = batch.sparkSession, ["device_id", "event_timestamp"]
+    if not lake.exists(spark, paths.silver):
+        log_touched(batch.select(*SILVER_PARTITIONS).distinct(), paths)
+        lake.append(batch, paths.silver, SILVER_PARTITIONS, clusters)
+        return
     target = read_silver(spark, paths)
     incoming = upsert.incoming_rows(target, batch).checkpoint()
-    touched = upsert.touched_partitions(incoming).checkpoint()
-    rows = upsert.rewritten_rows(target, incoming, touched).checkpoint()
+    log_touched(upsert.touched_partitions(incoming), paths)
+    losing = upsert.losing_partitions(incoming).checkpoint()
+    if not losing.isEmpty():
+        received = incoming.join(F.broadcast(losing), SILVER_PARTITIONS, "left_semi")
+        replaced = upsert.few(upsert.replaced_keys(incoming))
+        rows = upsert.rewritten_rows(target, received, replaced, losing).checkpoint()
+        lake.replace_partitions(rows, paths.silver, SILVER_PARTITIONS, losing, clusters)
+    added = incoming.join(F.broadcast(losing), SILVER_PARTITIONS, "left_anti")
+    lake.append(added.select(*SILVER_COLUMNS), paths.silver, SILVER_PARTITIONS, clusters)
+
+
+def log_touched(touched: DataFrame, paths: LakePaths) -> None:
     lake.append(touched.withColumn("logged_at", ts_lit(runlog.now())), paths.touched, [])
-    lake.replace_partitions(rows, paths.silver, SILVER_PARTITIONS, touched, cluster_by=["device_id", "event_timestamp"])
 
 
 def load_silver(

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meshpulse.functions.quality import default_rules, with_signal_range
+from meshpulse.operators import upsert
 from meshpulse.operators.silver import silver_rows
 from meshpulse.plans import bronze as bronze_jobs
 from meshpulse.plans import gold, maintenance, silver, streams
@@ -121,6 +122,28 @@ def test_streamed_gold_follows_an_event_moved_to_another_date(spark):
     assert refresh() == [("", "2026-03-06", 1), ("t", "2026-03-06", 1), ("t", "2026-03-07", 1)]
 
 
+def silver_files(spark, paths):
+    files = lake.data_files(spark, paths.silver, silver.silver_schema(spark), SILVER_PARTITIONS).collect()
+    return {day: {r["file_path"] for r in files if r["event_date"] == day} for day in {r["event_date"] for r in files}}
+
+
+@pytest.mark.parametrize("few_keys", [upsert.FEW_KEYS, 0])
+def test_a_load_rewrites_only_partitions_that_lose_rows(spark, monkeypatch, few_keys):
+    monkeypatch.setattr(upsert, "FEW_KEYS", few_keys)
+    paths = silver.LakePaths(scratch())
+    first = [event("a", 5, 5), event("b", 5, 5), event("c", 6, 6), event(None, 6, 6)]
+    second = [event("a", 7, 8), event("c", 6, 8, tenant_id="u"), event("d", 6, 8), event(None, 6, 8)]
+    silver.load_silver(spark, spark.createDataFrame(first, BRONZE_SCHEMA), paths)
+    before = silver_files(spark, paths)
+    silver.load_silver(spark, spark.createDataFrame(second, BRONZE_SCHEMA), paths)
+    after = silver_files(spark, paths)
+    assert before["2026-03-06"] < after["2026-03-06"] and not before["2026-03-05"] & after["2026-03-05"]
+    bronze = spark.createDataFrame(first + second, BRONZE_SCHEMA)
+    assert same_rows(silver.read_silver(spark, paths), silver_rows(bronze, AS_OF))
+    silver.upsert_silver(silver_rows(bronze, AS_OF).checkpoint(), paths)
+    assert same_rows(silver.read_silver(spark, paths), silver_rows(bronze, AS_OF))
+
+
 def test_catch_up_resumes_after_a_stop(spark):
     bronze = spark.createDataFrame([event(str(n), 1 + n, 1 + n) for n in range(5)], BRONZE_SCHEMA)
     paths = silver.LakePaths(scratch())
