@@ -361,7 +361,7 @@ def refresh_gold_partitions(
     partition columns, so only their directories are read; partitions left
     without rows are emptied.
     """
-    silver = read_silver(spark, paths).join(touched, SILVER_PARTITIONS, "left_semi").checkpoint()
+    silver = read_silver(spark, paths).join(F.broadcast(touched), SILVER_PARTITIONS, "left_semi").checkpoint()
     return refresh_gold_tables(silver, paths.gold, builders, run_ts, scope=touched)
 
 
@@ -394,12 +394,10 @@ def gold_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     first_ts = run_time()
     load_silver(spark, early, paths, run_ts=first_ts)
     refresh_gold_tables(read_silver(spark, paths).checkpoint(), paths.gold, BATCH_GOLD, first_ts)
-    target = read_silver(spark, paths)
+    record_cursors(spark, paths, spark.createDataFrame([(runlog.now(),)], "cursor_ts timestamp"), f"gold-{first_ts:%Y-%m-%dT%H%M%S}", "gold")
     second_ts = run_time() + dt.timedelta(seconds=1)
-    batch = _silver_of(late, second_ts)
-    touched = upsert.touched_partitions(upsert.incoming_rows(target, batch)).checkpoint()
     load_silver(spark, late, paths, run_ts=second_ts)
-    refresh_gold_partitions(spark, paths, touched, second_ts)
+    follow_silver(spark, paths, second_ts)
     health = BATCH_GOLD["device_health_daily"][0]
     schema = health(read_silver(spark, paths).limit(0), second_ts).schema
     return lake.read(spark, f"{paths.gold}/device_health_daily", schema, GOLD_PARTITIONS)

@@ -167,6 +167,12 @@ def test_reprocessed_quarantine_equals_a_load_under_the_new_rules(spark):
     assert silver.reprocess_quarantine(spark, paths, rules) == 0
 
 
+def test_gold_has_followed_silver_after_an_incremental_refresh(spark):
+    health = silver.gold_incremental_refresh(spark, data_dir(SMALL))
+    paths = silver.LakePaths(health.inputFiles()[0].split("/gold/")[0])
+    assert silver.follow_silver(spark, paths) == 0
+
+
 def test_inventory_counts_every_stored_row(spark):
     files = maintenance.stored_table_inventory(spark, data_dir(SMALL))
     totals = dict(files.groupBy("table_name").agg(F.sum("record_count")).collect())
