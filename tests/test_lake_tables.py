@@ -167,6 +167,15 @@ def test_reprocessed_quarantine_equals_a_load_under_the_new_rules(spark):
     assert silver.reprocess_quarantine(spark, paths, rules) == 0
 
 
+def test_released_rows_join_stored_files(spark):
+    paths = silver.LakePaths(scratch())
+    silver.load_silver(spark, spark.createDataFrame([event("a", 5, 5), event("b", 5, 5, signal_strength_dbm=10)], BRONZE_SCHEMA), paths)
+    before = silver_files(spark, paths)
+    assert silver.reprocess_quarantine(spark, paths, with_signal_range(default_rules(AS_OF), -140, 20)) == 1
+    assert before["2026-03-05"] < silver_files(spark, paths)["2026-03-05"]
+    assert sorted(r["event_id"] for r in silver.read_silver(spark, paths).collect()) == ["a", "b"]
+
+
 def test_gold_has_followed_silver_after_an_incremental_refresh(spark):
     health = silver.gold_incremental_refresh(spark, data_dir(SMALL))
     paths = silver.LakePaths(health.inputFiles()[0].split("/gold/")[0])
