@@ -12,20 +12,25 @@ are dealt and packed; the token ids join their places at the end.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
-from itertools import chain
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from meshpulse.llm.frames import documents, keyed, pin
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 SEQUENCE = 4096
 END_OF_DOCUMENT = 1
 #: Pieces that one partition packs, about.
@@ -35,13 +40,15 @@ MERGED = 8
 ROUNDS = 4
 #: Distinct words whose ids a Python worker remembers.
 REMEMBERED_WORDS = 800_000
-#: Marks behind a letter or digit are tokens of their own, so a word's ids serve all its marked forms.
-TRAILING_MARKS = b",.;:!?#$%&*"
-#: Capitals of the first 128 characters; the tokenizer lower-cases all.
-TO_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
-#: Words with these keep their case until they are tokenised: a special token's name counts only as it is written,
-#: and an accent (U+0300 to U+036F begin with these bytes) may join a small letter but not its capital.
-CASED = (b"<|", b"\xcc", b"\xcd")
+#: Texts tokenised together; each of their distinct words is looked up once.
+TEXTS_TOGETHER = 1_000
+#: Marks behind a letter or digit of ASCII are tokens of their own, so a word's ids serve all its marked forms.
+TRAILING_MARKS = ",.;:!?#$%&*"
+#: Texts with these keep their case until they are tokenised: a special token's name counts only as it is written,
+#: and an accent may join a small letter but not its capital.
+CASED = "<\\||[\u0300-\u036f]"
+#: Small letters that the tokenizer's normalisation leaves alone.
+SMALL_LETTERS = re.compile("[a-zß-öø-ÿ]+")
 #: Words that are tokenised as one text, and such texts at a time.
 TOGETHER, TEXTS = 500, 20
 
@@ -49,64 +56,75 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, piece_key long"
 CUT_SCHEMA = "doc_id long, piece int, start long, length long, ids array<int>"
 
 
-def split_words(text: str | None) -> list[bytes]:
-    """Words between white space, in lower case where the tokenizer gives both cases the same ids."""
-    data = (text or "").encode()
-    if not any(mark in data for mark in CASED):
-        return data.translate(TO_LOWER).split()
-    return [word if any(mark in word for mark in CASED) else word.translate(TO_LOWER) for word in data.split()]
+def split_words(texts: pa.Array) -> pa.Array:
+    """Lists of the words between white space, in lower case where the tokenizer gives both cases the same ids."""
+    texts = pc.fill_null(texts, "")
+    return pc.ascii_split_whitespace(pc.if_else(pc.match_substring_regex(texts, CASED), texts, pc.ascii_lower(texts)))
 
 
 class WordIds(dict):
     """Token ids of words as little-endian 32-bit bytes. White space only separates words for this tokenizer."""
 
     def __init__(self, tokenizer_file: str) -> None:
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.of_small_letters = Tokenizer.from_file(tokenizer_file)
+        self.of_small_letters.normalizer = normalizers.Sequence([])
+        self.of_small_letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        listed = [split_words(text) for text in texts]
+        """The ids of each text. Each distinct word of all texts is looked up once."""
+        listed = split_words(pa.array(texts, pa.string()))
+        words = listed.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        new = set(chain.from_iterable(listed)).difference(self)
-        marked = {word: bare for word in new if (bare := word.rstrip(TRAILING_MARKS)) != word and bare[-1:].isalnum()}
+        known = list(map(self.get, distinct))
+        new = [word for word, found in zip(distinct, known) if found is None]
+        marked = {word: bare for word in new if (bare := word.rstrip(TRAILING_MARKS)) != word and bare[-1:].isalnum() and bare[-1:].isascii()}
         self._add({marked.get(word, word) for word in new} | {word[len(bare) :] for word, bare in marked.items()})
         for word, bare in marked.items():
             self[word] = self[bare] + self[word[len(bare) :]]
-        return (b"".join(map(self.__getitem__, words)) for words in listed)
+        known = [self[word] if found is None else found for word, found in zip(distinct, known)]
+        placed = pa.array(known, pa.large_binary()).take(words.indices)
+        _, ends, data = placed.buffers()
+        ends, data = np.frombuffer(ends, np.int64)[listed.offsets.to_numpy()].tolist(), memoryview(data or b"")
+        return (bytes(data[begin:end]) for begin, end in zip(ends, ends[1:]))
 
-    def _add(self, words: set[bytes]) -> None:
+    def _add(self, words: set[str]) -> None:
         missing = [word for word in words if word not in self]
-        decoded = [word.decode() for word in missing]
-        letters = [word.isalpha() for word in decoded]
-        self._add_letters([w for w, only in zip(missing, letters) if only], [w for w, only in zip(decoded, letters) if only])
-        self._add_each([w for w, only in zip(decoded, letters) if not only])
-
-    def _add_each(self, decoded: list[str]) -> None:
-        for begin in range(0, len(decoded), 2_000):
-            chunk = decoded[begin : begin + 2_000]
+        small = [word for word in missing if SMALL_LETTERS.fullmatch(word)]
+        others = [word for word in missing if not SMALL_LETTERS.fullmatch(word)]
+        self._add_letters(small, self.of_small_letters)
+        self._add_letters([word for word in others if word.isalpha()], self.tokenizer)
+        self._add_each([word for word in others if not word.isalpha()])
+
+    def _add_each(self, words: list[str]) -> None:
+        for begin in range(0, len(words), 2_000):
+            chunk = words[begin : begin + 2_000]
             for word, found in zip(chunk, self.tokenizer.encode_batch_fast(chunk, add_special_tokens=False)):
-                self[word.encode()] = array("I", found.ids).tobytes()
+                self[word] = array("I", found.ids).tobytes()
 
-    def _add_letters(self, words: list[bytes], decoded: list[str]) -> None:
+    def _add_letters(self, words: list[str], tokenizer: Tokenizer) -> None:
         """Words of letters alone are tokenised many at a time: each has one token that ends a word, its last.
 
         Some letters fall apart when normalised (the dotted capital I becomes i and a dot) and end several words.
         A text with more ends than words is tokenised again word by word.
         """
-        starts = range(0, len(decoded), TOGETHER)
+        starts = range(0, len(words), TOGETHER)
         for begin in range(0, len(starts), TEXTS):
             some = starts[begin : begin + TEXTS]
-            texts = [" ".join(decoded[i : i + TOGETHER]) for i in some]
-            for i, found in zip(some, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            texts = [" ".join(words[i : i + TOGETHER]) for i in some]
+            for i, found in zip(some, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
                 ids = np.array(found.ids, "<u4")
                 ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
                 if len(ends) != len(words[i : i + TOGETHER]):
-                    self._add_each(decoded[i : i + TOGETHER])
+                    self._add_each(words[i : i + TOGETHER])
                     continue
                 data = ids.tobytes()
                 for word, start, end in zip(words[i : i + TOGETHER], [0, *ends], ends):
@@ -126,8 +144,8 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENCE
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = word_ids(tokenizer_file)
         for batch in batches:
-            for begin in range(0, batch.num_rows, 500):
-                part = batch.slice(begin, 500)
+            for begin in range(0, batch.num_rows, TEXTS_TOGETHER):
+                part = batch.slice(begin, TEXTS_TOGETHER)
                 bodies = [body + end for body in ids.encode(part.column(1).to_pylist())]
                 rows = [
                     (doc_id, piece, at, min(sequence, len(body) // 4 - at))

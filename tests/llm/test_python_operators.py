@@ -200,6 +200,26 @@ def test_packed_ids_of_letters_that_change_when_normalised():
     assert found == [encoder.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
+def test_repeated_words_are_looked_up_once():
+    looked_up = []
+
+    class Watched(packing.WordIds):
+        def get(self, word, default=None):
+            looked_up.append(word)
+            return super().get(word, default)
+
+        def __getitem__(self, word):
+            looked_up.append(word)
+            return super().__getitem__(word)
+
+    texts = ["Größe of the <|endoftext|> the\u00a0end, THE end. l'été", "the end; of\x0bthe 1st e\u0301t\u00e9 \u0130, \u0130"] * 500  # made up for the test
+    ids = Watched(tokenizer("word_bpe_49k.json"))
+    plain = ids.tokenizer
+    found = [np.frombuffer(data, "<u4").tolist() for data in ids.encode(texts)]
+    assert found == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+    assert 0 < len(looked_up) < 200
+
+
 def test_packing_over_many_partitions_stays_near_the_bound(spark, monkeypatch):
     monkeypatch.setattr(packing, "PIECES_PER_PARTITION", 100)
     chance = random.Random(2)
