@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,10 +41,10 @@ MARKS = np.bitwise_or.reduce(np.uint64(1) << np.random.default_rng(0).integers(0
 SMOOTHING = 200.0
 #: Exact counts of words that make up more than one in FREQUENT tokens are broadcast: fewer than FREQUENT words.
 FREQUENT = 1 << 22
-REMEMBERED_WORDS = 400_000
+#: Texts whose tokens are hashed together.
+TEXTS_TOGETHER = 500
 #: Tokens counted together before their sums leave a worker.
 COUNTED_TOGETHER = 1_000_000
-TO_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -51,23 +52,22 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(30))
 
 
-class TokenHashes(dict):
-    """64-bit hashes of a text's tokens: its lower-cased words, then one end (the hash of no word)."""
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        self[word] = found = xxhash.xxh64_digest(word)
-        return found
+END = np.frombuffer(xxhash.xxh64_digest(b""), np.uint64)[0]
 
-    def of(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Tokens of all texts in a row, and the number of tokens of each."""
-        words = [(text or "").encode().translate(TO_LOWER).split() + [b""] for text in texts]
-        joined = b"".join([b"".join(map(self.__getitem__, listed)) for listed in words])
-        return np.frombuffer(joined, np.uint64), np.array([len(listed) for listed in words], np.int64)
 
+def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the tokens of all texts in a row, and the number of tokens of each.
 
-END = np.frombuffer(xxhash.xxh64_digest(b""), np.uint64)[0]
+    A text's tokens are its lower-cased words, then one end (the hash of no word).
+    Each distinct word of all texts is hashed once.
+    """
+    listed = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words = listed.flatten().dictionary_encode()
+    distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    tokens = np.frombuffer(b"".join(map(xxhash.xxh64_digest, distinct)), np.uint64)[words.indices.to_numpy()]
+    filled = tokens != END  # white space at either end of a text leaves an empty word there
+    sizes = np.diff(np.concatenate([[0], np.cumsum(filled)])[listed.offsets.to_numpy()])
+    return np.insert(tokens[filled], np.cumsum(sizes), END), sizes + 1
 
 
 def pairs(tokens: np.ndarray) -> np.ndarray:
@@ -80,7 +80,7 @@ def count_grams(docs: DataFrame) -> DataFrame:
     """``pair, gram, n``: how often each word (``pair`` false) and word pair (true) occurs in ``docs``."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, held, size = TokenHashes(), [], 0
+        held, size = [], 0
 
         def sums() -> Iterator[pa.RecordBatch]:
             for pair in (False, True):
@@ -89,8 +89,8 @@ def count_grams(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([flags, pa.array(grams.view(np.int64)), pa.array(n.astype(np.int64))], names=["pair", "gram", "n"])
 
         for batch in batches:
-            for begin in range(0, batch.num_rows, 1000):
-                tokens, _ = hashes.of(batch.column(0).slice(begin, 1000).to_pylist())
+            for begin in range(0, batch.num_rows, TEXTS_TOGETHER):
+                tokens, _ = token_hashes(batch.column(0).slice(begin, TEXTS_TOGETHER))
                 held.append((tokens, pairs(tokens)))
                 size += len(tokens)
                 if size >= COUNTED_TOGETHER:
@@ -207,9 +207,9 @@ def _bytes_by_text(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(values)]).cast(pa.binary())
 
 
-def _steps_read(hashes: TokenHashes, part: pa.RecordBatch, counts: CountFilter) -> tuple[np.ndarray, ...]:
+def _steps_read(part: pa.RecordBatch, counts: CountFilter) -> tuple[np.ndarray, ...]:
     """Tokens and sizes of the texts, and the steps of each word and pair found in this part of the filter or before."""
-    tokens, sizes = hashes.of(part.column("text").to_pylist())
+    tokens, sizes = token_hashes(part.column("text"))
     distinct, which = np.unique(tokens, return_inverse=True)
     distinct_pairs, which_pair = np.unique(pairs(tokens), return_inverse=True)
     word_steps, pair_steps = counts.steps(distinct)[which], counts.steps(distinct_pairs)[which_pair]
@@ -224,11 +224,10 @@ def _note_steps(docs: DataFrame, model: CountFilter) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def noted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = TokenHashes()
         for batch in batches:
-            for begin in range(0, batch.num_rows, 500):
-                part = batch.slice(begin, 500)
-                _, sizes, word_steps, pair_steps = _steps_read(hashes, part, shared.value)
+            for begin in range(0, batch.num_rows, TEXTS_TOGETHER):
+                part = batch.slice(begin, TEXTS_TOGETHER)
+                _, sizes, word_steps, pair_steps = _steps_read(part, shared.value)
                 kept = [part.column(name) for name in ("doc_id", "text", "held_out")]
                 yield pa.RecordBatch.from_arrays(
                     [*kept, _bytes_by_text(word_steps, sizes), _bytes_by_text(pair_steps, sizes)],
@@ -247,11 +246,10 @@ def _score_texts(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], model
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, exact_counts, counts = shared.value
-        hashes = TokenHashes()
         for batch in batches:
-            for begin in range(0, batch.num_rows, 500):
-                part = batch.slice(begin, 500)
-                tokens, sizes, word_steps, pair_steps = _steps_read(hashes, part, counts)
+            for begin in range(0, batch.num_rows, TEXTS_TOGETHER):
+                part = batch.slice(begin, TEXTS_TOGETHER)
+                tokens, sizes, word_steps, pair_steps = _steps_read(part, counts)
                 starts = np.cumsum(sizes) - sizes
                 at = np.minimum(np.searchsorted(known, tokens), max(len(known) - 1, 0))
                 found = known[at] == tokens if len(known) else np.zeros(len(tokens), bool)

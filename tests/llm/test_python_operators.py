@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from meshpulse.llm import language_model, near_duplicates, packing, pieces, pii
@@ -133,6 +134,18 @@ def test_language_model_counts_and_scores(spark, part_bytes):
     assert misread < len(rows) / 4
 
 
+def test_tokens_are_words_and_an_end(monkeypatch):
+    hashed, digest = [], language_model.xxhash.xxh64_digest
+    monkeypatch.setattr(language_model.xxhash, "xxh64_digest", lambda word: hashed.append(word) or digest(word))
+    texts = [*ODD_TEXTS, " a\x0bB\x1cb\u00a0c É \r\n", "\t", "The the THE the"]
+    words = [re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode()) for text in texts]
+    expected = [digest(word) for listed in words for word in [*(w.lower() for w in listed), b""]]
+    tokens, sizes = language_model.token_hashes(pa.array(["left out", *texts]).slice(1))
+    assert tokens.tobytes() == b"".join(expected) and sizes.tolist() == [len(listed) + 1 for listed in words]
+    assert len(hashed) == len(set(hashed))
+    assert [part.tolist() for part in language_model.token_hashes(pa.array([], pa.string()))] == [[], []]
+
+
 def test_word_pairs_help_on_held_out_texts(spark):
     chance = random.Random(1)
     phrases = [" ".join(f"w{chance.randrange(400)}" for _ in range(4)) for _ in range(100)]
