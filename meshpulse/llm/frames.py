@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,5 +56,14 @@ def power_of_two(n: int) -> int:
     return 1 << max(0, int(n) - 1).bit_length()
 
 
+def give_back_memory() -> None:
+    """Return memory that Arrow holds but no longer uses to the system.
+
+    Python workers live on from stage to stage, so what one batch or stage
+    leaves unused would otherwise add to what the next one needs.
+    """
+    pa.default_memory_pool().release_unused()
+
+
 def documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet").select(*columns)

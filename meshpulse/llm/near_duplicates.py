@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshpulse.llm.components import components
-from meshpulse.llm.frames import boxed, documents, pin, unboxed
+from meshpulse.llm.frames import boxed, documents, give_back_memory, pin, unboxed
 
 WORDS, SIMILARITY = 5, 0.8
 MISSED = 1e-9
@@ -92,6 +92,7 @@ def sketch(docs: DataFrame, words: int, bands: int) -> DataFrame:
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingles(words)
         for batch in batches:
+            give_back_memory()
             sets = [shingles.of(text) for text in batch.column(1).to_pylist()]
             ids = np.array([xxhash.xxh64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
             keys = np.concatenate([np.empty(0, np.uint64), *(band_keys(s, bands) for s in sets if len(s))]).view(np.int64)
@@ -209,6 +210,7 @@ def links(docs: DataFrame, classes: DataFrame, words: int, similarity: float) ->
     texts = rows.join(_tasks(members), F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_id") == F.col("first.text_id")))
 
     def compare(part: pa.Table) -> pa.Table:
+        give_back_memory()
         shingles, found, begin = Shingles(words), [], 0
         part = part.sort_by([("group", "ascending"), ("set_id", "ascending")])
         groups, ids = part["group"].to_numpy(), part["set_id"].to_numpy()

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from meshpulse.llm.frames import documents, keyed, pin
+from meshpulse.llm.frames import documents, give_back_memory, keyed, pin
 
 if TYPE_CHECKING:
     from tokenizers import Tokenizer
@@ -79,6 +79,7 @@ class WordIds(dict):
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text. Each distinct word of all texts is looked up once."""
+        give_back_memory()
         listed = split_words(pa.array(texts, pa.string()))
         words = listed.flatten().dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()

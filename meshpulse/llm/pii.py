@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from meshpulse.llm.frames import boxed, documents, unboxed
+from meshpulse.llm.frames import boxed, documents, give_back_memory, unboxed
 
 KINDS = ("email", "ip", "card", "phone")
 #: What the random field tags; a secret is a key or token that follows its name.
@@ -270,6 +270,7 @@ def mask_personal_data(docs: DataFrame, examples: list[tuple[str, str]] | None =
 
     @pandas_udf("string")
     def masked(texts: pd.Series) -> pd.Series:
+        give_back_memory()
         names = ("start", "end", "kind", "base")
         listed = texts.tolist()
         return pd.Series([_masked(t, [dict(zip(names, s)) for s in found]) for t, found in zip(listed, find_spans(listed, model))], dtype=object)

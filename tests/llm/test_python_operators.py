@@ -5,6 +5,8 @@ import math
 import os
 import random
 import re
+import subprocess
+import sys
 import zlib
 
 import numpy as np
@@ -233,6 +235,27 @@ def test_repeated_words_are_looked_up_once():
     assert 0 < len(looked_up) < 200
 
 
+def test_tokenised_texts_leave_little_memory_behind():
+    code = """if True:
+        import re, sys
+        from meshpulse.llm.packing import WordIds
+
+        def held():
+            return sum(map(int, re.findall(r"Private_Dirty: +([0-9]+)", open("/proc/self/smaps_rollup").read()))) // 1024
+
+        ids = WordIds(sys.argv[1])
+        before = held()
+        for _ in range(3):
+            for found in ids.encode(["some words " * 5_000] * 1_000):
+                pass
+            del found
+        list(ids.encode(["some"]))
+        print(held() - before)
+    """
+    grown = subprocess.run([sys.executable, "-c", code, tokenizer("word_bpe_49k.json")], capture_output=True, text=True, check=True)
+    assert int(grown.stdout) < 35
+
+
 def test_packing_over_many_partitions_stays_near_the_bound(spark, monkeypatch):
     monkeypatch.setattr(packing, "PIECES_PER_PARTITION", 100)
     chance = random.Random(2)
