@@ -32,9 +32,13 @@ def _later(a_ts, a_h, b_ts, b_h):
     return (a_ts > b_ts) | ((a_ts == b_ts) & (a_h > b_h))
 
 
+def are_few(keys: DataFrame) -> bool:
+    return keys.limit(FEW_KEYS + 1).count() <= FEW_KEYS
+
+
 def few(keys: DataFrame) -> DataFrame:
     """``keys``, a checkpoint, marked for broadcast unless there are many, so that the other side of a join stays in place."""
-    return F.broadcast(keys) if keys.limit(FEW_KEYS + 1).count() <= FEW_KEYS else keys
+    return F.broadcast(keys) if are_few(keys) else keys
 
 
 def stored_keys_in(t_keys: DataFrame, b_keys: DataFrame) -> DataFrame:
@@ -43,7 +47,7 @@ def stored_keys_in(t_keys: DataFrame, b_keys: DataFrame) -> DataFrame:
     A load usually brings few events again. So for many keys, only their 64-bit
     hashes are shuffled at first, and just keys with a hash on both sides are compared.
     """
-    if b_keys.limit(FEW_KEYS + 1).count() <= FEW_KEYS:
+    if are_few(b_keys):
         return t_keys.join(F.broadcast(b_keys), EVENT_KEY, "left_semi")
     t_keys, b_keys = (keys.withColumn("_k", F.xxhash64(*EVENT_KEY)) for keys in (t_keys, b_keys))
     shared = few(t_keys.select("_k").join(b_keys.select("_k"), "_k", "left_semi").distinct().checkpoint())

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from meshpulse import session
 from meshpulse.functions.quality import QualityRule, as_timestamp, default_rules, failed_rules, passes_blocking, ts_lit, with_signal_range
 from meshpulse.operators import monitoring, quality, upsert
-from meshpulse.operators.silver import enrich_to_silver, latest_delivery
+from meshpulse.operators.silver import enrich_to_silver, latest_delivery, latest_delivery_of_stored
 from meshpulse.plans.gold import BATCH_GOLD, refresh_gold_tables, run_time
 from meshpulse.plans.settings import AS_OF, FAIL_ON_CRITICAL, LATE_BATCH_CUTOFF
 from meshpulse.schemas import (
@@ -143,7 +143,8 @@ def append_quarantine(rejects: DataFrame, paths: LakePaths, low: dt.datetime | N
 def upsert_silver(batch: DataFrame, paths: LakePaths) -> None:
     """Upsert ``batch``, which holds one row per event, into the silver table.
 
-    Partitions that lose a stored row are rewritten, the others gain files. The
+    Partitions that lose a stored row are rewritten, the others gain files. Rows
+    that stay are not shuffled for it unless very many are replaced. The
     touched partitions are logged first, so that gold follows even if a write
     stops midway. Rows are taken out before the rest is added, so the same batch
     can be upserted again after a stop.
@@ -159,9 +160,11 @@ def upsert_silver(batch: DataFrame, paths: LakePaths) -> None:
     losing = upsert.losing_partitions(incoming).checkpoint()
     if not losing.isEmpty():
         received = incoming.join(F.broadcast(losing), SILVER_PARTITIONS, "left_semi")
-        replaced = upsert.few(upsert.replaced_keys(incoming))
+        replaced = upsert.replaced_keys(incoming)
+        if in_place := upsert.are_few(replaced):
+            replaced, received = F.broadcast(replaced), lake.gathered(received, SILVER_PARTITIONS)
         rows = upsert.rewritten_rows(target, received, replaced, losing).checkpoint()
-        lake.replace_partitions(rows, paths.silver, SILVER_PARTITIONS, losing, clusters)
+        lake.replace_partitions(rows, paths.silver, SILVER_PARTITIONS, losing, clusters, gather=not in_place)
     added = incoming.join(F.broadcast(losing), SILVER_PARTITIONS, "left_anti")
     lake.append(added.select(*SILVER_COLUMNS), paths.silver, SILVER_PARTITIONS, clusters)
 
@@ -208,7 +211,7 @@ def load_silver(
             if quarantine_stamp:
                 rejects = rejects.withColumn("_quarantined_at", F.col(quarantine_stamp))
             append_quarantine(rejects, paths, cursor, summary["high"])
-        clean = latest_delivery(enrich_to_silver(quality.clean_rows(batch, rules), run_ts))
+        clean = latest_delivery_of_stored(enrich_to_silver(quality.clean_rows(batch, rules), run_ts))
         clean = clean.checkpoint()
         upsert_silver(clean, paths)
         upserted = clean.count()
@@ -233,7 +236,7 @@ def load_streamed_batch(batch: DataFrame, paths: LakePaths, as_of: dt.datetime =
     low, high = rejects.agg(F.min("_ingest_timestamp"), F.max("_ingest_timestamp")).first()
     if high is not None:
         append_quarantine(rejects, paths, low - dt.timedelta(microseconds=1), high)
-    upsert_silver(latest_delivery(enrich_to_silver(quality.clean_rows(batch, rules), run_ts)).checkpoint(), paths)
+    upsert_silver(latest_delivery_of_stored(enrich_to_silver(quality.clean_rows(batch, rules), run_ts)).checkpoint(), paths)
 
 
 def catch_up_silver(

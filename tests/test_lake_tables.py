@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meshpulse.functions.quality import default_rules, with_signal_range
 from meshpulse.operators import upsert
+from meshpulse.operators import silver as silver_rules
 from meshpulse.operators.silver import silver_rows
 from meshpulse.plans import bronze as bronze_jobs
 from meshpulse.plans import gold, maintenance, silver, streams
@@ -144,6 +145,31 @@ def test_a_load_rewrites_only_partitions_that_lose_rows(spark, monkeypatch, few_
     assert same_rows(silver.read_silver(spark, paths), silver_rows(bronze, AS_OF))
 
 
+def test_stored_rows_stay_in_place_when_few_are_replaced(spark, monkeypatch):
+    moved, gathered = [], lake.gathered
+    monkeypatch.setattr(lake, "gathered", lambda df, cols: moved.append(df.count()) or gathered(df, cols))
+    paths = silver.LakePaths(scratch())
+    first = [event(str(n), 5, 5) for n in range(20)]
+    second = [event("0", 5, 8, cpu_utilization_pct=1.0), event("1", 7, 8), event("new", 5, 8)]
+    silver.load_silver(spark, spark.createDataFrame(first, BRONZE_SCHEMA), paths)
+    assert max(moved) == 20
+    moved.clear()
+    silver.load_silver(spark, spark.createDataFrame(second, BRONZE_SCHEMA), paths)
+    assert 0 < sum(moved) <= 3
+    assert same_rows(silver.read_silver(spark, paths), silver_rows(spark.createDataFrame(first + second, BRONZE_SCHEMA), AS_OF))
+
+
+@pytest.mark.parametrize("few_hashes", [silver_rules.FEW_HASHES, 0])
+def test_only_repeated_events_are_compared_whole(spark, monkeypatch, few_hashes):
+    compared, latest = [], silver_rules.latest_delivery
+    monkeypatch.setattr(silver_rules, "FEW_HASHES", few_hashes)
+    monkeypatch.setattr(silver_rules, "latest_delivery", lambda rows: compared.append(rows.count()) or latest(rows))
+    rows = [event("a", 5, 5), event("a", 6, 7), event("b", 5, 5), event("b", 5, 5, tenant_id=None), event(None, 5, 5), event(None, 5, 5), event(None, 6, 5)]
+    stored = silver_rules.enrich_to_silver(spark.createDataFrame(rows, BRONZE_SCHEMA), AS_OF).checkpoint()
+    assert same_rows(silver_rules.latest_delivery_of_stored(stored), latest(stored))
+    assert compared == [4 if few_hashes else 7]
+
+
 def test_catch_up_resumes_after_a_stop(spark):
     bronze = spark.createDataFrame([event(str(n), 1 + n, 1 + n) for n in range(5)], BRONZE_SCHEMA)
     paths = silver.LakePaths(scratch())
